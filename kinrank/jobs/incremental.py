@@ -6,12 +6,11 @@ can therefore simply be made again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinrank.operators import changes as feed
 from kinrank.operators.relatives import RELATIVES_SCHEMA, closest_relative
 from kinrank.operators.sightings import COUNTS_SCHEMA, species_counts
-from kinrank.sources.scratch import materialize, materialize_observing, scratch_scope
+from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.store import KeyedTable, LogTable, Store, Version
 from kinrank.taxonomy import PATH, PATH_SCHEMA
 
@@ -48,19 +47,16 @@ class RecordStore:
         """Apply one batch of changes, and return how many records it changed."""
         if self.store.latest() is None:
             raise RuntimeError(f"Load a snapshot into {self.store.root} before merging changes")
-        moves, totals = materialize_observing(
-            feed.record_moves(self._records.read(), changes), records=F.count_if("is_last")
-        )
-        if totals["records"]:
+        moves = materialize(feed.record_moves(self._records.read(), changes))
+        if changed_records := moves.where("is_last").count():
             with self.store.commit("changes") as version:
                 self._write_moves(version, moves)
-        return totals["records"]
+        return changed_records
 
-    def catch_up(self, snapshot: DataFrame, changes: DataFrame, batches: int = 1) -> None:
+    def catch_up(self, snapshot: DataFrame, changes: DataFrame, batches: int = 1) -> int:
         """Load the snapshot if need be, then merge a backlog in the order it was received."""
         self.load(snapshot)
-        for batch in feed.in_order_of_receipt(changes, batches):
-            self.merge(batch)
+        return sum(self.merge(batch) for batch in feed.in_order_of_receipt(changes, batches))
 
     def records(self) -> DataFrame:
         """The records that exist now, each with the change that last set it."""

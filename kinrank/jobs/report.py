@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinrank.operators.results import parse_results
 from kinrank.sources.filesystem import make_folder, matches_descending, require_absent
-from kinrank.sources.scratch import materialize_observing, scratch_scope
+from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.textfiles import read_lines, write_rank_counts, write_unmatched
 
 
@@ -34,12 +34,10 @@ def report(
     malformed_out = malformed_out or f"{counts_out.rstrip('/')}.malformed"
     require_absent(spark, counts_out, unmatched_out, malformed_out)
     parsed = parse_results(read_lines(spark, results))
-    parsed, totals = materialize_observing(
-        parsed.withColumn("line_text", F.expr("if(is_valid, NULL, line_text)")),
-        malformed=F.expr("count_if(NOT is_valid)"),
-    )
-    if malformed := totals["malformed"] or 0:
-        parsed.where("NOT is_valid").select("file_name", "line_text").write.parquet(malformed_out)
+    parsed = materialize(parsed.withColumn("line_text", F.expr("if(is_valid, NULL, line_text)")))
+    bad_lines = parsed.where("NOT is_valid").select("file_name", "line_text")
+    if malformed := bad_lines.count():
+        bad_lines.write.parquet(malformed_out)
     valid = parsed.where("is_valid")
     write_rank_counts(valid, counts_out)
     write_unmatched(valid, unmatched_out, unmatched_files)

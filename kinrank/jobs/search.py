@@ -7,7 +7,7 @@ from kinrank.operators.deliveries import tallied_counts, tallied_malformed, tall
 from kinrank.operators.matches import with_relative
 from kinrank.operators.relatives import Rule, closest_relative
 from kinrank.sources.filesystem import require_absent
-from kinrank.sources.scratch import materialize_observing, scratch_scope
+from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.store import Store
 from kinrank.sources.textfiles import read_lines, write_relatives
 
@@ -39,18 +39,16 @@ def search_files(
     """
     malformed_out = malformed_out or f"{output.rstrip('/')}.malformed"
     require_absent(spark, output, malformed_out)
-    tally, totals = materialize_observing(
-        tally_lines(read_lines(spark, sightings)),
-        malformed=F.expr("sum(if(problem IS NULL, 0, copies))"),
-    )
-    if malformed := totals["malformed"] or 0:
+    tally = materialize(tally_lines(read_lines(spark, sightings)))
+    bad_lines = tallied_malformed(tally)
+    if malformed := bad_lines.agg(F.sum("copies")).first()[0] or 0:
         if strict:
-            example = tallied_malformed(tally).first()
+            example = bad_lines.first()
             raise MalformedLineError(
                 f"{malformed} malformed line(s), such as {example.line_text!r} "
                 f"in {example.file_name} ({example.problem})"
             )
-        tallied_malformed(tally).write.parquet(malformed_out)
+        bad_lines.write.parquet(malformed_out)
     counts = tallied_counts(tally)
     write_relatives(closest_relative(counts, rule, seekers=counts), output)
     return malformed

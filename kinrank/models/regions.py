@@ -63,7 +63,7 @@ def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
         .select("ranks.*", "own"),
         families=F.count("*"),
     )
-    families = leading.totals["families"]
+    families = leading.totals.families
     size = families if families < own_dimensions else 2 * own_dimensions
     family = ", ".join(FAMILY)
     dimension = f"coalesce(own, {own_dimensions} + int(pmod(xxhash64({family}), {own_dimensions})))"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.models.split import HOLD_OUT_YEAR, published_before
-from kinrank.sources.scratch import materialize, materialize_observing
+from kinrank.sources.scratch import materialize
 
 TRAITS = ["dataset_id", "basis_of_record", "taxon_rank", "genus", "species"]
 HASHED_FEATURES = 2**16
@@ -40,20 +40,20 @@ def predict_reidentification(
         )
     )
     # Records with equal traits train as one weighted row, so each iteration reads far fewer rows.
-    training, totals = materialize_observing(
+    training = materialize(
         records.where("NOT held_out")
         .groupBy(*TRAITS, "issues", F.expr("double(revised) AS label"))
-        .agg(F.expr("count(*) AS weight")),
-        records=F.sum("weight"),
+        .agg(F.expr("count(*) AS weight"))
     )
-    if not totals["records"]:
+    training_records = training.agg(F.sum("weight")).first()[0]
+    if not training_records:
         return records.selectExpr("record_id", "revised", "held_out", "0.5D AS risk")
 
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="weight",
         family="binomial",
-        regParam=1 / (PRIOR_VARIANCE * totals["records"]),
+        regParam=1 / (PRIOR_VARIANCE * training_records),
         standardization=False,
         maxIter=30,
         tol=1e-4,

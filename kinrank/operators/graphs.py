@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.operators.joins import LookupTable, lookup
-from kinrank.sources.scratch import materialize, materialize_observing
+from kinrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,9 @@ def follow_links(nodes: DataFrame, inherit: Sequence[str] = ()) -> Chains:
     linked_to = nodes.selectExpr("link AS node").distinct()
     table = measured(start.join(linked_to, "node", "left_semi").select("node", *state))
     jumps = []
-    while table.totals["open"]:
+    while table.totals.open:
         doubled = measured(advance(table.rows, table))
-        if doubled.totals["open"] == table.totals["open"]:
+        if doubled.totals.open == table.totals.open:
             break
         jumps.append(table.view("node", "next"))
         table = doubled
@@ -101,11 +101,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                              struct(xxhash64({seed}, node) AS hash, node AS name))"""
         merges.append(LookupTable.of(links.groupBy("node").agg(F.expr(f"{smallest}.name AS target"))))
         contracted = _merge(_merge(links, "node", merges[-1]), "neighbour", merges[-1])
-        links, totals = materialize_observing(
-            contracted.where("node != neighbour").select("node", "neighbour").distinct(),
-            links=F.count("*"),
-        )
-        if not totals["links"]:
+        contracted = contracted.where("node != neighbour").select("node", "neighbour")
+        links = materialize(contracted.distinct())
+        if links.isEmpty():
             break
     labels = merges[0].rows.withColumnRenamed("target", "component")
     for merge in merges[1:]:

@@ -6,12 +6,12 @@ keys split over many tasks.
 """
 
 from dataclasses import dataclass, replace
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from kinrank.sources.scratch import materialize, materialize_observing
+from kinrank.sources.scratch import materialize
 
 ROWS_PER_SPLIT_SETTING = "spark.kinrank.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 200_000
@@ -20,10 +20,17 @@ DEFAULT_ROWS_PER_SPLIT = 200_000
 # joined in full, and it holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+BYTES_PER_FIELD = 16
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row takes in memory, where it is no longer compressed."""
-    return F.expr(f"octet_length(string(struct(*))) + {16 * len(rows.columns)}")
+    variable_widths = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return F.expr(" + ".join([str(BYTES_PER_FIELD * len(rows.columns)), *variable_widths]))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -37,13 +44,15 @@ class LookupTable:
 
     rows: DataFrame
     size: int
-    totals: dict[str, Any]
+    totals: Row
 
     @classmethod
     def of(cls, rows: DataFrame, **totals: Column) -> "LookupTable":
         """Materialize and measure ``rows``, evaluating any further aggregates on the way."""
-        table, observed = materialize_observing(rows, size=F.sum(row_bytes(rows)), **totals)
-        return cls(table, observed.pop("size") or 0, observed)
+        table = materialize(rows)
+        aggregates = [total.alias(name) for name, total in totals.items()]
+        measured = table.agg(F.sum(row_bytes(table)).alias("size"), *aggregates).first()
+        return cls(table, measured.size or 0, measured)
 
     def view(self, *expressions: str) -> "LookupTable":
         """Some of the columns, possibly renamed."""

@@ -11,7 +11,7 @@ from kinrank.operators.joins import lookup
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import ANSWER, Rule, closest_relative, with_path_ids
 from kinrank.operators.sightings import is_complete, species_counts
-from kinrank.sources.scratch import materialize, materialize_observing
+from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import NO_RANK, PATH, RANKS, TAXONOMY, Hierarchy
 
 RARE_BELOW = 5
@@ -103,10 +103,8 @@ def relative_history(occurrences: DataFrame) -> DataFrame:
     row, and all snapshots are searched together with the year as the scope.
     """
     dated = occurrences.withColumn("year", F.year("published_at"))
-    yearly, seen = materialize_observing(
-        species_counts(dated, scope=["year"]), years=F.collect_set("year")
-    )
-    years = F.lit(list(seen["years"] or [])).cast("array<int>")
+    yearly = materialize(species_counts(dated, scope=["year"]))
+    years = F.lit(yearly.agg(F.collect_set("year")).first()[0]).cast("array<int>")
     cumulative = F.expr(
         "aggregate(yearly, 0L, (total, y) -> total + if(y.year <= snapshot_year, y.sightings, 0))"
     )

@@ -93,7 +93,7 @@ def _pack(points: DataFrame, criterion: Criterion, block_size: int) -> list[Look
         "group", "position - 1 AS block", "summary", "1 AS points"
     )
     levels: list[LookupTable] = []
-    while not levels or levels[-1].totals["below_top"]:
+    while not levels or levels[-1].totals.below_top:
         capacity = block_size ** (len(levels) + 1)
         blocks = (
             members.groupBy("group", F.expr(f"block DIV {block_size} AS parent"))

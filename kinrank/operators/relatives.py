@@ -20,7 +20,7 @@ from kinrank.functions.lineage import explode_ancestry, lineage_of, rank_label
 from kinrank.operators.joins import broadcast_limit, row_bytes, salted_join
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.sightings import COUNTS_SCHEMA
-from kinrank.sources.scratch import materialize, materialize_observing
+from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import TAXONOMY, Hierarchy
 
 ANSWER = ["relative_species", "shared_rank", "shared_taxon", "relative_sightings"]
@@ -109,8 +109,8 @@ def find_relatives(
     """
     if seekers is None:
         seekers = counts = materialize(counts)
-    leaders = taxon_leaders(counts, places + 1, rule)
-    leaders, broadcast_depth = _materialize_leaders(leaders, rule.depths)
+    leaders = materialize(taxon_leaders(counts, places + 1, rule))
+    broadcast_depth = _broadcast_depth(leaders, rule.depths)
     upper_leaders = F.broadcast(leaders.where(f"depth <= {broadcast_depth}").drop("depth"))
 
     chosen = F.expr(
@@ -182,13 +182,14 @@ def taxon_leaders(counts: DataFrame, keep: int, rule: Rule = Rule()) -> DataFram
     return leaders.select("taxon", depth, "leaders")
 
 
-def _materialize_leaders(leaders: DataFrame, depths: range) -> tuple[DataFrame, int]:
-    """Materialize the leaders and find the depth down to which they fit in one broadcast."""
-    sizes = {str(depth): F.expr(f"sum(if(depth <= {depth}, bytes, 0))") for depth in depths}
-    leaders, sizes = materialize_observing(leaders.withColumn("bytes", row_bytes(leaders)), **sizes)
+def _broadcast_depth(leaders: DataFrame, depths: range) -> int:
+    """The depth down to which the leaders of all ranks fit in one broadcast; 0 if none do."""
+    sizes = leaders.groupBy("depth").agg(F.sum(row_bytes(leaders))).collect()
     limit = broadcast_limit(leaders.sparkSession)
-    fitting = [int(depth) for depth, size in sizes.items() if (size or 0) <= limit]
-    return leaders.drop("bytes"), max(fitting, default=0)
+    for depth in depths:
+        if sum(size for level, size in sizes if level <= depth) <= limit:
+            return depth
+    return 0
 
 
 def _describe_relative(found: DataFrame, rule: Rule) -> DataFrame:

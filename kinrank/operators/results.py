@@ -18,7 +18,7 @@ from kinrank.functions.lines import (
     parse_count,
     parse_level,
 )
-from kinrank.sources.scratch import materialize_observing
+from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import NO_RANK
 
 # Result folders also hold logs, markers and stray copies; only these files carry results.
@@ -126,10 +126,9 @@ def run_differences(results: DataFrame) -> DataFrame:
     as the earlier side, under the next one, which makes the comparison a grouping and no join.
     """
     answer = ["species", "relative", "label"]
-    answers, seen = materialize_observing(
-        results.select("run_no", *answer).distinct(), runs=F.expr("array_sort(collect_set(run_no))")
-    )
-    runs = F.lit(list(seen["runs"] or [])).cast("array<int>")
+    answers = materialize(results.select("run_no", *answer).distinct())
+    run_numbers = answers.agg(F.collect_set("run_no")).first()[0]
+    runs = F.lit(sorted(run_numbers)).cast("array<int>")
     next_run = F.get(runs, F.array_position(runs, F.col("run_no")).cast("int"))
     sides = (
         answers.withColumn("next_run", next_run)

@@ -7,11 +7,13 @@ the rows nor on how they are partitioned.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import closest_relative
+from kinrank.operators.results import rank_counts
 from kinrank.operators.sightings import drop_incomplete, species_counts
-from kinrank.sources.scratch import materialize_observing
-from kinrank.taxonomy import NO_RANK, PATH, TAXONOMY
+from kinrank.sources.scratch import materialize
+from kinrank.taxonomy import NO_RANK, PATH
 
 
 def sample_per_species(occurrences: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -42,14 +44,10 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
     sample = occurrences.where(F.pmod(_lottery_number(seed), F.lit(2**32)) < fraction * 2**32)
-    answers = closest_relative(species_counts(sample)).fillna({"shared_rank": NO_RANK})
-    ranks = [*TAXONOMY.labels, NO_RANK]
-    answers, report = materialize_observing(
-        answers, **{rank: F.count_if(F.col("shared_rank") == rank) for rank in ranks}
-    )
-    per_rank = F.lit([report[rank] for rank in ranks]).cast("array<bigint>")
-    rank_species = F.map_from_arrays(F.lit(ranks), per_rank)[F.col("shared_rank")]
-    return answers.select(
+    answers = materialize(closest_relative(species_counts(sample)).fillna({"shared_rank": NO_RANK}))
+    report = LookupTable.of(rank_counts(answers), paths=F.sum("species_count"))
+    rank_species = F.col("species_count")
+    return lookup(answers, report, ["shared_rank"]).select(
         *PATH,
         F.col("sightings").alias("sampled_sightings"),
         (F.col("sightings") / fraction).alias("estimated_sightings"),
@@ -59,7 +57,7 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
         "shared_taxon",
         (F.col("relative_sightings") / fraction).alias("estimated_relative_sightings"),
         rank_species.alias("rank_species"),
-        F.try_divide(rank_species, F.lit(sum(report.values()))).alias("rank_share"),
+        (rank_species / F.lit(report.totals.paths)).alias("rank_share"),
     )
 
 
