@@ -8,24 +8,32 @@ unmatched   ``List(<species>, <relative>, <label>, <count>)``
 ==========  ====================================================================
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinrank.taxonomy import PATH
 
 FIELD_SEPARATOR = "\t"
+SEPARATORS = "\t\r\n"
+NEEDS_QUOTES = '\t\r\n"'
 LABEL_SEPARATOR = " - "
 RANK_COUNT_FORMAT = "(%s,%d)"
 UNMATCHED_FORMAT = "List(%s, %s, %s, %s)"
 RESULT_FIELDS = ["species", "relative", "label", "count"]
 
 
+def _holds_any(text: Column, characters: str) -> Column:
+    """Searching the bytes for each character is several times faster than a regular expression."""
+    return reduce(operator.or_, map(text.contains, characters))
+
+
 def quoted(column: str) -> Column:
     """Wrap a value that holds a tab, quote or line break in quotes, doubling the inner ones."""
-    return F.expr(
-        rf"""if({column} RLIKE '[\t"\r\n]',
-                concat('"', replace({column}, '"', '""'), '"'), {column})"""
-    )
+    wrapped = F.expr(f"""concat('"', replace({column}, '"', '""'), '"')""")
+    return F.when(F.col(column).rlike(f"[{NEEDS_QUOTES}]"), wrapped).otherwise(F.col(column))
 
 
 def unquoted(column: str) -> Column:
@@ -36,12 +44,14 @@ def unquoted(column: str) -> Column:
 
 def sighting_record() -> Column:
     """The path of a row as one record of a sighting file."""
-    return F.concat_ws(FIELD_SEPARATOR, *map(quoted, PATH))
+    return F.when(
+        _holds_any(F.concat(*PATH), NEEDS_QUOTES), F.concat_ws(FIELD_SEPARATOR, *map(quoted, PATH))
+    ).otherwise(F.concat_ws(FIELD_SEPARATOR, *PATH))
 
 
 def holds_separator(columns: list[str]) -> Column:
     """Whether any of the columns holds a tab or a line break."""
-    return F.concat(*columns).rlike("[\t\r\n]")
+    return _holds_any(F.concat(*columns), SEPARATORS)
 
 
 def fits_one_line() -> Column:
@@ -49,12 +59,6 @@ def fits_one_line() -> Column:
     return ~holds_separator(PATH) & (F.col("species") != "")
 
 
-def sighting_fields(line: str) -> Column:
-    """The fields of a sighting line as the seven rank columns, exactly as written."""
-    fields = F.split(line, FIELD_SEPARATOR)
-    return F.struct(*(F.get(fields, index).alias(name) for index, name in enumerate(PATH)))
-
-
 def field_count(line: str) -> Column:
     """How many fields a line has once trailing empty ones are dropped. Nothing is split."""
     kept = rf"if(endswith({line}, '\t'), trim(TRAILING '\t' FROM {line}), {line})"

@@ -4,10 +4,11 @@ A line is split at tabs and its trailing empty fields are dropped; exactly seven
 sighting. Nothing is unquoted or trimmed, and a header is a line like any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.lines import field_count, line_problem, sighting_fields
+from kinrank.functions.lineage import unpack_lineage
+from kinrank.functions.lines import FIELD_SEPARATOR, field_count, line_problem
 from kinrank.taxonomy import PATH
 
 MALFORMED_SCHEMA = "file_name string, line_text string, problem string, copies bigint"
@@ -18,14 +19,16 @@ def parse_sightings(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("field_count", field_count("line_text"))
         .withColumn("problem", line_problem(F.col("field_count")))
-        .withColumn("ranks", sighting_fields("line_text"))
-        .selectExpr(
-            "* EXCEPT (ranks)",
-            *(f"if(problem IS NULL, ranks.{rank}, NULL) AS {rank}" for rank in PATH),
-        )
+        .transform(with_ranks, F.expr("if(problem IS NULL, line_text, NULL)"))
     )
 
 
+def with_ranks(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the first seven fields of a line, exactly as written, as the rank columns."""
+    split = lines.withColumn("fields", F.split(line, FIELD_SEPARATOR))
+    return split.select(*lines.columns, *unpack_lineage("fields", PATH))
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Add ``problem``, and make all valid lines of one path into equal rows.
 
@@ -49,8 +52,8 @@ def tally_lines(lines: DataFrame) -> DataFrame:
 
 def tallied_counts(tally: DataFrame) -> DataFrame:
     """The valid lines of a tally: one row per path, with its ``sightings``."""
-    valid = tally.where("problem IS NULL").withColumn("ranks", sighting_fields("line_text"))
-    return valid.selectExpr("ranks.*", "copies AS sightings")
+    valid = with_ranks(tally.where("problem IS NULL"), F.col("line_text"))
+    return valid.selectExpr(*PATH, "copies AS sightings")
 
 
 def tallied_malformed(tally: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions import poisson
 from kinrank.functions.geo import CELL, grid_cell
-from kinrank.functions.lines import sighting_fields
-from kinrank.operators.deliveries import checked_lines
+from kinrank.operators.deliveries import checked_lines, with_ranks
 from kinrank.operators.geography import located_sightings
 from kinrank.operators.joins import lookup
 from kinrank.operators.matches import contests
@@ -103,8 +102,8 @@ def frequent_species(lines: DataFrame, min_share: float = 0.005, slack: float =
     return (
         merged.selectExpr("total_sightings", f"{top} AS (line_text, sightings_estimate)")
         .where(F.col("sightings_estimate") >= threshold * F.col("total_sightings"))
-        .withColumn("ranks", sighting_fields("line_text"))
-        .select("ranks.*", "sightings_estimate", "total_sightings")
+        .transform(with_ranks, F.col("line_text"))
+        .select(*PATH, "sightings_estimate", "total_sightings")
     )
 
 
@@ -138,14 +137,20 @@ def relative_stability(counts: DataFrame, points: int = 50) -> DataFrame:
         contenders.groupBy("taxon", "species", "sightings").agg(F.expr("count(*) AS paths"))
     )
     contest = ["taxon", "relative_sightings"]
-    draw, relative = F.col("draw"), F.col("relative_sightings")
+    draw = F.col("draw")
+    contested = materialize(matched.select(contest).distinct())
+    draws = (
+        contested.select("relative_sightings")
+        .distinct()
+        .withColumn("draw", F.explode(poisson.typical_draws(F.col("relative_sightings"), points)))
+        .groupBy("relative_sightings", "draw")
+        .agg(F.expr(f"count(*) / {points} AS weight"))
+    )
     fields = (
         contenders.groupBy("taxon", "sightings")
         .agg(F.expr("sum(paths) AS paths"))
-        .join(matched.select(contest).distinct(), "taxon")
-        .withColumn("draws", poisson.typical_draws(relative, points))
-        .withColumn("draw", F.explode(F.array_distinct("draws")))
-        .withColumn("weight", F.expr(f"1 - size(array_remove(draws, draw)) / {points}"))
+        .join(contested, "taxon")
+        .transform(lookup, draws, ["relative_sightings"], "inner", costly=True)
         .withColumn("rivals", F.expr("paths - int(sightings = relative_sightings)"))
         .groupBy(*contest, "draw", "weight")
         .agg(

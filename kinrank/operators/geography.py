@@ -1,5 +1,7 @@
 """Where species and their relatives are seen, and which records were published twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from kinrank.functions.geo import (
     squared_chord,
     unit_vector,
 )
-from kinrank.operators.joins import LookupTable, lookup
+from kinrank.functions.keys import digest
+from kinrank.operators.joins import LookupTable, lookup, rows_for
 from kinrank.operators.proximity import BLOCK_SIZE, Criterion, best_scores
 from kinrank.operators.relatives import closest_relative, with_path_ids
 from kinrank.operators.sightings import drop_incomplete, species_counts
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH
 
+POSITION = ["latitude", "longitude"]
 NEARBY_KM = 25.0
 TWIN_TOLERANCE_DEGREES = 0.001
 
@@ -69,20 +73,19 @@ def nearest_relative_sighting(
             "inner",
         ).drop(*PATH)
     )
-    chosen = sightings.selectExpr("relative_id AS group").distinct()
-    spots = sightings.selectExpr("path_id AS group", "record_id", "latitude", "longitude")
-    spots = lookup(spots, chosen, ["group"], "left_semi").drop("record_id").distinct()
-    just_too_far = squared_chord(within_km) * 1.001 + 1e-18
-    probes = sightings.withColumns({**unit_vector(), "best": F.lit(just_too_far)}).selectExpr(
-        "record_id", "relative_species", "relative_id AS group", "x", "y", "z", "best"
+    spots = materialize(sightings.select("path_id", "relative_id", *POSITION).distinct())
+    spots = spots.withColumns(unit_vector())
+    chosen = spots.selectExpr("relative_id AS path_id").distinct()
+    points = lookup(spots, chosen, ["path_id"], "left_semi").withColumnRenamed("path_id", "group")
+    probes = spots.selectExpr("relative_id AS group", *POSITION).distinct()
+    probes = probes.withColumns({**unit_vector(), "best": F.lit(squared_chord(within_km))})
+    distances = (
+        best_scores(probes, points, _nearest(), block_size)
+        .groupBy(F.col("group").alias("relative_id"), *POSITION)
+        .agg(great_circle_km(F.min("best")).alias("distance_km"))
     )
-    distance = great_circle_km(F.col("best"))
-    return best_scores(probes, spots.withColumns(unit_vector()), _nearest(), block_size).select(
-        "record_id",
-        "relative_species",
-        F.when((F.col("best") < just_too_far) & (distance <= within_km), distance).alias(
-            "distance_km"
-        ),
+    return lookup(sightings, distances, ["relative_id", *POSITION]).select(
+        "record_id", "relative_species", "distance_km"
     )
 
 
@@ -94,36 +97,28 @@ def duplicate_records(
     """The records that have an earlier *twin*, each with the first of them.
 
     Twins come from different datasets, have the same path and ``event_time``, and differ by less
-    than ``tolerance`` degrees in each coordinate. A cheap first pass over a hash of path and time
-    rules out the bulk of the records, whose moment no second dataset has reported.
+    than ``tolerance`` degrees in each coordinate. A first pass rules out the bulk of the records,
+    whose path and time no second dataset has reported.
     """
     records = drop_incomplete(located_sightings(occurrences), ["event_time"]).select(
-        "record_id",
-        "dataset_id",
-        "latitude",
-        "longitude",
-        F.struct(*PATH, "event_time").alias("group"),
-        F.xxhash64(*PATH, "event_time").alias("moment"),
+        "record_id", "dataset_id", *POSITION, digest(*PATH, "event_time").alias("group")
     )
-    shared_moments = (
-        records.groupBy("moment")
+    shared = (
+        records.groupBy("group")
         .agg(F.expr("min(dataset_id) != max(dataset_id) AS is_shared"))
         .where("is_shared")
     )
-    suspects = materialize(lookup(records, shared_moments, ["moment"], "left_semi").drop("moment"))
-    earliest = suspects.groupBy("group", "latitude", "longitude", "dataset_id").agg(
+    suspects = materialize(lookup(records, shared, ["group"], "left_semi"))
+    earliest = suspects.groupBy("group", "dataset_id", *POSITION).agg(
         F.expr("min(record_id) AS record_id")
     )
-    probes = suspects.withColumn("best", F.struct("record_id", "dataset_id"))
-    return (
-        best_scores(probes, earliest, _first_twin(tolerance), block_size)
-        .where("best.record_id < record_id")
-        .selectExpr(
-            "record_id",
-            "dataset_id",
-            "best.record_id AS first_record_id",
-            "best.dataset_id AS first_dataset_id",
-        )
+    probes = suspects.withColumn("best", F.col("record_id"))
+    twins = best_scores(probes, earliest, _first_twin(tolerance), block_size)
+    twins = materialize(twins.selectExpr("record_id", "dataset_id", "best AS first_record_id"))
+    firsts = suspects.selectExpr("record_id AS first_record_id", "dataset_id AS first_dataset_id")
+    first = ["first_record_id"]
+    return lookup(twins, rows_for(firsts, twins, first), first).select(
+        *twins.columns, "first_dataset_id"
     )
 
 
@@ -134,26 +129,27 @@ def _matched_paths(occurrences: DataFrame) -> LookupTable:
     return LookupTable.of(matched.select(*PATH, "path_id", "relative_id", "relative_species"))
 
 
-def _bounding_box(*axes: str) -> str:
-    """The fields ``low`` and ``high`` of a block's summary."""
-    low = ", ".join(f"array_min(summaries.low.{axis}) AS {axis}" for axis in axes)
-    high = ", ".join(f"array_max(summaries.high.{axis}) AS {axis}" for axis in axes)
-    return f"struct({low}) AS low, struct({high}) AS high"
+def _bounding_box(axes: Sequence[str]) -> dict[str, tuple[str, str]]:
+    return {
+        f"{end}_{axis}": (axis, f"array_{end}(members.{end}_{axis})")
+        for axis in axes
+        for end in ("min", "max")
+    }
 
 
 def _gap(axis: str) -> str:
     """How far the probe lies outside a member's bounding box along one axis."""
-    return f"greatest(member.summary.low.{axis} - {axis}, {axis} - member.summary.high.{axis}, 0)"
+    return f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)"
 
 
 def _nearest() -> Criterion:
-    """Score by squared straight-line distance. A block is represented by one of its points."""
-    middle = "summaries[int(size(summaries) / 2)].point"
+    """Score by squared straight-line distance. A block is represented by its middle point."""
+    axes = ["x", "y", "z"]
+    middle = "members[int(size(members) / 2)]"
     return Criterion(
-        of_point="struct(struct(x, y, z) AS point, struct(x, y, z) AS low, struct(x, y, z) AS high)",
-        of_block=f"struct({middle} AS point, {_bounding_box('x', 'y', 'z')})",
-        reached=" + ".join(f"pow(member.summary.point.{axis} - {axis}, 2)" for axis in "xyz"),
-        bound=" + ".join(f"pow({_gap(axis)}, 2)" for axis in "xyz"),
+        summary={f"at_{axis}": (axis, f"{middle}.at_{axis}") for axis in axes} | _bounding_box(axes),
+        reached=" + ".join(f"pow(at_{axis} - {axis}, 2)" for axis in axes),
+        bound=" + ".join(f"pow({_gap(axis)}, 2)" for axis in axes),
     )
 
 
@@ -163,20 +159,19 @@ def _first_twin(tolerance: float) -> Criterion:
     A block is represented by its ``first`` record and by the first of any ``other`` dataset, so
     one of the two is its earliest record outside the probe's own dataset.
     """
-    axes = ("latitude", "longitude")
-    record = "struct(struct(record_id, dataset_id) AS ids, latitude, longitude)"
-    position = "struct(latitude, longitude)"
-    first = "array_min(summaries.first)"
-    other = f"""array_min(filter(concat(summaries.first, summaries.other),
-                                 record -> record.ids.dataset_id != {first}.ids.dataset_id))"""
-    foreign = """if(member.summary.first.ids.dataset_id != dataset_id,
-                    member.summary.first, member.summary.other)"""
-    is_close = " AND ".join(f"abs({foreign}.{axis} - {axis}) < {tolerance!r}D" for axis in axes)
-    may_be_close = " AND ".join(f"{_gap(axis)} < {tolerance!r}D" for axis in axes)
+    record = "struct(record_id, dataset_id, latitude, longitude)"
+    first = "array_min(members.first)"
+    other = f"""transform(array({first}), earliest -> array_min(filter(
+        concat(members.first, members.other), any -> any.dataset_id != earliest.dataset_id)))[0]"""
+
+    def foreign(field: str) -> str:
+        return f"if(first.dataset_id != dataset_id, first.{field}, other.{field})"
+
+    is_close = " AND ".join(f"abs({foreign(axis)} - {axis}) < {tolerance!r}D" for axis in POSITION)
+    may_be_close = " AND ".join(f"{_gap(axis)} < {tolerance!r}D" for axis in POSITION)
+    witnesses = {"first": (record, first), "other": (f"nullif({record}, {record})", other)}
     return Criterion(
-        of_point=f"""struct({record} AS first, if(false, {record}, NULL) AS other,
-                            {position} AS low, {position} AS high)""",
-        of_block=f"struct({first} AS first, {other} AS other, {_bounding_box(*axes)})",
-        reached=f"if({is_close}, {foreign}.ids, NULL)",
-        bound=f"if({may_be_close}, {foreign}.ids, NULL)",
+        summary=witnesses | _bounding_box(POSITION),
+        reached=f"if({is_close}, {foreign('record_id')}, NULL)",
+        bound=f"if({may_be_close}, {foreign('record_id')}, NULL)",
     )

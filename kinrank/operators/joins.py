@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from kinrank.sources.scratch import materialize
 
@@ -24,13 +23,19 @@ BYTES_PER_FIELD = 16
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """About how many bytes a row takes in memory, where it is no longer compressed."""
-    variable_widths = [
-        f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in rows.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    return F.expr(" + ".join([str(BYTES_PER_FIELD * len(rows.columns)), *variable_widths]))
+    """About how many bytes a row takes in memory, where it is no longer compressed.
+
+    That is a fixed amount per column, plus the length of all text, plus a word for each field
+    nested in a struct or in an element of an array.
+    """
+    sizes = [str(BYTES_PER_FIELD * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if "string" in kind or "binary" in kind:
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+        if kind.startswith(("array", "struct")):
+            elements = f"greatest(size(`{name}`), 0)" if kind.startswith("array") else "1"
+            sizes.append(f"{8 * (kind.count(':') + 1)} * {elements}")
+    return F.expr(" + ".join(sizes))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,6 +59,10 @@ class LookupTable:
         measured = table.agg(F.sum(row_bytes(table)).alias("size"), *aggregates).first()
         return cls(table, measured.size or 0, measured)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
     def view(self, *expressions: str) -> "LookupTable":
         """Some of the columns, possibly renamed."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
@@ -74,7 +83,7 @@ def lookup(
     """
     if isinstance(table, DataFrame):
         table = LookupTable.of(table)
-    if table.size <= broadcast_limit(rows.sparkSession):
+    if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), keys, how)
     return salted_join(materialize(rows) if costly else rows, table.rows, keys, how)
 

@@ -3,12 +3,12 @@
 Joining on a fixed grid compares every position with every point of its cell, which is quadratic
 at a popular site. Here each group's points are sorted along a space-filling curve and packed
 into small blocks, those blocks into larger ones, and so on. A probe is joined to its group's top
-block, and from there only to the blocks that could still beat the best point it has seen (branch
-and bound). The answer is exact, and the number of joins grows with the logarithm of the largest
-group.
+block, and from there only to the blocks that could still hold its best point (branch and bound).
+The answer is exact, and the number of joins grows with the logarithm of the largest group.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,26 +18,26 @@ from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import SlicedWindow
 from kinrank.sources.scratch import materialize
 
-BLOCK_SIZE = 32
-TOP_BLOCK = -1
+# Scanning this many members costs about as much as shuffling one row.
+BLOCK_SIZE = 64
 
 
 @dataclass(frozen=True)
 class Criterion:
     """What makes a point the best, as SQL expressions. A smaller score is better.
 
-    A *summary* is a struct that describes one point or a block of points.
+    The *members* of a block are points or smaller blocks. Both are described by the same
+    summary columns, whose names must differ from those of the probes.
 
     Attributes:
-        of_point: The summary of a point, from its columns.
-        of_block: The summary of a block, from the array ``summaries`` of its members.
-        reached: The score of some actual point of ``member.summary``, from the probe's columns;
-            null if that point does not qualify. It must be exact for a single point.
-        bound: A score that no point of ``member.summary`` can beat; null if none can qualify.
+        summary: For each summary column, its value from the columns of one point, and its value
+            for a block from the array ``members``.
+        reached: A member's score for a probe, judged by one actual point in it; null if that
+            point does not qualify.
+        bound: A score that no point in the member can beat; null if none can qualify.
     """
 
-    of_point: str
-    of_block: str
+    summary: dict[str, tuple[str, str]]
     reached: str
     bound: str
 
@@ -45,72 +45,90 @@ class Criterion:
 def best_scores(
     probes: DataFrame, points: DataFrame, criterion: Criterion, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Lower each probe's ``best`` to the best score among the points of its ``group``.
+    """The best score that each probe can reach among the points of its ``group``.
 
     Args:
-        probes: Rows with a unique ``record_id``, a ``group``, the score to beat as ``best``,
-            and whatever the criterion needs. They are read once for each level of blocks.
+        probes: Distinct rows with a ``group``, the worst acceptable score as ``best``, and
+            whatever the criterion needs.
         points: Distinct rows with ``group``, ``latitude``, ``longitude``, and whatever the
             criterion needs.
+
+    Returns:
+        The probes that have an acceptable point, with its score as ``best``.
     """
-    reached = f"least(best, array_min(transform(members, member -> {criterion.reached})))"
-    promising = f"""filter(
-        transform(members, member -> struct(member.block AS block, {criterion.bound} AS bound)),
-        member -> member.bound < best)"""
-    starts = probes.withColumn("block", F.lit(TOP_BLOCK).cast("bigint"))
-
-    def visit(frontier: DataFrame, blocks: LookupTable) -> DataFrame:
-        visits = lookup(frontier, blocks, ["group", "block"], "inner")
-        return visits.withColumn("best", F.expr(reached))
-
-    point_blocks, *upper_levels = _pack(points, criterion, block_size)
-    frontier, scores = starts, probes
-    for blocks in reversed(upper_levels):
-        opened = materialize(
-            visit(frontier, blocks)
-            .selectExpr(*probes.columns, f"inline_outer({promising})")
-            .withColumn("best", F.min("best").over(Window.partitionBy("record_id")))
-        )
-        scores = scores.unionByName(opened.select(probes.columns))
-        frontier = starts.unionByName(opened.where("bound < best").drop("bound"))
-    scores = scores.unionByName(visit(frontier, point_blocks).select(probes.columns))
-    return scores.groupBy(probes.drop("best").columns).agg(F.expr("min(best) AS best"))
+    levels = _pack(points, criterion, block_size)
+    tops = reduce(
+        DataFrame.union,
+        (
+            level.rows.where("is_top").selectExpr("group", "block", f"{height} AS height")
+            for height, level in enumerate(levels)
+        ),
+    )
+    starts = lookup(probes, tops, ["group"], "inner", costly=True)
+    starts = materialize(starts.withColumn("probe", F.monotonically_increasing_id()))
+
+    def starting_at(height: int) -> DataFrame:
+        return starts.where(f"height = {height}").drop("height")
+
+    visits = starting_at(len(levels) - 1)
+    for height in range(len(levels) - 1, 0, -1):
+        visits = _descend(visits, levels[height], criterion).unionByName(starting_at(height - 1))
+    return (
+        _members(visits, levels[0])
+        .where(f"{criterion.reached} <= best")
+        .groupBy(probes.drop("best").columns)
+        .agg(F.expr(f"min({criterion.reached}) AS best"))
+    )
+
+
+def _members(visits: DataFrame, blocks: LookupTable) -> DataFrame:
+    """Repeat each visit of a probe to a block for every member, whose number replaces ``block``."""
+    opened = lookup(visits, blocks, ["group", "block"], "inner", costly=True)
+    return opened.selectExpr(*visits.drop("block").columns, "inline(members)")
+
+
+def _descend(visits: DataFrame, blocks: LookupTable, criterion: Criterion) -> DataFrame:
+    """Replace each probe's blocks with those of their members that can hold its best point.
+
+    The members are scanned twice, first to tighten ``best`` and then to be filtered by it. Both
+    scans are generated code, and the members that they discard are never stored or shuffled.
+    """
+    if blocks.fits_broadcast:
+        # One shuffle then serves both the grouping and the window.
+        visits = visits.repartition("probe")
+    tightened = (
+        _members(visits.withColumn("visited", F.col("block")), blocks)
+        .groupBy(*visits.drop("best", "block").columns, F.col("visited").alias("block"))
+        .agg(F.expr(f"min(least(best, {criterion.reached})) AS best"))
+        .withColumn("best", F.min("best").over(Window.partitionBy("probe")))
+    )
+    return _members(tightened, blocks).where(f"{criterion.bound} <= best").select(visits.columns)
 
 
 def _pack(points: DataFrame, criterion: Criterion, block_size: int) -> list[LookupTable]:
     """The levels of blocks, lowest first, as rows of ``group``, ``block`` and ``members``.
 
-    A group's first block is also its only one if it is not full. It is then filed as the top
-    block, and the group takes no part in higher levels.
+    A group's first block is also its only one if it is not full. It is then marked ``is_top``,
+    and the group takes no part in higher levels.
     """
-    along_curve = SlicedWindow(["group"], ["curve", "summary"])
-    sliced = along_curve.slice(
-        points.select(
-            "group", z_order().alias("curve"), F.expr(criterion.of_point).alias("summary")
-        )
-    )
+    names = list(criterion.summary)
+    of_point = [F.expr(f"{point} AS {name}") for name, (point, _) in criterion.summary.items()]
+    of_block = [F.expr(f"{block} AS {name}") for name, (_, block) in criterion.summary.items()]
+    along_curve = SlicedWindow(["group"], ["curve", "tie_break"])
+    order = [z_order().alias("curve"), F.xxhash64(*points.columns).alias("tie_break")]
+    sliced = along_curve.slice(points.select("group", *order, *of_point))
     members = along_curve.with_running_sum(sliced, F.lit(1), "position").selectExpr(
-        "group", "position - 1 AS block", "summary", "1 AS points"
+        "group", "position - 1 AS block", "1 AS points", *names
     )
     levels: list[LookupTable] = []
     while not levels or levels[-1].totals.below_top:
         capacity = block_size ** (len(levels) + 1)
         blocks = (
-            members.groupBy("group", F.expr(f"block DIV {block_size} AS parent"))
-            .agg(
-                F.expr("collect_list(struct(block, summary)) AS members"),
-                F.expr("sum(points) AS points"),
-            )
-            .selectExpr(
-                "* EXCEPT (parent)",
-                f"if(parent = 0 AND points < {capacity}, {TOP_BLOCK}, parent) AS block",
-            )
-        )
-        levels.append(LookupTable.of(blocks, below_top=F.expr(f"count_if(block != {TOP_BLOCK})")))
-        members = (
-            levels[-1]
-            .rows.where(f"block != {TOP_BLOCK}")
-            .withColumn("summaries", F.col("members.summary"))
-            .selectExpr("group", "block", f"{criterion.of_block} AS summary", "points")
+            members.withColumn("member", F.struct("block", *names))
+            .groupBy("group", F.expr(f"block DIV {block_size} AS block"))
+            .agg(F.expr("collect_list(member) AS members"), F.expr("sum(points) AS points"))
+            .withColumn("is_top", F.expr(f"block = 0 AND points < {capacity}"))
         )
+        levels.append(LookupTable.of(blocks, below_top=F.expr("count_if(NOT is_top)")))
+        members = levels[-1].rows.where("NOT is_top").select("group", "block", "points", *of_block)
     return levels

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.functions.keys import digest
 from kinrank.functions.lineage import lineage_of, unpack_lineage
 from kinrank.functions.names import normal_form
 from kinrank.operators.diversity import taxon_totals
@@ -153,29 +154,28 @@ def likely_misspellings(
     if ratio < 2:
         raise ValueError("A correction must be at least twice as common as the misspelling")
     counts = materialize(counts)
-    names = counts.withColumn("group", F.to_json(lineage_of(within).cast("array<string>")))
-
-    def template(position: str, remainder: str) -> str:
-        return f"unhex(md5(concat_ws(':', group, {position}, {remainder})))"
-
-    shortened = "concat(left(species, position - 1), substring(species, position + 1))"
-    replaced = template("position", shortened)
-    inserted = template("position", "species")
-    deleted = template("0", shortened)
+    names = counts.withColumn("group", digest(*within))
+    shortened = F.expr("concat(left(species, position - 1), substring(species, position + 1))")
+    replaced = digest("group", "position", shortened)
+    inserted = digest("group", "position", "species")
+    deleted = digest("group", F.lit(0), shortened)
     corrections = (
         names.where(F.col("sightings") >= ratio)
         .selectExpr("*", "explode(sequence(1, length(species) + 1)) AS position")
-        .selectExpr(
-            f"explode(array({replaced}, {inserted}, {deleted})) AS template",
-            "struct(-sightings AS minus_sightings, species) AS correction",
+        .select(
+            F.explode(F.array(replaced, inserted, deleted)).alias("template"),
+            F.expr("struct(-sightings AS minus_sightings, species) AS correction"),
         )
-        .groupBy("template")
+        .select("template.*", "correction")
+        .groupBy("high", "low")
         .agg(F.expr("min(correction) AS correction"))
     )
     return (
         names.selectExpr("*", "explode(sequence(0, length(species))) AS position")
-        .withColumn("template", F.expr(replaced))
-        .join(corrections.hint("merge"), "template")
+        .withColumn("template", replaced)
+        .select(*counts.columns, "template.*")
+        # Spark does not foresee the growth from explode, and would take this side for a small one.
+        .join(corrections.hint("merge"), ["high", "low"])
         .where(f"-correction.minus_sightings >= {ratio} * sightings")
         .groupBy(counts.columns)
         .agg(

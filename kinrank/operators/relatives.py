@@ -104,8 +104,8 @@ def find_relatives(
     """Add ``relatives``, an array of each seeker's first ``places`` relatives, best first.
 
     The leaders of as many upper ranks as fit the broadcast limit together are broadcast once.
-    Each deeper rank takes a salted shuffle join, after which the seekers that have all their
-    relatives skip the remaining ranks.
+    Each deeper rank takes a salted shuffle join, which the seekers that already have all their
+    relatives skip.
     """
     if seekers is None:
         seekers = counts = materialize(counts)
@@ -113,28 +113,33 @@ def find_relatives(
     broadcast_depth = _broadcast_depth(leaders, rule.depths)
     upper_leaders = F.broadcast(leaders.where(f"depth <= {broadcast_depth}").drop("depth"))
 
-    chosen = F.expr(
-        f"""slice(filter(relatives, (offer, index) ->
-                offer.name != `{rule.hierarchy.leaf}`
-                AND array_position(relatives.name, offer.name) = index + 1), 1, {places})"""
-    )
-    offers = F.expr("concat(relatives, coalesce(leaders, array()))")
-    pending = seekers.withColumn("relatives", F.array().cast(leaders.schema["leaders"].dataType))
+    # One rank with a full list of leaders offers enough other names, whichever came before it.
+    collect_offers = {
+        "offers": F.expr("concat(offers, coalesce(leaders, array()))"),
+        "is_settled": F.expr(f"is_settled OR coalesce(size(leaders), 0) > {places}"),
+    }
+    no_offers = F.array().cast(leaders.schema["leaders"].dataType)
+    pending = seekers.withColumns({"offers": no_offers, "is_settled": F.lit(False)})
     settled = []
     for depth in rule.depths:
+        if broadcast_depth < depth < rule.depths[0]:
+            pending = materialize(pending)
+            settled.append(pending.where("is_settled"))
+            pending = pending.where("NOT is_settled")
         taxon = lineage_of([*rule.scope, *rule.hierarchy.levels[:depth]])
-        pending = pending.withColumn("taxon", taxon)
+        pending = pending.withColumn("taxon", F.when(F.expr("NOT is_settled"), taxon))
         if depth <= broadcast_depth:
             pending = pending.join(upper_leaders, "taxon", "left")
         else:
             rank_leaders = leaders.where(f"depth = {depth}").drop("depth")
             pending = salted_join(pending, rank_leaders, ["taxon"])
-        pending = pending.withColumn("relatives", offers).drop("taxon", "leaders")
-        if depth > max(broadcast_depth, rule.depths[-1]):
-            pending = materialize(pending.withColumn("relatives", chosen))
-            settled.append(pending.where(f"size(relatives) = {places}"))
-            pending = pending.where(f"size(relatives) < {places}")
-    return reduce(DataFrame.unionByName, settled, pending.withColumn("relatives", chosen))
+        pending = pending.withColumns(collect_offers).drop("taxon", "leaders")
+
+    other_names_once = f"""filter(offers, (offer, index) ->
+        offer.name != `{rule.hierarchy.leaf}` AND array_position(offers.name, offer.name) > index)"""
+    return reduce(DataFrame.unionByName, settled, pending).select(
+        *seekers.columns, F.expr(f"slice({other_names_once}, 1, {places}) AS relatives")
+    )
 
 
 def taxon_leaders(counts: DataFrame, keep: int, rule: Rule = Rule()) -> DataFrame:
