@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def digest(*values: Column | str) -> Column:
-    """A 128-bit hash of non-null values. Among 10^12 keys, the chance of any collision is 10^-15."""
+    """A 128-bit hash of non-null values. Among 10^12 keys, a collision has a chance of 10^-15."""
     return F.struct(
         F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low")
     )

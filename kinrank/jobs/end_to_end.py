@@ -1,6 +1,5 @@
 """Ingest, search and report in one run that can be stopped and started again."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,34 +28,35 @@ def snapshot_to_reports(spark: SparkSession, source: str, work_folder: str) -> R
     """Run all three stages, each reading the text files of the one before.
 
     Each stage is one commit to the store at ``work_folder``. After a stop, committed stages are
-    kept and the unfinished one starts over in a new folder. Stages are labelled with a digest of
-    the snapshot's file names, so the work of one snapshot is never taken for that of another.
+    kept and the unfinished one starts over in a new folder. Stages are labelled with a
+    fingerprint of the snapshot, so the work of one snapshot is never taken for that of another.
+
+    Raises:
+        SchemaError: Before any stage runs, if the snapshot lacks a rank column.
     """
-    files = sorted(scan_occurrences(spark, source).inputFiles())
-    snapshot = hashlib.sha256("\n".join(files).encode()).hexdigest()[:12]
+    scan_occurrences(spark, source)
+    snapshot = _fingerprint(spark, source)
     store = Store(spark, work_folder)
 
-    def stage(name: str, run: Callable[[str], object]) -> str:
+    def stage(name: str, run: Callable[[str], None]) -> str:
         label = f"{name}-{snapshot}"
         if store.latest(label) is None:
             with store.commit(label) as version:
                 run(version.path)
         return store.latest(label).path
 
-    ingested = stage(
-        "ingest",
-        lambda out: ingest(
-            spark, source, f"{out}/sightings", f"{out}/sample", set_aside_out=f"{out}/set_aside"
-        ),
-    )
-    searched = stage(
-        "search",
-        lambda out: search_files(spark, f"{ingested}/sightings", f"{out}/relatives", strict=True),
-    )
-    reported = stage(
-        "report",
-        lambda out: report(spark, f"{searched}/relatives", f"{out}/rank_counts", f"{out}/unmatched"),
-    )
+    def run_ingest(out: str) -> None:
+        ingest(spark, source, f"{out}/sightings", f"{out}/sample", set_aside_out=f"{out}/set_aside")
+
+    def run_search(out: str) -> None:
+        search_files(spark, f"{ingested}/sightings", f"{out}/relatives", strict=True)
+
+    def run_report(out: str) -> None:
+        report(spark, f"{searched}/relatives", f"{out}/rank_counts", f"{out}/unmatched")
+
+    ingested = stage("ingest", run_ingest)
+    searched = stage("search", run_search)
+    reported = stage("report", run_report)
     return RunOutputs(
         sightings=f"{ingested}/sightings",
         sample=f"{ingested}/sample",
@@ -65,3 +65,9 @@ def snapshot_to_reports(spark: SparkSession, source: str, work_folder: str) -> R
         rank_counts=f"{reported}/rank_counts",
         unmatched=f"{reported}/unmatched",
     )
+
+
+def _fingerprint(spark: SparkSession, source: str) -> str:
+    """A hash of the names, sizes and modification times of the files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(source)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

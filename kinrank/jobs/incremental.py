@@ -6,6 +6,7 @@ can therefore simply be made again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinrank.operators import changes as feed
 from kinrank.operators.relatives import RELATIVES_SCHEMA, closest_relative
@@ -131,7 +132,8 @@ class RelativeStore(RecordStore):
     def _write_moves(self, version: Version, moves: DataFrame) -> None:
         super()._write_moves(version, moves)
         old = self.relatives()
-        revised = materialize(feed.revised_rows(old, closest_relative(feed.counts_after(old, moves))))
+        new = closest_relative(feed.counts_after(old, moves))
+        revised = materialize(feed.revised_rows(old, new))
         self._relatives.upsert(
             version, revised.select(*PATH, "new.*"), delete_where="sightings IS NULL"
         )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.operators.results import parse_results
-from kinrank.sources.filesystem import make_folder, matches_descending, require_absent
+from kinrank.sources.filesystem import matches_descending, require_absent
 from kinrank.sources.scratch import materialize, scratch_scope
+from kinrank.sources.tables import no_rows
 from kinrank.sources.textfiles import read_lines, write_rank_counts, write_unmatched
 
 
@@ -51,8 +52,10 @@ def report_runs(spark: SparkSession, archive: str, output: str) -> DataFrame:
     ``<output>/_malformed/run_no=<n>``, so that each can be read as one partitioned table.
     """
     require_absent(spark, output)
-    make_folder(spark, output)
-    for results in matches_descending(spark, archive, "run_no=*"):
+    runs = list(matches_descending(spark, archive, "run_no=*"))
+    if not runs:
+        return no_rows(spark, "run_no int, report string, line_text string")
+    for results in runs:
         run = results.rpartition("/")[2]
         report(
             spark,
@@ -61,5 +64,4 @@ def report_runs(spark: SparkSession, archive: str, output: str) -> DataFrame:
             unmatched_out=f"{output}/{run}/report=unmatched",
             malformed_out=f"{output}/_malformed/{run}",
         )
-    written = spark.read.schema("line_text string, run_no int, report string").text(output)
-    return written.select("run_no", "report", "line_text")
+    return spark.read.text(output).selectExpr("int(run_no)", "report", "value AS line_text")

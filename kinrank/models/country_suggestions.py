@@ -44,7 +44,8 @@ def suggest_species(
     pages = (
         known.groupBy("country_code", "pool", "page")
         .agg(F.expr(f"count(*) > {suggestions} AS is_used_up"))
-        .selectExpr("country_code", "pool", "explode(array(0, if(is_used_up, page + 1, 0))) AS page")
+        .withColumn("page", F.expr("explode(array(0, if(is_used_up, page + 1, 0)))"))
+        .drop("is_used_up")
         .distinct()
     )
     options = (
@@ -55,6 +56,7 @@ def suggest_species(
             "country_code",
             f"struct(-abundance * (coalesce(spill, 0) + {BASE_SPILL}), species) AS option",
         )
+        .distinct()
     )
     return (
         first_per_group(options, ["country_code"], "option", suggestions, into="best")

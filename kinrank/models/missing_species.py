@@ -34,7 +34,9 @@ MIN_CONTEXT_ROWS = 2
 PRIOR_ROWS = 2
 
 
-def predict_missing_species(occurrences: DataFrame, hold_out_year: int = HOLD_OUT_YEAR) -> DataFrame:
+def predict_missing_species(
+    occurrences: DataFrame, hold_out_year: int = HOLD_OUT_YEAR
+) -> DataFrame:
     """Learn from the sightings published before a year, and predict for all other records.
 
     Returns:

@@ -92,8 +92,9 @@ def _with_donors(paths: DataFrame, donors: int) -> DataFrame:
     well_observed = paths.where(f"located >= {WELL_OBSERVED_FROM}")
     chosen = (
         top_relatives(well_observed, donors, Rule(candidates="all"), seekers=rare)
+        .withColumn("donor", F.struct("place", "relative_id", "relative_species"))
         .groupBy("path_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, relative_id, relative_species))) AS top"))
+        .agg(F.expr("sort_array(collect_list(donor)) AS top"))
         .selectExpr(
             "path_id", "top.relative_id AS donor_ids", "top.relative_species AS donor_species"
         )

@@ -1,6 +1,9 @@
 """Natural regions: one-degree cells, clustered by the families sighted in them."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +21,15 @@ FAMILY = RANKS[:5]
 # bounds the size of a profile.
 OWN_DIMENSIONS = 1024
 
+# The globe has some 65,000 cells, too few for one run to keep a cluster busy.
+PARALLEL_RUNS = 5
+
 
 def cluster_regions(
     occurrences: DataFrame,
     regions: int = 8,
     min_sightings: int = 20,
-    restarts: int = 3,
+    restarts: int = 10,
     own_dimensions: int = OWN_DIMENSIONS,
 ) -> DataFrame:
     """Assign every cell with enough ``sightings`` a ``region_no``, by k-means on its profile.
@@ -43,11 +49,17 @@ def cluster_regions(
         return cells.rows.withColumn("region_no", F.lit(1))
     shares = lookup(tallies, cells, CELL, "inner").withColumn("share", F.expr("seen / sightings"))
     profiles = materialize(_profiles(shares, own_dimensions))
-    runs = [
-        KMeans(k=regions, seed=seed, maxIter=100, tol=1e-4, featuresCol="profile").fit(profiles)
-        for seed in range(restarts)
-    ]
-    best = min(runs, key=lambda model: model.summary.trainingCost)
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    clusters = min(regions, profiles.select(F.xxhash64("profile")).distinct().count())
+    if clusters == 1:
+        return cells.rows.withColumn("region_no", F.lit(1))
+
+    @inheritable_thread_target(occurrences.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, featuresCol="profile").fit(profiles)
+
+    with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
+        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).selectExpr(*CELL, "sightings", "prediction + 1 AS region_no")
 
 
@@ -73,7 +85,7 @@ def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
         .agg(F.expr(f"sum(if(own IS NULL AND hash({family}) < 0, -seen, seen)) AS seen"))
         .groupBy(*CELL, "sightings")
         .agg(F.expr("map_from_entries(collect_list(struct(dimension, seen / sightings))) AS parts"))
-        .withColumn("profile", F.expr(f"transform(sequence(0, {size - 1}), at -> nvl(parts[at], 0))"))
+        .withColumn("profile", F.expr(f"transform(sequence(0, {size - 1}), i -> nvl(parts[i], 0))"))
         .select(*CELL, "sightings", array_to_vector("profile").alias("profile"))
         .sortWithinPartitions(CELL)
     )

@@ -16,7 +16,7 @@ from kinrank.taxonomy import PATH, RANK_LABELS
 
 
 def lineages(taxa: DataFrame) -> DataFrame:
-    """Flatten the tree: each rank column holds the nearest taxon of that rank at or above a taxon."""
+    """Flatten the tree: each rank column names the nearest taxon of that rank in the chain."""
     names = {
         column: f"if(taxon_rank = '{label}', taxon_name, NULL)"
         for column, label in zip(PATH, RANK_LABELS)

@@ -59,6 +59,7 @@ def consensus_counts(filed: DataFrame, taxa: DataFrame) -> DataFrame:
     renamed = materialize(
         lookup(tidied, _renamings(tidied, taxa), ["species"]).withColumns(
             {
+                "filed_genus": F.col("genus"),
                 "species": F.coalesce("new_species", "species"),
                 "genus": F.coalesce(F.substring_index("new_species", " ", 1), "genus"),
             }
@@ -94,20 +95,28 @@ def _renamings(tidied: DataFrame, taxa: DataFrame) -> DataFrame:
     corrected = names.join(misspelt, "species", "left").selectExpr(
         "species", "coalesce(suggested_species, species) AS corrected"
     )
+    synonyms = listed.view("species AS corrected", "current")
     return (
-        lookup(corrected, listed.view("species AS corrected", "current"), ["corrected"], costly=True)
+        lookup(corrected, synonyms, ["corrected"], costly=True)
         .selectExpr("species", "coalesce(current, corrected) AS new_species")
         .where("new_species != species")
     )
 
 
 def _vote(filed: DataFrame, voters: list[str], ranks: list[str]) -> DataFrame:
-    """Per group, the values of ``ranks`` with the fewest nulls, then with the most sightings."""
+    """Per group, the values of ``ranks`` with the fewest nulls, then with the most sightings.
+
+    Sightings that were moved in from another genus carry that genus's ranks, so they only count
+    where the others leave the vote open.
+    """
     nulls = " + ".join(f"int({rank} IS NULL)" for rank in ranks)
     return (
         filed.groupBy(*voters, *ranks)
-        .agg(F.expr("sum(sightings) AS votes"))
+        .agg(
+            F.expr("sum(if(genus <=> filed_genus, sightings, 0)) AS own_votes"),
+            F.expr("sum(sightings) AS all_votes"),
+        )
         .groupBy(voters)
-        .agg(F.expr(f"min(struct({nulls}, -votes, {', '.join(ranks)})) AS winner"))
+        .agg(F.expr(f"min(struct({nulls}, -own_votes, -all_votes, {', '.join(ranks)})) AS winner"))
         .select(*voters, *(f"winner.{rank}" for rank in ranks))
     )

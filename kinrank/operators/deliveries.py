@@ -15,7 +15,7 @@ MALFORMED_SCHEMA = "file_name string, line_text string, problem string, copies b
 
 
 def parse_sightings(lines: DataFrame) -> DataFrame:
-    """Add ``field_count``, ``problem`` and the seven ranks, which are null if there is a problem."""
+    """Add ``field_count``, ``problem`` and the seven ranks, which are null for a bad line."""
     return (
         lines.withColumn("field_count", field_count("line_text"))
         .withColumn("problem", line_problem(F.col("field_count")))

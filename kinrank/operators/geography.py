@@ -146,8 +146,9 @@ def _nearest() -> Criterion:
     """Score by squared straight-line distance. A block is represented by its middle point."""
     axes = ["x", "y", "z"]
     middle = "members[int(size(members) / 2)]"
+    witness = {f"at_{axis}": (axis, f"{middle}.at_{axis}") for axis in axes}
     return Criterion(
-        summary={f"at_{axis}": (axis, f"{middle}.at_{axis}") for axis in axes} | _bounding_box(axes),
+        summary=witness | _bounding_box(axes),
         reached=" + ".join(f"pow(at_{axis} - {axis}, 2)" for axis in axes),
         bound=" + ".join(f"pow({_gap(axis)}, 2)" for axis in axes),
     )

@@ -99,7 +99,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         smallest = f"""least(min(struct(xxhash64({seed}, neighbour) AS hash, neighbour AS name)),
                              struct(xxhash64({seed}, node) AS hash, node AS name))"""
-        merges.append(LookupTable.of(links.groupBy("node").agg(F.expr(f"{smallest}.name AS target"))))
+        targets = links.groupBy("node").agg(F.expr(f"{smallest}.name AS target"))
+        merges.append(LookupTable.of(targets))
         contracted = _merge(_merge(links, "node", merges[-1]), "neighbour", merges[-1])
         contracted = contracted.where("node != neighbour").select("node", "neighbour")
         links = materialize(contracted.distinct())

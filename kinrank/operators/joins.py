@@ -1,8 +1,8 @@
 """Joins from many rows to one row per key, where one key may hold a large share of the rows.
 
-Nearly every table here grows with the data, so none is broadcast on trust. A table is measured
-first; if it exceeds ``spark.sql.autoBroadcastJoinThreshold``, the join is shuffled with its hot
-keys split over many tasks.
+Nearly every table here grows with the data, so none is broadcast on trust. Its size in memory is
+measured first, since repeated names compress so well that the size on disk says little. Beyond
+``spark.kinrank.broadcastBytes`` the join is shuffled, with its hot keys split over many tasks.
 """
 
 from dataclasses import dataclass, replace
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from kinrank.sources.scratch import materialize
 
+BROADCAST_BYTES_SETTING = "spark.kinrank.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 ROWS_PER_SPLIT_SETTING = "spark.kinrank.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 200_000
 
@@ -39,8 +42,10 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows in a broadcast; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The most bytes allowed in a broadcast; negative if the session has turned them off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -114,7 +119,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     splits = F.expr("coalesce(_splits, 1)")
     dealt = with_split(rows, F.pmod(F.xxhash64(*rows.columns), splits))
     replicated = with_split(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.join(replicated, [*keys, "_split"], how).drop("_split")
+    return dealt.join(replicated.hint("merge"), [*keys, "_split"], how).drop("_split")
 
 
 def rows_for(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

@@ -110,7 +110,9 @@ def relative_history(occurrences: DataFrame) -> DataFrame:
     )
     snapshots = (
         yearly.groupBy(PATH)
-        .agg(F.expr("collect_list(struct(year, sightings)) AS yearly"), F.expr("min(year) AS debut"))
+        .agg(
+            F.expr("collect_list(struct(year, sightings)) AS yearly"), F.expr("min(year) AS debut")
+        )
         .withColumn("snapshot_year", F.explode(years))
         .where("snapshot_year >= debut")
         .select(*PATH, "snapshot_year", cumulative.alias("sightings"))

@@ -96,7 +96,7 @@ def repair_missing_ranks(occurrences: DataFrame) -> DataFrame:
 
 
 def homonyms(counts: DataFrame) -> DataFrame:
-    """The lineages that end in the same name at the same depth; the most sighted is the main one."""
+    """The lineages that end in one name at one depth; the most sighted is the main one."""
     counts = materialize(counts)
     higher = taxon_totals(counts, depths=range(2, len(PATH))).drop("species_count")
     lineages = materialize(

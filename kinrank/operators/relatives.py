@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.lineage import explode_ancestry, lineage_of, rank_label
@@ -136,7 +136,8 @@ def find_relatives(
         pending = pending.withColumns(collect_offers).drop("taxon", "leaders")
 
     other_names_once = f"""filter(offers, (offer, index) ->
-        offer.name != `{rule.hierarchy.leaf}` AND array_position(offers.name, offer.name) > index)"""
+        offer.name != `{rule.hierarchy.leaf}`
+        AND array_position(offers.name, offer.name) > index)"""
     return reduce(DataFrame.unionByName, settled, pending).select(
         *seekers.columns, F.expr(f"slice({other_names_once}, 1, {places}) AS relatives")
     )

@@ -28,7 +28,7 @@ def approx_frequent_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sighting_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of sightings per species in each class, to judge what counts as rare."""
+    """Percentiles of sightings per species in each class, to tell what counts as rare."""
     return estimates.sighting_quantiles(species_counts(spark, data_dir))
 
 

@@ -20,9 +20,11 @@ from kinrank.taxonomy import NO_RANK, PATH
 _IS_ONE_LINE = f"NOT regexp_matches(concat({PATH_COLUMNS}), '[\\t\\r\\n]') AND species <> ''"
 _WRITABLE_ANSWERS = f"""{sql.COUNTS},
 writable AS (SELECT * FROM counts WHERE {_IS_ONE_LINE}), {sql.search(counts="writable")}"""
-_RANK_COUNT_LINES = """SELECT format('({},{})', coalesce(shared_rank, 'None'), count(*)) AS line_text
+_RANK_COUNT_LINES = """
+    SELECT format('({},{})', coalesce(shared_rank, 'None'), count(*)) AS line_text
     FROM answers GROUP BY shared_rank"""
-_UNMATCHED_LINES = """SELECT 'List(' || species || ', , , 0)' AS line_text
+_UNMATCHED_LINES = """
+    SELECT 'List(' || species || ', , , 0)' AS line_text
     FROM answers WHERE relative_species IS NULL"""
 
 
@@ -61,9 +63,10 @@ def snapshot_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, search and report in one go, and return the lines of both reports."""
     source = table_path(data_dir, "occurrences")
     outputs = end_to_end.snapshot_to_reports(spark, source, scratch_path(spark, "run"))
+    reports = {"rank_counts": outputs.rank_counts, "unmatched": outputs.unmatched}
     counts, unmatched = (
         _lines_of(spark, folder).select(F.lit(report).alias("report"), "line_text")
-        for report, folder in [("rank_counts", outputs.rank_counts), ("unmatched", outputs.unmatched)]
+        for report, folder in reports.items()
     )
     return counts.unionByName(unmatched)
 

@@ -85,7 +85,8 @@ def search(
     SELECT * FROM {name}_pairs
     QUALIFY row_number() OVER (
         PARTITION BY {within}{PATH_COLUMNS}
-        ORDER BY shared_depth DESC, relative_sightings DESC, relative_species, relative_path) = 1)"""
+        ORDER BY shared_depth DESC, relative_sightings DESC, relative_species, relative_path
+    ) = 1)"""
 
 
 ANSWERS = f"{COUNTS}, {search()}"

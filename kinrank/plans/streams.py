@@ -87,7 +87,9 @@ def stream_reidentifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReidentificationStream(spark, scratch_path(spark, "effects"), snapshot).run(feed)
 
 
-_RANK_IF_DIFFERENT = f"WHEN c.{{column}} IS DISTINCT FROM o.{{column}} THEN {sql.RANK_NAMES}[{{depth}}]"
+_RANK_IF_DIFFERENT = (
+    "WHEN c.{column} IS DISTINCT FROM o.{column} THEN " + sql.RANK_NAMES + "[{depth}]"
+)
 
 STREAM_REIDENTIFICATIONS_SQL = f"""
 SELECT changed_at::DATE AS change_date,

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.session.timeZone": "UTC",
     # The state of a stream grows with the number of species, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,7 +14,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(name: str = "kinrank") -> SparkSession:
-    """Get or start a session, and apply each recommended setting that the deployment leaves open."""
+    """Get or start a session, with each recommended setting that the deployment leaves open."""
     spark = SparkSession.builder.appName(name).getOrCreate()
     for setting, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(setting, None) is None:

@@ -17,11 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = locate(spark, path)
-    system.mkdirs(location)
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     system, location = locate(spark, path)

@@ -11,6 +11,7 @@ visible only when its marker file appears::
 One job at a time may write to a store. Expiring superseded folders is left to its owner.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -58,6 +59,8 @@ class Store:
     @contextmanager
     def commit(self, label: str) -> Iterator[Version]:
         """Yield a new version to write into, and publish it if the block ends without error."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A label may hold only letters, digits, dots and dashes: {label!r}")
         last = next(filesystem.matches_descending(self.spark, self.root, VERSION_FOLDER), None)
         number = Version.at(last).number + 1 if last else 1
         version = Version(number, label, f"{self.root}/{number:08d}-{label}")

@@ -40,6 +40,11 @@ def scan_occurrences(spark: SparkSession, source: str) -> DataFrame:
     return snapshot
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. Unlike ``createDataFrame``, this starts no Python workers."""
+    return spark.read.schema(schema).parquet()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -1,7 +1,6 @@
 """Text files: UTF-8 without a header, every record ended by a line feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinrank.functions.lines import FIELD_SEPARATOR, sighting_record
 from kinrank.operators import results
@@ -16,7 +15,8 @@ def name_lines(text: DataFrame) -> DataFrame:
     A large file may be delivered in pieces, inside a folder called ``file_name=<name>``.
     Either way, a filter on the name keeps Spark from opening the other files.
     """
-    name = "string(file_name)" if "file_name" in text.columns else "_metadata.file_name"
+    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    name = "string(file_name)" if "file_name" in text.columns else own_name
     return text.selectExpr(f"{name} AS file_name", "value AS line_text")
 
 
