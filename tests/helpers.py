@@ -1,13 +1,14 @@
-"""Building small inputs, and comparing results."""
+"""Reading and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 
 SQL_TYPES = {
     "VARCHAR": "string",
@@ -44,32 +45,44 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
             return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
         return one == other
 
-    actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
+    actual, expected = (sorted(map(tuple, rows), key=order) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns, types and rows that the SQL gives on the folder's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> list[Row]:
+    """Check columns, types and rows against the SQL on the folder's tables; return the rows."""
+    rows = result.collect()
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [SQL_TYPES[str(column_type)] for column_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
-        assert_same_rows(result.collect(), expected.fetchall())
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        assert_same_rows(rows, expected.fetchall())
+    return rows
+
+
+def fetch(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def text_of(folder: str | Path) -> str:
+    """The content of all part files in a local folder, line ends untouched."""
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_bytes().decode() for part in parts)
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop(*_args, **_options):
+    raise Stop
