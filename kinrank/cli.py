@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         args.handler(spark or get_session(f"kinrank {args.command}"), args)
-    except (AnalysisException, FileExistsError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"kinrank {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

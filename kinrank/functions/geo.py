@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 CELL = ["cell_latitude", "cell_longitude"]
 
+# 26 bits tell positions less than a metre apart.
+CURVE_BITS = 26
+
+# For each of the Hilbert curve's four orientations and each quadrant (south-west, north-west,
+# south-east, north-east): when the curve visits the quadrant, and its orientation inside it.
+HILBERT_MOVES = [
+    [(0, 1), (1, 0), (3, 3), (2, 0)],
+    [(0, 0), (3, 2), (1, 1), (2, 1)],
+    [(2, 2), (3, 1), (1, 2), (0, 3)],
+    [(2, 3), (1, 3), (3, 0), (0, 2)],
+]
+
 
 def is_located() -> Column:
     """The coordinates are in range and not 0/0, which stands for a missing position."""
@@ -44,13 +56,17 @@ def great_circle_km(chord_squared: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(chord_squared) / 2, F.lit(1.0)))
 
 
-def z_order() -> Column:
-    """A number that tends to be close for close positions: their coordinates' bits, interleaved.
+def hilbert_index() -> Column:
+    """The position along a Hilbert curve over the globe, on which every stretch is compact.
 
-    Reading binary digits as digits of base four spreads them over every other bit.
+    Each step reads one more bit of both coordinates and appends the quadrant's place to the
+    index. The two lowest bits of the running value hold the curve's current orientation.
     """
 
-    def spread(degrees: str) -> str:
-        return f"bigint(conv(bin(floor(({degrees} + 180) / 361 * {2**31})), 4, 10))"
+    def bit(degrees: str) -> str:
+        return f"getbit(bigint(({degrees} + 180) * {2**CURVE_BITS / 361}D), step)"
 
-    return F.expr(f"2 * {spread('latitude')} + {spread('longitude')}")
+    moves = [4 * place + orientation for row in HILBERT_MOVES for place, orientation in row]
+    move = f"array{tuple(moves)}[4 * int(code % 4) + 2 * {bit('longitude')} + {bit('latitude')}]"
+    steps = f"sequence({CURVE_BITS - 1}, 0)"
+    return F.expr(f"aggregate({steps}, 0L, (code, step) -> code DIV 4 * 16 + {move}) DIV 4")

@@ -1,17 +1,16 @@
 """Bring sightings in: from a Parquet snapshot to text files, or from text files to a table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.functions.lines import fits_one_line
 from kinrank.operators.deliveries import parse_sightings
-from kinrank.operators.sightings import SAMPLE_SIZE, head_sample, is_complete
+from kinrank.operators.sightings import SAMPLE_SIZE, drop_incomplete, head_sample
 from kinrank.sources.store import Store
 from kinrank.sources.tables import scan_occurrences
 from kinrank.sources.textfiles import write_sightings
 
 FILE_ORDER = ["_metadata.file_path", "_metadata.row_index"]
-LOOK_AHEAD = 4
 
 
 def ingest(
@@ -36,32 +35,29 @@ def ingest(
     """
     if full_out.rstrip("/") == sample_out.rstrip("/"):
         raise ValueError("The full data and the sample need different output folders")
-    snapshot = scan_occurrences(spark, source)
-    is_kept = is_complete()
+    sightings = drop_incomplete(scan_occurrences(spark, source))
     if set_aside_out:
         with Store(spark, set_aside_out).commit("set-aside") as version:
-            snapshot.where(is_kept & ~fits_one_line()).write.parquet(version.path)
-        is_kept &= fits_one_line()
+            sightings.where(~fits_one_line()).write.parquet(version.path)
+        sightings = sightings.where(fits_one_line())
     with (
         Store(spark, full_out).commit("sightings") as full,
         Store(spark, sample_out).commit("sample") as sample,
     ):
-        write_sightings(snapshot.where(is_kept), full.path)
-        write_sightings(_first_kept(snapshot, is_kept, sample_size), sample.path)
+        write_sightings(sightings, full.path)
+        write_sightings(_first_records(sightings, sample_size), sample.path)
 
 
-def _first_kept(snapshot: DataFrame, is_kept: Column, size: int) -> DataFrame:
+def _first_records(sightings: DataFrame, size: int) -> DataFrame:
     """The sample, if possible without a second scan of all the names.
 
-    The ids alone tell where the first few records end. Unless too few of those are kept, Parquet
-    statistics then let Spark skip the rest of the snapshot.
+    No record of the sample has a greater id than the greatest of any ``size`` sightings. Where
+    files are roughly in id order, that bound lets Parquet statistics skip nearly all of them.
     """
-    if "record_id" not in snapshot.columns:
-        return head_sample(snapshot.where(is_kept), size, FILE_ORDER)
-    first_ids = head_sample(snapshot.select("record_id"), LOOK_AHEAD * size)
-    horizon = first_ids.agg(F.max("record_id")).first()[0]
-    early = snapshot.where(is_kept & (F.col("record_id") <= F.lit(horizon)))
-    return head_sample(early if early.count() >= size else snapshot.where(is_kept), size)
+    if "record_id" not in sightings.columns:
+        return head_sample(sightings, size, FILE_ORDER)
+    horizon = max((row.record_id for row in sightings.select("record_id").take(size)), default=0)
+    return head_sample(sightings.where(F.col("record_id") <= horizon), size)
 
 
 def load_delivery(lines: DataFrame, output: str) -> DataFrame:

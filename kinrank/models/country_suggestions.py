@@ -51,7 +51,7 @@ def suggest_species(
     options = (
         pages.join(ranked.rows, ["pool", "page"])
         .join(reported, ["country_code", "species"], "left_anti")
-        .join(spill, ["country_code", "home"], "left")
+        .transform(lookup, spill, ["country_code", "home"], costly=True)
         .selectExpr(
             "country_code",
             f"struct(-abundance * (coalesce(spill, 0) + {BASE_SPILL}), species) AS option",

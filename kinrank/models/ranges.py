@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import CELL, grid_cell, is_located
-from kinrank.operators.joins import LookupTable, lookup
+from kinrank.operators.joins import lookup
 from kinrank.operators.matches import RARE_BELOW, WELL_OBSERVED_FROM
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import Rule, top_relatives, with_path_ids
@@ -29,12 +29,13 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
 
     Args:
         cells: How many cells to list per path.
-        donors: How many relatives to borrow from; the n-th closest has weight 1/n.
+        donors: How many relatives to borrow from. A cell's prior is the greatest share that it
+            has of any donor's sightings, weighting the n-th closest donor in proportion to 1/n.
 
     Returns:
-        The path, its ``sightings``, the ``donor_species``, and by ``place``: the cell, the
-        ``probability`` that the next sighting falls in it, and the ``borrowed_share`` of that
-        probability. A path with neither a located sighting nor a donor has no rows.
+        The path, its ``sightings``, and by ``place``: the cell, its ``score`` from 0 to 1, the
+        ``borrowed_share`` of that score, and the ``donor_species`` that it was borrowed from.
+        A path with neither a located sighting nor a donor has no rows.
     """
     cell = {name: F.when(is_located(), value) for name, value in grid_cell().items()}
     tallies = materialize(
@@ -49,74 +50,56 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
             F.expr("sum(if(cell_latitude IS NULL, 0, seen)) AS located"),
         )
     )
-    seen = lookup(drop_incomplete(tallies, CELL), paths, PATH).drop(*PATH)
-    seen = materialize(seen)
-    rare = materialize(_with_donors(paths, donors))
-    priors = LookupTable.of(_donor_ranges(rare, seen))
-
-    # A cell away from the path's own sightings ranks by its prior alone, so it can only make the
-    # list if it is among the prior's best.
-    prior_cells = priors.rows.selectExpr("donor_ids", f"struct(-prior, {', '.join(CELL)}) AS cell")
-    best_priors = first_per_group(prior_cells, ["donor_ids"], "cell", cells, into="best")
-    suggested = lookup(rare.select("path_id", "donor_ids"), best_priors, ["donor_ids"])
-    options = (
-        suggested.selectExpr("path_id", "inline(best)")
-        .selectExpr("path_id", *CELL, "0D AS own")
-        .unionByName(_smoothed(seen.where(f"sightings < {RARE_BELOW}")))
-        .groupBy("path_id", *CELL)
-        .agg(F.expr("sum(own) AS own"))
-        .join(rare.select("path_id", "donor_ids"), "path_id")
+    seen = materialize(lookup(drop_incomplete(tallies, CELL), paths, PATH).drop(*PATH))
+    is_rare, can_lend = F.col("sightings") < RARE_BELOW, F.col("located") >= WELL_OBSERVED_FROM
+    relatives = top_relatives(
+        paths.where(can_lend), donors, Rule(candidates="all"), seekers=paths.where(is_rare)
+    )
+    total_say = sum(1 / place for place in range(1, donors + 1))
+    loans = relatives.selectExpr(
+        "path_id", "relative_id", "relative_species", f"1 / place / {total_say}D AS say"
+    )
+    ranges = seen.where(can_lend).selectExpr(
+        "path_id AS relative_id", *CELL, "seen / located AS share"
     )
+    evidence = _evidence(_smoothed(seen.where(is_rare)), materialize(loans), ranges, cells)
+    loan = "struct(say * share AS prior, relative_species)"
     likeliest = Window.partitionBy("path_id").orderBy(F.desc("weight"), *CELL)
     return (
-        lookup(options, priors, ["donor_ids", *CELL], costly=True)
-        .withColumn("weight", F.expr(f"own + {BORROWED_SIGHTINGS} * coalesce(prior, 0)"))
+        # A path has a bounded amount of evidence, and one shuffle serves all the steps below.
+        evidence.repartition("path_id")
+        .groupBy("path_id", *CELL)
+        .agg(
+            F.expr("coalesce(max(own), 0) AS own"),
+            F.expr(f"max({loan}) FILTER (WHERE share IS NOT NULL) AS loan"),
+        )
+        .withColumn("weight", F.expr(f"own + {BORROWED_SIGHTINGS} * coalesce(loan.prior, 0)"))
         .withColumn("place", F.row_number().over(likeliest))
         .where(f"place <= {cells}")
-        .join(rare.drop("donor_ids"), "path_id")
+        .join(paths, "path_id")
         .selectExpr(
             *PATH,
             "sightings",
-            "coalesce(donor_species, array()) AS donor_species",
             "place",
             *CELL,
-            f"weight / (located + nvl2(donor_species, {BORROWED_SIGHTINGS}, 0)) AS probability",
+            f"weight / (located + {BORROWED_SIGHTINGS}) AS score",
             "1 - own / weight AS borrowed_share",
+            "loan.relative_species AS donor_species",
         )
     )
 
 
-def _with_donors(paths: DataFrame, donors: int) -> DataFrame:
-    """The rare paths with ``donor_ids`` and ``donor_species``, closest first; null without any."""
-    rare = paths.where(f"sightings < {RARE_BELOW}")
-    well_observed = paths.where(f"located >= {WELL_OBSERVED_FROM}")
-    chosen = (
-        top_relatives(well_observed, donors, Rule(candidates="all"), seekers=rare)
-        .withColumn("donor", F.struct("place", "relative_id", "relative_species"))
-        .groupBy("path_id")
-        .agg(F.expr("sort_array(collect_list(donor)) AS top"))
-        .selectExpr(
-            "path_id", "top.relative_id AS donor_ids", "top.relative_species AS donor_species"
-        )
-    )
-    return rare.join(chosen, "path_id", "left")
-
+def _evidence(own: DataFrame, loans: DataFrame, ranges: DataFrame, cells: int) -> DataFrame:
+    """Per path, donor and cell that can make the list: ``own`` weight and the donor's ``share``.
 
-def _donor_ranges(rare: DataFrame, seen: DataFrame) -> DataFrame:
-    """The ``prior`` of each cell, computed once for all the paths that have the same donors."""
-    harmonic_sum = "aggregate(sequence(1, size(donor_ids)), 0D, (total, n) -> total + 1 / n)"
-    members = (
-        rare.select("donor_ids")
-        .distinct()
-        .selectExpr("donor_ids", "posexplode(donor_ids) AS (position, path_id)")
-        .selectExpr("donor_ids", "path_id", f"1 / (position + 1) / {harmonic_sum} AS say")
-    )
-    ranges = seen.where(f"located >= {WELL_OBSERVED_FROM}")
-    return (
-        lookup(members, ranges, ["path_id"], "inner", costly=True)
-        .groupBy("donor_ids", *CELL)
-        .agg(F.expr("round(sum(say * seen / located), 15) AS prior"))
-    )
+    A cell away from the path's own sightings ranks by one donor's share alone, so nothing is lost
+    by leaving it out unless it is among that donor's best.
+    """
+    ranked = ranges.selectExpr("relative_id", f"struct(-share, {', '.join(CELL)}, share) AS cell")
+    cores = first_per_group(ranked, ["relative_id"], "cell", cells, into="core")
+    far = lookup(loans, cores, ["relative_id"]).selectExpr(*loans.columns, "inline(core)")
+    near = lookup(own.join(loans, "path_id", "left"), ranges, ["relative_id", *CELL], costly=True)
+    return near.unionByName(far.select(*loans.columns, *CELL, "share"), allowMissingColumns=True)
 
 
 def _smoothed(seen: DataFrame) -> DataFrame:
@@ -131,4 +114,6 @@ def _smoothed(seen: DataFrame) -> DataFrame:
             "pmod(cell_longitude + east + 180, 360) - 180 AS cell_longitude",
             f"seen * {share} AS own",
         )
+        .groupBy("path_id", *CELL)
+        .agg(F.expr("sum(own) AS own"))
     )

@@ -4,9 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinrank.functions.geo import CELL, grid_cell
 from kinrank.operators.geography import located_sightings
@@ -65,27 +66,32 @@ def cluster_regions(
 
 def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
     """One vector per cell, in a fixed order, on which the seeded runs depend."""
-    leading = LookupTable.of(
+    leading = (
         shares.groupBy(FAMILY)
         .agg(F.expr("round(sum(share * share), 9) AS weight"))
         .orderBy(F.desc("weight"), *FAMILY)
         .limit(own_dimensions)
         .agg(F.sort_array(F.collect_list(F.struct(*FAMILY))).alias("families"))
         .selectExpr("posexplode(families) AS (own, ranks)")
-        .select("ranks.*", "own"),
-        families=F.count("*"),
+        .select("ranks.*", "own")
     )
-    families = leading.totals.families
-    size = families if families < own_dimensions else 2 * own_dimensions
     family = ", ".join(FAMILY)
     dimension = f"coalesce(own, {own_dimensions} + int(pmod(xxhash64({family}), {own_dimensions})))"
+    sign = f"if(own IS NULL AND hash({family}) < 0, -1, 1)"
     return (
         lookup(shares, leading, FAMILY, costly=True)
         .groupBy(*CELL, "sightings", F.expr(f"{dimension} AS dimension"))
-        .agg(F.expr(f"sum(if(own IS NULL AND hash({family}) < 0, -seen, seen)) AS seen"))
+        .agg(F.expr(f"sum({sign} * seen) / sightings AS share"))
         .groupBy(*CELL, "sightings")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, seen / sightings))) AS parts"))
-        .withColumn("profile", F.expr(f"transform(sequence(0, {size - 1}), i -> nvl(parts[i], 0))"))
-        .select(*CELL, "sightings", array_to_vector("profile").alias("profile"))
+        .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS parts"))
+        .withColumn("profile", _sparse_vector(2 * own_dimensions, "parts.dimension", "parts.share"))
+        .drop("parts")
         .sortWithinPartitions(CELL)
     )
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Spark has no function that builds a sparse vector, but it can parse one from JSON."""
+    fields = f"0 AS type, {size} AS size, {indices} AS indices, {values} AS values"
+    text = F.to_json(F.expr(f"struct(struct({fields}) AS vector)"))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

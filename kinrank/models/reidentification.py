@@ -49,7 +49,9 @@ def predict_reidentification(
     if not training_records:
         return records.selectExpr("record_id", "revised", "held_out", "0.5D AS risk")
 
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
     regression = LogisticRegression(
         weightCol="weight",
         family="binomial",
@@ -79,5 +81,4 @@ def _with_revised(occurrences: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _traits() -> Column:
     values = ", ".join(f"concat_ws('=', '{trait}', {trait})" for trait in TRAITS)
-    flags = "transform(coalesce(issues, array()), flag -> concat_ws('=', 'issue', flag))"
-    return F.expr(f"array_union(array({values}), {flags})")
+    return F.expr(f"concat(array({values}), coalesce(issues, array()))")

@@ -103,6 +103,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     rows_per_split = int(
         rows.sparkSession.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT))
     )
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides, to hash alike")
     key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_hot_key"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.functions.geo import z_order
+from kinrank.functions.geo import hilbert_index
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import SlicedWindow
 from kinrank.sources.scratch import materialize
@@ -115,7 +115,7 @@ def _pack(points: DataFrame, criterion: Criterion, block_size: int) -> list[Look
     of_point = [F.expr(f"{point} AS {name}") for name, (point, _) in criterion.summary.items()]
     of_block = [F.expr(f"{block} AS {name}") for name, (_, block) in criterion.summary.items()]
     along_curve = SlicedWindow(["group"], ["curve", "tie_break"])
-    order = [z_order().alias("curve"), F.xxhash64(*points.columns).alias("tie_break")]
+    order = [hilbert_index().alias("curve"), F.xxhash64(*points.columns).alias("tie_break")]
     sliced = along_curve.slice(points.select("group", *order, *of_point))
     members = along_curve.with_running_sum(sliced, F.lit(1), "position").selectExpr(
         "group", "position - 1 AS block", "1 AS points", *names

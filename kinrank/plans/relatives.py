@@ -55,6 +55,11 @@ def relative_up_to_phylum(spark: SparkSession, data_dir: str) -> DataFrame:
     return relatives.closest_relative(species_counts(spark, data_dir), Rule(max_rank="phylum"))
 
 
+def relative_up_to_kingdom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search at its widest, which is each species' kingdom."""
+    return relatives.closest_relative(species_counts(spark, data_dir), Rule(max_rank="kingdom"))
+
+
 def _sharing_at_least(ranks: int) -> str:
     allowed = f"b.genus_size > 1 AND {sql.shared_depth('a', 'b')} >= {ranks}"
     return f"WITH {sql.COUNTS}, {sql.search(allowed=allowed)} {_SELECT_ANSWERS}"
@@ -65,6 +70,7 @@ RELATIVE_UP_TO_FAMILY_SQL = _sharing_at_least(5)
 RELATIVE_UP_TO_ORDER_SQL = _sharing_at_least(4)
 RELATIVE_UP_TO_CLASS_SQL = _sharing_at_least(3)
 RELATIVE_UP_TO_PHYLUM_SQL = _sharing_at_least(2)
+RELATIVE_UP_TO_KINGDOM_SQL = _sharing_at_least(1)
 
 
 def relative_up_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ Plain Parquet and text folders cannot be changed atomically: an overwrite that f
 has already destroyed the earlier data. So each commit writes a new numbered folder, and becomes
 visible only when its marker file appears::
 
-    <root>/00000001-snapshot/_COMMITTED
-    <root>/00000001-snapshot/records/full/part-...
-    <root>/00000002-batch-0/records/delta/part-...      (no marker: a stopped attempt, ignored)
+    <root>/v00000001-snapshot/_COMMITTED
+    <root>/v00000001-snapshot/records/full/part-...
+    <root>/v00000002-batch-0/records/delta/part-...      (no marker: a stopped attempt, ignored)
 
 One job at a time may write to a store. Expiring superseded folders is left to its owner.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kinrank.sources import filesystem
 
 MARKER = "_COMMITTED"
-VERSION_FOLDER = "[0-9]" * 8 + "-*"
+VERSION_FOLDER = "v" + "[0-9]" * 8 + "-*"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Version:
     @classmethod
     def at(cls, path: str) -> "Version":
         number, _, label = path.rpartition("/")[2].partition("-")
-        return cls(int(number), label, path)
+        return cls(int(number.removeprefix("v")), label, path)
 
 
 class Store:
@@ -63,7 +63,7 @@ class Store:
             raise ValueError(f"A label may hold only letters, digits, dots and dashes: {label!r}")
         last = next(filesystem.matches_descending(self.spark, self.root, VERSION_FOLDER), None)
         number = Version.at(last).number + 1 if last else 1
-        version = Version(number, label, f"{self.root}/{number:08d}-{label}")
+        version = Version(number, label, f"{self.root}/v{number:08d}-{label}")
         yield version
         filesystem.create_marker(self.spark, f"{version.path}/{MARKER}")
 
@@ -72,6 +72,8 @@ def current_folder(spark: SparkSession, path: str) -> str:
     """The latest version if ``path`` is a store, or else ``path`` itself."""
     if latest := Store(spark, path).latest():
         return latest.path
+    if any(filesystem.matches_descending(spark, path, VERSION_FOLDER)):
+        raise FileNotFoundError(f"{path} holds only the output of runs that did not finish")
     return path
 
 

@@ -174,7 +174,7 @@ def test_predicted_ranges_hold_later_sightings(spark):
         assert row.sightings < 5 and 0 <= row.borrowed_share <= 1
         ranges[row[:7]][row.cell_latitude, row.cell_longitude] = row
     for cells in ranges.values():
-        by_place = [row.probability for row in sorted(cells.values(), key=lambda row: row.place)]
+        by_place = [row.score for row in sorted(cells.values(), key=lambda row: row.place)]
         assert by_place == sorted(by_place, reverse=True) and sum(by_place) <= 1 + 1e-9
 
     located = f"""

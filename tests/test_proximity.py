@@ -1,10 +1,13 @@
 """The searches by position against all pairs, with blocks so small that they nest deeply."""
 
+import math
 import random
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 
+from kinrank.functions.geo import hilbert_index
 from kinrank.operators.geography import duplicate_records, nearest_relative_sighting
 from kinrank.plans.answers import NEAREST_RELATIVE_SIGHTING_SQL
 from kinrank.plans.quality import DUPLICATE_RECORDS_SQL
@@ -53,3 +56,13 @@ def test_first_twins(occurrences_and_block_size, crowded_dir):
     occurrences, block_size = occurrences_and_block_size
     duplicates = duplicate_records(occurrences, block_size=block_size)
     assert len(assert_matches_sql(duplicates, DUPLICATE_RECORDS_SQL, crowded_dir)) > 200
+
+
+def test_the_curve_only_ever_steps_to_a_neighbouring_square(spark):
+    side = 361 / 32
+    squares = spark.range(32 * 32).selectExpr(
+        f"(id DIV 32 + 0.5D) * {side} - 180 AS latitude",
+        f"(id % 32 + 0.5D) * {side} - 180 AS longitude",
+    )
+    walk = squares.orderBy(hilbert_index()).collect()
+    assert all(math.dist(*step) == pytest.approx(side) for step in pairwise(walk))

@@ -35,7 +35,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark_at_scale):
     assert largest_share(lookup(rows, table, ["key"])) < 0.45
 
 
-def test_a_table_is_judged_by_its_size_in_memory_and_not_on_disk(spark):
+def test_keys_that_would_hash_differently_are_refused(spark_at_scale):
+    table = spark_at_scale.range(7).selectExpr("int(id) AS key")
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed(spark_at_scale), table, ["key"])
+
+
+def test_a_table_is_measured_by_its_size_in_memory_and_not_on_disk(spark):
     repetitive = f"array(repeat('x', {DEFAULT_BROADCAST_BYTES // 1000})) AS names"
     names = spark.range(2000).selectExpr("id AS key", repetitive)
     assert not LookupTable.of(names).fits_broadcast

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from kinrank.sources.scratch import application_folder, materialize, scratch_scope
-from kinrank.sources.store import KeyedTable, LogTable, Store
+from kinrank.sources.store import KeyedTable, LogTable, Store, current_folder
 from tests.helpers import Stop
 
 SCHEMA = "key int, value int"
@@ -29,6 +29,8 @@ def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
         log.append(version, rows(spark, (1, 1)))
         raise Stop
     assert (store.latest(), table.read().collect(), log.read().collect()) == (None, [], [])
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        current_folder(spark, store.root)
 
     with store.commit("first") as version:
         table.replace(version, rows(spark, (2, 2)))
