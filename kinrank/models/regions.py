@@ -17,10 +17,10 @@ from kinrank.taxonomy import RANKS
 
 FAMILY = RANKS[:5]
 
-# The families that weigh most in the distances get a dimension each. All others are hashed, with
-# a random sign, into as many further dimensions, which keeps distances right on average and
-# bounds the size of a profile.
-OWN_DIMENSIONS = 1024
+# Each family is one dimension. Should there be more than this, which is more than science has
+# named, those that weigh least are hashed with a random sign into as many further dimensions.
+# That keeps distances right on average, and bounds the size of the cluster centres.
+OWN_DIMENSIONS = 50_000
 
 # The globe has some 65,000 cells, too few for one run to keep a cluster busy.
 PARALLEL_RUNS = 5
@@ -66,15 +66,18 @@ def cluster_regions(
 
 def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
     """One vector per cell, in a fixed order, on which the seeded runs depend."""
-    leading = (
+    leading = LookupTable.of(
         shares.groupBy(FAMILY)
         .agg(F.expr("round(sum(share * share), 9) AS weight"))
         .orderBy(F.desc("weight"), *FAMILY)
         .limit(own_dimensions)
         .agg(F.sort_array(F.collect_list(F.struct(*FAMILY))).alias("families"))
         .selectExpr("posexplode(families) AS (own, ranks)")
-        .select("ranks.*", "own")
+        .select("ranks.*", "own"),
+        families=F.count("*"),
     )
+    families = leading.totals.families
+    size = families if families < own_dimensions else 2 * own_dimensions
     family = ", ".join(FAMILY)
     dimension = f"coalesce(own, {own_dimensions} + int(pmod(xxhash64({family}), {own_dimensions})))"
     sign = f"if(own IS NULL AND hash({family}) < 0, -1, 1)"
@@ -84,7 +87,7 @@ def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
         .agg(F.expr(f"sum({sign} * seen) / sightings AS share"))
         .groupBy(*CELL, "sightings")
         .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS parts"))
-        .withColumn("profile", _sparse_vector(2 * own_dimensions, "parts.dimension", "parts.share"))
+        .withColumn("profile", _sparse_vector(size, "parts.dimension", "parts.share"))
         .drop("parts")
         .sortWithinPartitions(CELL)
     )

@@ -75,6 +75,7 @@ def closest_relative(
         counts: The candidates: one row per path and scope, with its ``sightings``.
         rule: Who may be whose relative.
         seekers: The paths to find relatives for, if these are not the candidates themselves.
+            They may be read twice, so materialize them if they are costly to compute.
 
     Returns:
         The seekers with ``relative_<leaf>``, ``shared_rank``, ``shared_taxon`` and
@@ -93,6 +94,8 @@ def top_relatives(
 
     A name counts once, at its best ``place``. A path without a relative gets no row.
     """
+    if places < 1:
+        raise ValueError("places must be at least 1")
     found = find_relatives(counts, places, rule, seekers)
     ranked = found.selectExpr("*", "posexplode(relatives) AS (place, relative)")
     return _describe_relative(ranked.withColumn("place", F.expr("place + 1")), rule)
@@ -111,33 +114,34 @@ def find_relatives(
         seekers = counts = materialize(counts)
     leaders = materialize(taxon_leaders(counts, places + 1, rule))
     broadcast_depth = _broadcast_depth(leaders, rule.depths)
+    leaders = leaders.toDF("_taxon", "depth", "_leaders")
     upper_leaders = F.broadcast(leaders.where(f"depth <= {broadcast_depth}").drop("depth"))
 
     # One rank with a full list of leaders offers enough other names, whichever came before it.
     collect_offers = {
-        "offers": F.expr("concat(offers, coalesce(leaders, array()))"),
-        "is_settled": F.expr(f"is_settled OR coalesce(size(leaders), 0) > {places}"),
+        "_offers": F.expr("concat(_offers, coalesce(_leaders, array()))"),
+        "_settled": F.expr(f"_settled OR coalesce(size(_leaders), 0) > {places}"),
     }
-    no_offers = F.array().cast(leaders.schema["leaders"].dataType)
-    pending = seekers.withColumns({"offers": no_offers, "is_settled": F.lit(False)})
+    no_offers = F.array().cast(leaders.schema["_leaders"].dataType)
+    pending = seekers.withColumns({"_offers": no_offers, "_settled": F.lit(False)})
     settled = []
     for depth in rule.depths:
         if broadcast_depth < depth < rule.depths[0]:
             pending = materialize(pending)
-            settled.append(pending.where("is_settled"))
-            pending = pending.where("NOT is_settled")
+            settled.append(pending.where("_settled"))
+            pending = pending.where("NOT _settled")
         taxon = lineage_of([*rule.scope, *rule.hierarchy.levels[:depth]])
-        pending = pending.withColumn("taxon", F.when(F.expr("NOT is_settled"), taxon))
+        pending = pending.withColumn("_taxon", F.when(F.expr("NOT _settled"), taxon))
         if depth <= broadcast_depth:
-            pending = pending.join(upper_leaders, "taxon", "left")
+            pending = pending.join(upper_leaders, "_taxon", "left")
         else:
             rank_leaders = leaders.where(f"depth = {depth}").drop("depth")
-            pending = salted_join(pending, rank_leaders, ["taxon"])
-        pending = pending.withColumns(collect_offers).drop("taxon", "leaders")
+            pending = salted_join(pending, rank_leaders, ["_taxon"])
+        pending = pending.withColumns(collect_offers).drop("_taxon", "_leaders")
 
-    other_names_once = f"""filter(offers, (offer, index) ->
+    other_names_once = f"""filter(_offers, (offer, index) ->
         offer.name != `{rule.hierarchy.leaf}`
-        AND array_position(offers.name, offer.name) > index)"""
+        AND array_position(_offers.name, offer.name) > index)"""
     return reduce(DataFrame.unionByName, settled, pending).select(
         *seekers.columns, F.expr(f"slice({other_names_once}, 1, {places}) AS relatives")
     )

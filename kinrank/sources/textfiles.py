@@ -16,7 +16,7 @@ def name_lines(text: DataFrame) -> DataFrame:
     Either way, a filter on the name keeps Spark from opening the other files.
     """
     own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    name = "string(file_name)" if "file_name" in text.columns else own_name
+    name = "coalesce(string(file_name), '')" if "file_name" in text.columns else own_name
     return text.selectExpr(f"{name} AS file_name", "value AS line_text")
 
 
@@ -28,10 +28,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return name_lines(spark.read.text(current_folder(spark, path)))
 
 
-def restore_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write a table of lines back out as the files they came from, in pieces and unshuffled."""
+def restore_files(
+    lines: DataFrame, folder: str, *subfolders: str, max_piece_lines: int = 0
+) -> None:
+    """Write a table of lines back out as the files they came from.
+
+    Each task writes its own piece of a file, so nothing is shuffled however large one file is.
+
+    Args:
+        subfolders: Columns that name the folders above each file.
+        max_piece_lines: If positive, start a new piece after so many lines.
+    """
     layout = [*subfolders, "file_name"]
-    lines.select(*layout, "line_text").write.partitionBy(layout).text(folder)
+    writer = lines.select(*layout, "line_text").write.option("maxRecordsPerFile", max_piece_lines)
+    writer.partitionBy(layout).text(folder)
 
 
 def read_sightings(spark: SparkSession, path: str) -> DataFrame:

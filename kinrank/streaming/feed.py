@@ -54,7 +54,7 @@ def backfill_records(table: DataFrame, folder: str, batches: int) -> Feed:
 
 def backfill_lines(lines: DataFrame, folder: str, batches: int) -> Feed:
     """Land a stored table of lines as text files, to be streamed in about so many batches."""
-    restore_files(lines, folder)
+    restore_files(lines, folder, max_piece_lines=math.ceil(lines.count() / batches))
     return _paced(lines.sparkSession, folder, batches)
 
 
