@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST_FIELDS = ["high", "low"]
+
 
 def digest(*values: Column | str) -> Column:
     """A 128-bit hash of non-null values. Among 10^12 keys, a collision has a chance of 10^-15."""
     return F.struct(
-        F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low")
+        *(F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in enumerate(DIGEST_FIELDS))
     )

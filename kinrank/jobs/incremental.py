@@ -32,6 +32,8 @@ REVISION_SCHEMA = (
 class RecordStore:
     """Every record with its current classification."""
 
+    _needs_old_paths = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
         self._records = KeyedTable(self.store, "records", RECORD_SCHEMA, ["record_id"])
@@ -48,7 +50,7 @@ class RecordStore:
         """Apply one batch of changes, and return how many records it changed."""
         if self.store.latest() is None:
             raise RuntimeError(f"Load a snapshot into {self.store.root} before merging changes")
-        moves = materialize(feed.record_moves(self._records.read(), changes))
+        moves = materialize(feed.record_moves(self._compared_records(), changes))
         if changed_records := moves.where("is_last").count():
             with self.store.commit("changes") as version:
                 self._write_moves(version, moves)
@@ -64,6 +66,15 @@ class RecordStore:
         live = self._records.read().where("NOT is_deleted")
         return live.select("record_id", *PATH, "last_change_id")
 
+    def _compared_records(self) -> DataFrame:
+        """The records that a batch must be compared with.
+
+        Any change outranks the snapshot. Unless the path that a record leaves matters, Parquet
+        statistics can therefore skip the whole snapshot.
+        """
+        records = self._records.read()
+        return records if self._needs_old_paths else records.where("last_change_id IS NOT NULL")
+
     def _write_snapshot(self, version: Version, snapshot: DataFrame) -> None:
         self._records.replace(version, feed.snapshot_states(snapshot))
 
@@ -74,6 +85,8 @@ class RecordStore:
 class CountStore(RecordStore):
     """The records, their counts per path, and a log of how each day moved the counts."""
 
+    _needs_old_paths = True
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._counts = KeyedTable(self.store, "counts", COUNTS_SCHEMA, PATH)
@@ -113,6 +126,8 @@ class RelativeStore(RecordStore):
     It does so on the adjusted counts, without counting the records again.
     """
 
+    _needs_old_paths = True
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._relatives = KeyedTable(self.store, "relatives", RELATIVES_SCHEMA, PATH)

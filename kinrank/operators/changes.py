@@ -7,7 +7,7 @@ sets all seven ranks and creates the record if need be.
 
 import math
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -199,6 +199,12 @@ def identification_history(occurrences: DataFrame, changes: DataFrame) -> DataFr
     return versions.unionByName(unchanged, allowMissingColumns=True)
 
 
+def records_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions in force at a moment, from which its counts and relatives can be reproduced."""
+    at = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+    return history.where(f"coalesce(valid_from <= {at}, true) AND coalesce({at} < valid_to, true)")
+
+
 def confusion_groups(occurrences: DataFrame, changes: DataFrame) -> DataFrame:
     """Group the species names that records were re-identified from and to, through any chain."""
     revised = materialize(

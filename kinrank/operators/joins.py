@@ -115,13 +115,17 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     )
 
     def with_split(side: DataFrame, split: Column) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_split", split).drop("_hot_key", "_splits")
+        return (
+            side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+            .withColumn("_split", split)
+            .select(*side.columns, F.xxhash64(key_hash, "_split").alias("_salted"))
+        )
 
     splits = F.expr("coalesce(_splits, 1)")
     dealt = with_split(rows, F.pmod(F.xxhash64(*rows.columns), splits))
     replicated = with_split(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.join(replicated.hint("merge"), [*keys, "_split"], how).drop("_split")
+    # With the salted hash as the first key, the sorts rarely have to compare the keys themselves.
+    return dealt.join(replicated.hint("merge"), ["_salted", *keys], how).drop("_salted")
 
 
 def rows_for(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

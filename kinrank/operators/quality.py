@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions.keys import digest
+from kinrank.functions.keys import DIGEST_FIELDS, digest
 from kinrank.functions.lineage import lineage_of, unpack_lineage
 from kinrank.functions.names import normal_form
 from kinrank.operators.diversity import taxon_totals
@@ -148,34 +148,34 @@ def likely_misspellings(
 
     Names are not compared with each other. Two names are one edit apart exactly if they share a
     *template*: a position together with what remains of a name without the character there.
-    Position 0 stands for the whole name. Only the best correction of each template is joined, and
-    templates travel as digests, so that a long name costs no more per character than a short one.
+    Position 0 stands for the whole name. Templates travel as digests, and only the best correction
+    of each is joined.
     """
     if ratio < 2:
         raise ValueError("A correction must be at least twice as common as the misspelling")
-    counts = materialize(counts)
-    names = counts.withColumn("group", digest(*within))
+    names = _with_counts_at_similar_length(materialize(counts), within, ratio)
+    names = names.withColumn("group", digest(*within))
     shortened = F.expr("concat(left(species, position - 1), substring(species, position + 1))")
     replaced = digest("group", "position", shortened)
     inserted = digest("group", "position", "species")
     deleted = digest("group", F.lit(0), shortened)
     corrections = (
-        names.where(F.col("sightings") >= ratio)
-        .selectExpr("*", "explode(sequence(1, length(species) + 1)) AS position")
+        names.where(f"sightings >= {ratio} * rarest")
+        .selectExpr("*", "explode(sequence(1, length + 1)) AS position")
         .select(
-            F.explode(F.array(replaced, inserted, deleted)).alias("template"),
+            F.inline(F.array(replaced, inserted, deleted)),
             F.expr("struct(-sightings AS minus_sightings, species) AS correction"),
         )
-        .select("template.*", "correction")
-        .groupBy("high", "low")
+        .groupBy(DIGEST_FIELDS)
         .agg(F.expr("min(correction) AS correction"))
     )
     return (
-        names.selectExpr("*", "explode(sequence(0, length(species))) AS position")
+        names.where(f"{ratio} * sightings <= commonest")
+        .selectExpr("*", "explode(sequence(0, length)) AS position")
         .withColumn("template", replaced)
         .select(*counts.columns, "template.*")
         # Spark does not foresee the growth from explode, and would take this side for a small one.
-        .join(corrections.hint("merge"), ["high", "low"])
+        .join(corrections.hint("merge"), DIGEST_FIELDS)
         .where(f"-correction.minus_sightings >= {ratio} * sightings")
         .groupBy(counts.columns)
         .agg(
@@ -183,3 +183,22 @@ def likely_misspellings(
             F.expr("-min(correction).minus_sightings AS suggested_sightings"),
         )
     )
+
+
+def _with_counts_at_similar_length(
+    counts: DataFrame, within: Sequence[str], ratio: int
+) -> DataFrame:
+    """Add the ``rarest`` and ``commonest`` count among a group's names of about the same length.
+
+    Where the two are too close for any correction, the names are dropped before their templates
+    are made. That is the usual fate of a very long name, whose templates would cost the most.
+    """
+    keys = [*within, "length"]
+    measured = counts.withColumn("length", F.length("species"))
+    extremes = (
+        measured.withColumn("length", F.expr("explode(sequence(length - 1, length + 1))"))
+        .groupBy(keys)
+        .agg(F.expr("min(sightings) AS rarest"), F.expr("max(sightings) AS commonest"))
+        .where(f"{ratio} * rarest <= commonest")
+    )
+    return lookup(measured, extremes, keys, "inner")

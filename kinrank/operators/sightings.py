@@ -32,8 +32,8 @@ def drop_incomplete(records: DataFrame, columns: Sequence[str] = PATH) -> DataFr
 def head_sample(
     sightings: DataFrame, size: int = SAMPLE_SIZE, order_by: Sequence[str] = ("record_id",)
 ) -> DataFrame:
-    """The first ``size`` rows in the given order. Each task sends on only its own first rows."""
-    return sightings.orderBy(*order_by).limit(size)
+    """The first ``size`` rows in the given order, or any ``size`` rows if none is given."""
+    return (sightings.orderBy(*order_by) if order_by else sightings).limit(size)
 
 
 def species_counts(

@@ -8,6 +8,7 @@ from kinrank.jobs import end_to_end
 from kinrank.jobs.report import report_runs
 from kinrank.jobs.search import search_files
 from kinrank.operators import relatives, results
+from kinrank.operators.relatives import ANSWER
 from kinrank.plans import sql
 from kinrank.plans.relatives import closest_relative
 from kinrank.plans.sightings import species_counts
@@ -123,7 +124,7 @@ WRITE_UNMATCHED_SQL = f"WITH {_WRITABLE_ANSWERS} {_UNMATCHED_LINES}"
 def read_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived result line in typed columns, or marked as invalid."""
     parsed = results.parse_results(load_table(spark, data_dir, "archive_lines"))
-    return results.typed_results(parsed).drop("file_name", "line_text")
+    return results.typed_results(parsed).select("line_id", "run_no", "is_valid", "species", *ANSWER)
 
 
 READ_RELATIVES_SQL = f"""

@@ -29,11 +29,12 @@ def application_folder(spark: SparkSession) -> str:
     would each see a different one.
     """
     context = spark.sparkContext
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{shared.rstrip('/')}/kinrank-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="kinrank-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kinrank-"))
     return context.getCheckpointDir()
 
 

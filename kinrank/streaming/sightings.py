@@ -52,7 +52,7 @@ class SpeciesCountStream(StoredStream):
 
     def update(self, version: Version, batch: DataFrame) -> None:
         self._counts.upsert(version, tallied_counts(batch))
-        self._malformed.upsert(version, tallied_malformed(batch))
+        self._malformed.upsert(version, tallied_malformed(batch).fillna({"file_name": ""}))
 
     def read(self) -> DataFrame:
         return self._counts.read()

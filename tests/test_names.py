@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions.names import normal_form
 from kinrank.operators.consensus import consensus_counts, filings
+from kinrank.operators.quality import likely_misspellings
 from kinrank.taxonomy import RANK_LABELS
 from tests.helpers import assert_same_rows
 from tests.tables import ODD_NAMES, frame, path
@@ -24,6 +25,30 @@ def test_normal_forms_agree_with_python(spark):
     assert normal_forms.dtypes[1][1] == "string"
 
 
+def test_an_edit_is_found_anywhere_in_a_name_of_any_length(spark):
+    long = "ab" * 1500
+    counts = {
+        "Aus bus": 10,
+        "us bus": 1,
+        "Aus bus\N{MUSHROOM}": 1,
+        "Aus Bus": 1,
+        "Aus bsu": 1,
+        "Aus bux": 2,
+        long + "c": 10,
+        long + "d": 1,
+        "x": 10,
+        "": 1,
+        "y" * 1_000_000: 50,
+    }
+    rows = ({**path(f"K P C O F G {name}"), "sightings": count} for name, count in counts.items())
+    found = likely_misspellings(frame(spark, "counts", rows)).select("species", "suggested_species")
+    assert dict(found.collect()) == {
+        **dict.fromkeys(["us bus", "Aus bus\N{MUSHROOM}", "Aus Bus"], "Aus bus"),
+        long + "d": long + "c",
+        "": "x",
+    }
+
+
 def test_consensus_merges_variants_but_not_distinct_species(spark):
     recorded = {
         "K P C O F Aus Aus bellus": 30,

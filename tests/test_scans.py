@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from kinrank.operators.results import parse_results
 from kinrank.plans.catalog import QUERIES
-from kinrank.sources.textfiles import read_lines, restore_files
+from kinrank.sources.textfiles import read_lines, read_relatives, restore_files
 from kinrank.taxonomy import PATH
 from tests.helpers import data_dir, plan_of
 
@@ -38,3 +38,10 @@ def test_stray_files_beside_results_are_not_opened(spark, odd_dir, tmp_path):
     restore_files(spark.read.parquet(f"{odd_dir}/archive_lines.parquet"), f"{tmp_path}/run")
     plan = plan_of(parse_results(read_lines(spark, f"{tmp_path}/run")))
     assert re.search(r"PartitionFilters: .*StartsWith\(file_name#\d+, part-\)", plan)
+
+
+def test_an_unreadable_stray_file_does_no_harm(spark, tmp_path):
+    (tmp_path / "part-00000").write_text("k\t\t\t0\n")
+    # Made up for the test: a log whose content is not what its extension promises.
+    (tmp_path / "job.log.gz").write_text("not compressed")
+    assert [row.species for row in read_relatives(spark, str(tmp_path)).collect()] == ["k"]

@@ -63,18 +63,29 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
         inner = files_of(materialize(kept.where("id > 0")))
     assert inner and not any(file.exists() for file in inner)
     assert kept.count() == 3
-    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    shared = Path(application_folder(spark).removeprefix("file:"))
     assert all(file.is_relative_to(shared) for file in files_of(kept))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock(**{"sparkContext.master": master})
+def session_without_settings(master):
+    session = Mock(**{"sparkContext.master": master, "sparkContext.applicationId": "app-1"})
     session.sparkContext.getCheckpointDir.return_value = None
     session.conf.get.return_value = None
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = session_without_settings(master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         application_folder(session)
 
-    session.conf.get.return_value = "hdfs:///shared"
+    session.conf.get.return_value = "hdfs:///shared/"
+    assert application_folder(session) == "hdfs:///shared/kinrank-app-1"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_local_session_falls_back_on_a_temporary_folder():
+    session = session_without_settings("local[4]")
     application_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    session.sparkContext.setCheckpointDir.assert_called_once()
