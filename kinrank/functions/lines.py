@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kinrank.taxonomy import PATH
 
+# The separators, layouts and field order that readers of these files rely on.
 FIELD_SEPARATOR = "\t"
 SEPARATORS = "\t\r\n"
 NEEDS_QUOTES = '\t\r\n"'
@@ -26,7 +27,7 @@ RESULT_FIELDS = ["species", "relative", "label", "count"]
 
 
 def _holds_any(text: Column, characters: str) -> Column:
-    """Searching the bytes for each character is several times faster than a regular expression."""
+    """Searching the bytes for each character is faster than a regular expression."""
     return reduce(operator.or_, map(text.contains, characters))
 
 

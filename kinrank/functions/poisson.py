@@ -26,23 +26,25 @@ def typical_draws(mean: Column, points: int) -> Column:
     return F.transform(F.lit(deviates), quantile)
 
 
-def log_cdf(draw: Column, mean: Column) -> Column:
-    """The logarithm of the chance of at most ``draw``, accurate far into the upper tail.
+def normal_deviate(draw: Column, mean: Column) -> Column:
+    """The z at which the normal distribution has the Poisson's chance of at most ``draw``.
 
-    Uses the normal deviate of Peizer and Pratt (JASA, 1968) and the normal tail of Borjesson and
-    Sundberg (IEEE Transactions on Communications, 1979).
+    From Peizer and Pratt (JASA, 1968); it stays accurate far into the tails.
     """
     excess = (draw + 0.5 - mean) / mean
     stretch = F.when(F.abs(excess) < 1e-4, 1 - excess / 3).otherwise(
         2 * ((1 + excess) * F.log1p(excess) - excess) / (excess * excess)
     )
-    deviate = (draw - mean + 2 / 3 + 0.022 / (draw + 1)) * F.sqrt(stretch / mean)
+    return (draw - mean + 2 / 3 + 0.022 / (draw + 1)) * F.sqrt(stretch / mean)
 
-    def log_normal_cdf(z: Column) -> Column:
-        density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
-        tail = density / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
-        lower = F.log(F.greatest(tail, F.lit(SMALLEST_PROBABILITY)))
-        return F.when(z > 0, F.log1p(-tail)).otherwise(lower)
 
-    # Passing the deviate through a one-element array has it evaluated once, not at each use.
-    return F.transform(F.array(deviate), log_normal_cdf)[0]
+def log_normal_cdf(z: Column) -> Column:
+    """The logarithm of the normal distribution's chance of at most z.
+
+    From Borjesson and Sundberg (IEEE Transactions on Communications, 1979), whose formula has a
+    relative error below 0.3% anywhere in the tail.
+    """
+    density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    tail = density / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+    lower = F.log(F.greatest(tail, F.lit(SMALLEST_PROBABILITY)))
+    return F.when(z > 0, F.log1p(-tail)).otherwise(lower)

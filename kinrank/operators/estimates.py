@@ -1,18 +1,14 @@
-"""Estimates from mergeable sketches, and how far an answer depends on chance."""
+"""Estimates from mergeable sketches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.functions import poisson
 from kinrank.functions.geo import CELL, grid_cell
 from kinrank.operators.deliveries import checked_lines, with_ranks
 from kinrank.operators.geography import located_sightings
-from kinrank.operators.joins import lookup
-from kinrank.operators.matches import contests
 from kinrank.operators.sightings import drop_incomplete
-from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, RANKS
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8%, in at most 16 KB per sketch.
@@ -122,63 +118,3 @@ def sighting_quantiles(counts: DataFrame, percentiles: Sequence[int] = PERCENTIL
             *tax_class, "percentile", "species_count", "estimates[index] AS sightings_estimate"
         )
     )
-
-
-def relative_stability(counts: DataFrame, points: int = 50) -> DataFrame:
-    """The ``support`` for each relative: its chance to stay on top if all counts were redrawn.
-
-    Every contender's count is taken as the mean of a Poisson distribution. Given the relative's
-    draw, the chance that nobody exceeds it is a product over the contenders; this is averaged over
-    ``points`` typical draws, which errs by less than ``1 / points`` and involves no sampling. The
-    product is formed once per taxon, and each path then divides out its own name.
-    """
-    matched, contenders = contests(counts)
-    contenders = materialize(
-        contenders.groupBy("taxon", "species", "sightings").agg(F.expr("count(*) AS paths"))
-    )
-    contest = ["taxon", "relative_sightings"]
-    draw = F.col("draw")
-    contested = materialize(matched.select(contest).distinct())
-    draws = (
-        contested.select("relative_sightings")
-        .distinct()
-        .withColumn("draw", F.explode(poisson.typical_draws(F.col("relative_sightings"), points)))
-        .groupBy("relative_sightings", "draw")
-        .agg(F.expr(f"count(*) / {points} AS weight"))
-    )
-    fields = (
-        contenders.groupBy("taxon", "sightings")
-        .agg(F.expr("sum(paths) AS paths"))
-        .join(contested, "taxon")
-        .transform(lookup, draws, ["relative_sightings"], "inner", costly=True)
-        .withColumn("rivals", F.expr("paths - int(sightings = relative_sightings)"))
-        .groupBy(*contest, "draw", "weight")
-        .agg(
-            F.expr("sum(paths) AS paths"),
-            F.sum(F.col("rivals") * poisson.log_cdf(draw, F.col("sightings"))).alias("log_chance"),
-        )
-        .groupBy(contest)
-        .agg(
-            F.expr("max(paths) AS paths"),
-            F.expr("sort_array(collect_list(struct(draw, weight, log_chance))) AS outcomes"),
-        )
-    )
-    own_names = contenders.groupBy("taxon", "species").agg(
-        F.expr("sum(paths) AS own_paths"), F.expr("collect_list(struct(sightings, paths)) AS own")
-    )
-
-    def add_outcome(support: Column, outcome: Column) -> Column:
-        log_chance = F.aggregate(
-            F.expr("coalesce(own, array())"),
-            outcome.log_chance,
-            lambda total, own: total - own.paths * poisson.log_cdf(outcome.draw, own.sightings),
-        )
-        return support + outcome.weight * F.exp(log_chance)
-
-    with_own = lookup(matched, own_names, ["taxon", "species"])
-    return lookup(with_own, fields, contest, costly=True).select(
-        *PATH,
-        "relative_species",
-        F.expr("paths - coalesce(own_paths, 0) AS contenders"),
-        F.round(F.aggregate("outcomes", F.lit(0.0), add_outcome), 4).alias("support"),
-    )

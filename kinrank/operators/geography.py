@@ -27,6 +27,7 @@ TWIN_TOLERANCE_DEGREES = 0.001
 
 
 def located_sightings(occurrences: DataFrame) -> DataFrame:
+    """The complete records that have a usable position."""
     return drop_incomplete(occurrences).where(is_located())
 
 
@@ -64,10 +65,12 @@ def nearest_relative_sighting(
     """For each located sighting, ``distance_km`` to the nearest sighting of its path's relative.
 
     The distance is null if it exceeds ``within_km``. Paths without a relative get no rows.
+    Sightings crowd on the same spots, so the search runs between distinct spots and its answers
+    are then joined back to the records.
     """
     sightings = materialize(
         lookup(
-            located_sightings(occurrences).select("record_id", *PATH, "latitude", "longitude"),
+            located_sightings(occurrences).select("record_id", *PATH, *POSITION),
             _matched_paths(occurrences),
             PATH,
             "inner",
@@ -79,10 +82,10 @@ def nearest_relative_sighting(
     points = lookup(spots, chosen, ["path_id"], "left_semi").withColumnRenamed("path_id", "group")
     probes = spots.selectExpr("relative_id AS group", *POSITION).distinct()
     probes = probes.withColumns({**unit_vector(), "best": F.lit(squared_chord(within_km))})
-    distances = (
-        best_scores(probes, points, _nearest(), block_size)
-        .groupBy(F.col("group").alias("relative_id"), *POSITION)
-        .agg(great_circle_km(F.min("best")).alias("distance_km"))
+    distances = best_scores(probes, points, _nearest(), block_size).select(
+        F.col("group").alias("relative_id"),
+        *POSITION,
+        great_circle_km(F.col("best")).alias("distance_km"),
     )
     return lookup(sightings, distances, ["relative_id", *POSITION]).select(
         "record_id", "relative_species", "distance_km"
@@ -161,16 +164,17 @@ def _first_twin(tolerance: float) -> Criterion:
     one of the two is its earliest record outside the probe's own dataset.
     """
     record = "struct(record_id, dataset_id, latitude, longitude)"
+    no_record = f"if(false, {record}, NULL)"
     first = "array_min(members.first)"
     other = f"""transform(array({first}), earliest -> array_min(filter(
-        concat(members.first, members.other), any -> any.dataset_id != earliest.dataset_id)))[0]"""
+        concat(members.first, members.other), it -> it.dataset_id != earliest.dataset_id)))[0]"""
 
     def foreign(field: str) -> str:
         return f"if(first.dataset_id != dataset_id, first.{field}, other.{field})"
 
     is_close = " AND ".join(f"abs({foreign(axis)} - {axis}) < {tolerance!r}D" for axis in POSITION)
     may_be_close = " AND ".join(f"{_gap(axis)} < {tolerance!r}D" for axis in POSITION)
-    witnesses = {"first": (record, first), "other": (f"nullif({record}, {record})", other)}
+    witnesses = {"first": (record, first), "other": (no_record, other)}
     return Criterion(
         summary=witnesses | _bounding_box(POSITION),
         reached=f"if({is_close}, {foreign('record_id')}, NULL)",

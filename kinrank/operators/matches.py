@@ -6,9 +6,8 @@ Unless stated otherwise, ``counts`` has one row per path with its ``sightings``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrank.functions.lineage import explode_ancestry, lineage_of, rank_depth
+from kinrank.functions.lineage import rank_depth
 from kinrank.operators.joins import lookup
-from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import ANSWER, Rule, closest_relative, with_path_ids
 from kinrank.operators.sightings import is_complete, species_counts
 from kinrank.sources.scratch import materialize
@@ -172,46 +171,6 @@ def most_chosen(counts: DataFrame, rule: Rule = Rule()) -> DataFrame:
     )
 
 
-def contests(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matched paths and the candidates they chose among, both keyed by the shared ``taxon``.
-
-    The second frame repeats a candidate for each ancestor in which some path found its match.
-    A path's contenders are the rows of its taxon that bear another name than its own: had any
-    of them been closer, the match would have been made deeper.
-    """
-    counts = materialize(counts)
-    taxon = F.slice(lineage_of(RANKS), 1, rank_depth("shared_rank"))
-    matched = closest_relative(counts).where("shared_rank IS NOT NULL").withColumn("taxon", taxon)
-    matched = materialize(matched)
-    candidates = matched.where("shared_rank = 'genus'").select("taxon", "species", "sightings")
-    higher = candidates.withColumn("taxon", explode_ancestry("taxon", range(1, len(RANKS))))
-    contested = matched.where("shared_rank != 'genus'").select("taxon").distinct()
-    return matched, candidates.unionByName(lookup(higher, contested, ["taxon"], "left_semi"))
-
-
-def tied_relatives(counts: DataFrame) -> DataFrame:
-    """The paths whose best candidates bear several names, so that only the name decides."""
-    matched, contenders = contests(counts)
-    tie = ["taxon", "relative_sightings"]
-    names = materialize(contenders.withColumnRenamed("sightings", "relative_sightings").distinct())
-    sizes = names.groupBy(tie).agg(F.expr("count(*) AS names")).where("names > 1")
-    last_two = first_per_group(names, tie, "species", 2, into="last_names", descending=True)
-    tied = lookup(matched, sizes.join(last_two, tie), tie, "inner")
-    own_names = names.withColumn("is_own", F.lit(1))
-    return (
-        lookup(tied, own_names, [*tie, "species"], costly=True)
-        .selectExpr(
-            *PATH,
-            "shared_rank",
-            "relative_sightings",
-            "names - coalesce(is_own, 0) AS tied_names",
-            "relative_species AS first_name",
-            "if(last_names[0] = species, last_names[1], last_names[0]) AS last_name",
-        )
-        .where("tied_names > 1")
-    )
-
-
 def rank_counts_by_class(relatives: DataFrame) -> DataFrame:
     """Per class and ``shared_rank``: how many paths matched there, and their share of the class."""
     tax_class = RANKS[:3]

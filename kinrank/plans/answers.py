@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.jobs.search import publish_records_with_relative
-from kinrank.operators import geography, matches, results
+from kinrank.operators import contests, geography, matches, results
 from kinrank.plans import sql
 from kinrank.plans.relatives import closest_relative
 from kinrank.plans.sightings import species_counts
@@ -54,7 +54,7 @@ FROM unmatched"""
 
 def tied_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species whose relative is decided only by its name, and how many are equally right."""
-    return matches.tied_relatives(species_counts(spark, data_dir))
+    return contests.tied_relatives(species_counts(spark, data_dir))
 
 
 TIED_RELATIVES_SQL = f"""

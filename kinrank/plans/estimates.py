@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.jobs.richness import RichnessStore
 from kinrank.models import country_suggestions, missing_species, ranges, regions, reidentification
-from kinrank.operators import estimates, sampling
+from kinrank.operators import contests, estimates, sampling
 from kinrank.plans.sightings import species_counts
 from kinrank.sources.scratch import scratch_path
 from kinrank.sources.tables import load_occurrences, load_table
@@ -34,7 +34,7 @@ def approx_sighting_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each relative is to stay on top under chance variation in the counts."""
-    return estimates.relative_stability(species_counts(spark, data_dir))
+    return contests.relative_stability(species_counts(spark, data_dir))
 
 
 def sample_per_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ One job at a time may write to a store. Expiring superseded folders is left to i
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +48,9 @@ class Store:
 
     def versions(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        pattern = f"{VERSION_FOLDER}/{MARKER}"
-        for marker in filesystem.matches_descending(self.spark, self.root, pattern):
-            yield Version.at(marker.removesuffix(f"/{MARKER}"))
+        for folder in filesystem.matches_descending(self.spark, self.root, VERSION_FOLDER):
+            if filesystem.exists(self.spark, f"{folder}/{MARKER}"):
+                yield Version.at(folder)
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest committed version, or the newest with the given label."""
@@ -78,48 +78,67 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 
 @dataclass(frozen=True)
-class LogTable:
-    """A Parquet table in a store to which each version may add rows."""
+class _Table:
+    """A Parquet table in a store: the last *full* copy, and the *deltas* committed since.
+
+    A change writes only a delta. After ``max_deltas`` of them, the next change writes a new full
+    copy instead, so a reader never opens more than that many folders.
+    """
 
     store: Store
     name: str
     schema: str
+    max_deltas: int = field(default=20, kw_only=True)
 
-    def append(self, version: Version, rows: DataFrame) -> None:
-        numbered = rows.withColumn("version", F.lit(version.number))
-        numbered.write.parquet(f"{version.path}/{self.name}")
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The folder of the last full copy, if there is one, and those of the deltas since."""
+        deltas = []
+        for version in self.store.versions():
+            folder = f"{version.path}/{self.name}"
+            if filesystem.exists(self.store.spark, f"{folder}/full"):
+                return [f"{folder}/full"], deltas
+            if filesystem.exists(self.store.spark, f"{folder}/delta"):
+                deltas.append(f"{folder}/delta")
+        return [], deltas
+
+    def _scan(self, folders: list[str], *extra_columns: str) -> DataFrame:
+        schema = ", ".join([self.schema, *extra_columns])
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, version: Version, part: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{version.path}/{self.name}/{part}")
+
+
+class LogTable(_Table):
+    """A table that only grows."""
 
     def read(self) -> DataFrame:
-        """All committed rows, each with the number of its ``version``."""
-        spark = self.store.spark
-        parts = (f"{version.path}/{self.name}" for version in self.store.versions())
-        reader = spark.read.schema(f"{self.schema}, version int")
-        return reader.parquet(*(part for part in parts if filesystem.exists(spark, part)))
+        """All committed rows, each with the number of the ``version`` that added it."""
+        full, deltas = self._parts()
+        return self._scan(full + deltas, "version int")
+
+    def append(self, version: Version, rows: DataFrame) -> None:
+        _, deltas = self._parts()
+        added = rows.withColumn("version", F.lit(version.number))
+        if len(deltas) < self.max_deltas:
+            self._write(version, "delta", added)
+        else:
+            self._write(version, "full", self.read().unionByName(added))
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table in a store, with one row per key. No key column may be null.
+class KeyedTable(_Table):
+    """A table with one row per key. No key column may be null."""
 
-    An upsert writes only the rows it changes, as a *delta* that readers lay over the last
-    *full* copy. After ``max_deltas`` of them, the next upsert writes a new full copy instead.
-    """
-
-    store: Store
-    name: str
-    schema: str
     keys: list[str]
-    max_deltas: int = 20
 
     def read(self) -> DataFrame:
         """The committed rows; none before the first commit."""
         full, deltas = self._parts()
-        if not deltas:
-            return self._read_full(full)
-        return self._overlay(full, self._read_deltas(deltas))
+        return self._overlay(full, self._scan_deltas(deltas)) if deltas else self._scan(full)
 
     def replace(self, version: Version, rows: DataFrame) -> None:
-        rows.write.parquet(f"{version.path}/{self.name}/full")
+        self._write(version, "full", rows)
 
     def upsert(self, version: Version, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace ``rows``, but delete the keys of those that meet the condition."""
@@ -128,30 +147,15 @@ class KeyedTable:
         if not full:
             self.replace(version, delta.where("NOT _deleted").select(rows.columns))
         elif len(deltas) < self.max_deltas:
-            delta.write.parquet(f"{version.path}/{self.name}/delta")
+            self._write(version, "delta", delta)
         else:
-            self.replace(version, self._overlay(full, delta.unionByName(self._read_deltas(deltas))))
-
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The folder of the last full copy, if there is one, and those of the deltas since."""
-        deltas = []
-        for version in self.store.versions():
-            folder = f"{version.path}/{self.name}"
-            if filesystem.exists(self.store.spark, f"{folder}/full"):
-                return [f"{folder}/full"], deltas
-            if filesystem.exists(self.store.spark, f"{folder}/delta"):
-                deltas.append(f"{folder}/delta")
-        return [], deltas
+            self.replace(version, self._overlay(full, delta.unionByName(self._scan_deltas(deltas))))
 
-    def _read_full(self, folders: list[str]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*folders)
-
-    def _read_deltas(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, _version int"
-        return self.store.spark.read.schema(schema).parquet(*folders)
+    def _scan_deltas(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders, "_deleted boolean", "_version int")
 
     def _overlay(self, full: list[str], deltas: DataFrame) -> DataFrame:
-        base = self._read_full(full)
+        base = self._scan(full)
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
         changed = deltas.withColumn("_age", F.row_number().over(newest_first))
         untouched = base.join(deltas.select(self.keys), self.keys, "left_anti")

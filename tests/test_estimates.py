@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinrank.functions import poisson
 from kinrank.jobs.richness import RichnessStore
-from kinrank.operators import estimates, sampling
+from kinrank.operators import contests, estimates, sampling
 from kinrank.operators.sightings import species_counts
 from kinrank.plans import sql
 from kinrank.plans.relatives import CLOSEST_RELATIVE_SQL
@@ -97,7 +97,7 @@ def test_support_agrees_with_simulated_redraws(spark, folder):
                list(relative_sightings ORDER BY relative_sightings DESC)
         FROM answers_pairs SEMI JOIN answers USING ({sql.PATH_COLUMNS}, shared_rank) GROUP BY ALL"""
     expected = {row[:7]: row[7:] for row in fetch(folder, contenders)}
-    rows = estimates.relative_stability(species_counts(load_occurrences(spark, folder))).collect()
+    rows = contests.relative_stability(species_counts(load_occurrences(spark, folder))).collect()
     assert len(rows) == len(expected)
     rng = np.random.default_rng(0)
     for row in rows:
@@ -115,7 +115,8 @@ def test_poisson_tails_are_accurate_enough_for_millions_of_contenders(spark):
         for draw in range(int(mean + 6 * math.sqrt(mean) + 4))
     ]
     grid = spark.createDataFrame(cases, "draw long, mean long")
-    values = grid.select("*", poisson.log_cdf(F.col("draw"), F.col("mean")))
+    deviate = poisson.normal_deviate(F.col("draw"), F.col("mean"))
+    values = grid.select("*", poisson.log_normal_cdf(deviate))
     for draw, mean, value in values.collect():
         terms = range(draw + 1, 2 * mean + 60)
         tail = sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in terms)

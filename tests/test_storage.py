@@ -51,6 +51,16 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     assert kinds == ["full", "delta", "delta", "full", "delta"]
 
 
+def test_a_compacted_log_keeps_every_row_with_its_version(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    log = LogTable(store, "log", SCHEMA, max_deltas=2)
+    for _ in range(4):
+        with store.commit("batch") as version:
+            log.append(version, rows(spark, (7, 7)))
+    assert sorted(row.version for row in log.read().collect()) == [1, 2, 3, 4]
+    assert len({file.parent for file in files_of(log.read())}) == 2
+
+
 def test_a_label_cannot_lead_outside_the_store(spark, tmp_path):
     with pytest.raises(ValueError, match="label"), Store(spark, str(tmp_path)).commit("../x"):
         pass
