@@ -9,6 +9,7 @@ from kinrank.operators.sightings import SAMPLE_SIZE, drop_incomplete, head_sampl
 from kinrank.sources.store import Store
 from kinrank.sources.tables import scan_occurrences
 from kinrank.sources.textfiles import write_sightings
+from kinrank.taxonomy import PATH
 
 FILE_ORDER = ["_metadata.file_path", "_metadata.row_index"]
 
@@ -31,14 +32,15 @@ def ingest(
         sample_size: How many records the sample holds: those with the smallest ``record_id``,
             or the first in file order if the snapshot has no such column.
         set_aside_out: If given, records that would not survive being split at tabs and line
-            ends go here as Parquet, with all their columns, instead of into the text files.
+            ends go here as Parquet, with their id and ranks, instead of into the text files.
     """
     if full_out.rstrip("/") == sample_out.rstrip("/"):
         raise ValueError("The full data and the sample need different output folders")
     sightings = drop_incomplete(scan_occurrences(spark, source))
     if set_aside_out:
         with Store(spark, set_aside_out).commit("set-aside") as version:
-            sightings.where(~fits_one_line()).write.parquet(version.path)
+            columns = [name for name in ["record_id", *PATH] if name in sightings.columns]
+            sightings.where(~fits_one_line()).select(columns).write.parquet(version.path)
         sightings = sightings.where(fits_one_line())
     with (
         Store(spark, full_out).commit("sightings") as full,

@@ -60,8 +60,7 @@ def test_range_sizes(spark, folder):
 
 
 @pytest.mark.parametrize("one_off_paths", [0, 40_000])
-def test_frequent_species_also_when_the_sketch_overflows(spark, one_off_paths):
-    folder = data_dir("sf0.01")
+def test_frequent_species_also_when_the_sketch_overflows(spark, folder, one_off_paths):
     one_offs = spark.range(one_off_paths).selectExpr(
         "id", "'extra.tsv'", r"concat(repeat('x\t', 6), id)"
     )

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,14 +12,16 @@ from pyspark.sql import functions as F
 
 from kinrank.models.country_suggestions import BASE_SPILL, suggest_species
 from kinrank.models.missing_species import predict_missing_species
-from kinrank.models.ranges import predict_ranges
+from kinrank.models.ranges import BORROWED_SIGHTINGS, NEIGHBOUR_SHARE, predict_ranges
 from kinrank.models.regions import cluster_regions
 from kinrank.models.reidentification import predict_reidentification
 from kinrank.plans import sql
 from kinrank.sources.tables import load_occurrences, load_table
 from tests.helpers import assert_same_rows, data_dir, fetch
+from tests.tables import frame, path
 
 IS_TRAINING = "year(published_at) < 2024"
+PAST, LATER = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +34,39 @@ def occurrences(spark, folder):
     return load_occurrences(spark, folder)
 
 
+def records(spark, *groups):
+    """Made-up records, from groups of a number of copies, a path and any other columns."""
+    rows = (
+        {"published_at": PAST, **path(text), **columns}
+        for copies, text, columns in groups
+        for _ in range(copies)
+    )
+    return frame(spark, "occurrences", ({"record_id": n, **row} for n, row in enumerate(rows)))
+
+
+def test_a_prediction_falls_back_on_whatever_the_record_tells(spark):
+    north = {"country_code": "XA", "latitude": 60.0, "longitude": 5.0, "event_time": PAST}
+    south = {"country_code": "", "latitude": -30.0, "longitude": 5.0, "event_time": LATER}
+    occurrences = records(
+        spark,
+        (1, "K P C O F G -", {"country_code": ""}),
+        (1, "K P C O F G -", {"country_code": "XZ", "latitude": -29.0, "longitude": 6.0}),
+        (1, "K P C O F G -", {"latitude": 999.0, "longitude": math.nan, "event_time": LATER}),
+        (1, "K P C O F G -", {}),
+        (1, "K P C O F G unheard of", {**south, "published_at": LATER}),
+        (1, "K P C O Other G -", south),
+        (9, "K P C O F G northern", north),
+        (4, "K P C O F G southern", south),
+    )
+    assert [row[:3] for row in sorted(predict_missing_species(occurrences).collect())] == [
+        (0, False, "southern"),
+        (1, False, "southern"),
+        (2, False, "southern"),
+        (3, False, "northern"),
+        (4, True, "southern"),
+    ]
+
+
 def test_predicted_species_beat_the_commonest_of_the_genus(occurrences, folder):
     targets = f"""
         WITH {sql.SIGHTINGS},
@@ -59,16 +96,28 @@ def test_predicted_species_beat_the_commonest_of_the_genus(occurrences, folder):
     )
 
 
+LABELS = f"""
+    SELECT record_id, EXISTS (
+               FROM occurrence_changes c WHERE c.record_id = o.record_id
+               AND change_type <> 'delete' AND c.species IS DISTINCT FROM o.species),
+           NOT {IS_TRAINING}
+    FROM occurrences o"""
+
+
+def test_odd_records_get_their_label_and_a_risk(spark, odd_dir):
+    occurrences = load_occurrences(spark, odd_dir)
+    changes = load_table(spark, odd_dir, "occurrence_changes")
+    rows = predict_reidentification(occurrences, changes).collect()
+    assert_same_rows([row[:3] for row in rows], fetch(odd_dir, LABELS))
+    assert all(0 < row.risk < 1 for row in rows)
+    never_revised = predict_reidentification(occurrences, changes.where("change_type = 'delete'"))
+    assert {row.risk for row in never_revised.collect()} == {0}
+
+
 def test_risk_ranks_revised_records_first(spark, occurrences, folder):
     changes = load_table(spark, folder, "occurrence_changes")
     scored = predict_reidentification(occurrences, changes).toPandas().sort_values("record_id")
-    labels = f"""
-        SELECT record_id, EXISTS (
-                   FROM occurrence_changes c WHERE c.record_id = o.record_id
-                   AND change_type <> 'delete' AND c.species IS DISTINCT FROM o.species),
-               NOT {IS_TRAINING}
-        FROM occurrences o"""
-    assert_same_rows(scored.drop(columns="risk").itertuples(index=False), fetch(folder, labels))
+    assert_same_rows(scored.drop(columns="risk").itertuples(index=False), fetch(folder, LABELS))
     assert scored.risk.between(0, 1).all()
     held_out = scored[scored.held_out]
     ranks, revised = held_out.risk.rank(), held_out.revised
@@ -79,6 +128,24 @@ def test_risk_ranks_revised_records_first(spark, occurrences, folder):
     assert np.allclose(blinded.sort_values("record_id").risk, scored.risk, atol=1e-4)
 
 
+def test_cells_with_the_same_shares_form_a_region(spark):
+    def cell(longitude):
+        return {"latitude": -0.5, "longitude": longitude}
+
+    occurrences = records(
+        spark,
+        (20, "K P C O F G a", cell(-180.0)),
+        (60, "K P C O F H b", cell(180.0)),
+        (20, "K P C Other F G a", cell(3.5)),
+        (19, "K P C O F G a", cell(7.0)),
+        (5, "K - C O F G a", cell(7.0)),
+        (30, "K P C O F G a", {"latitude": 0.0, "longitude": 0.0}),
+    )
+    west, middle, east = sorted(cluster_regions(occurrences).collect())
+    assert [row[:3] for row in (west, middle, east)] == [(-1, -180, 20), (-1, 3, 20), (-1, 180, 60)]
+    assert west.region_no == east.region_no != middle.region_no
+
+
 def squared_distances(profiles, labels):
     centres = np.array([profiles[labels == label].mean(axis=0) for label in np.unique(labels)])
     return ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -167,6 +234,40 @@ def test_suggestions_come_true_more_often_than_the_commonest_species(occurrences
     assert hits(suggest_species(occurrences).collect()) >= 1.5 * hits(commonest)
 
 
+def test_predicted_cells_are_the_best_of_the_whole_map(spark):
+    rng = np.random.default_rng(3)
+    cells = {
+        "G near": [(int(north), int(east)) for north, east in rng.integers(0, 5, (60, 2))],
+        "H far": [(int(north), int(east)) for north, east in rng.integers(3, 6, (90, 2))],
+        "G rare": [(4, 4), (4, 5)],
+        "G on the date line": [(10, 179)],
+        "G never located": [(None, None)],
+    }
+    groups = (
+        (1, f"K P C O F {name}", {"latitude": north, "longitude": east and east + 0.5})
+        for name, seen in cells.items()
+        for north, east in seen
+    )
+    rows = predict_ranges(records(spark, *groups), cells=12, donors=2).collect()
+
+    unlocated = [(None, None), (0, 0)]
+    cells = {name: [at for at in seen if at not in unlocated] for name, seen in cells.items()}
+    for name in ("G rare", "G on the date line", "G never located"):
+        weights = Counter()
+        for donor, say in [("G near", 2 / 3), ("H far", 1 / 3)]:
+            for cell, seen in Counter(cells[donor]).items():
+                borrowed = BORROWED_SIGHTINGS * say * seen / len(cells[donor])
+                weights[cell] = max(weights[cell], borrowed)
+        for (north, east), up, right in product(cells[name], (-1, 0, 1), (-1, 0, 1)):
+            share = NEIGHBOUR_SHARE / 8 if up or right else 1 - NEIGHBOUR_SHARE
+            weights[north + up, (east + right + 180) % 360 - 180] += share
+        total = len(cells[name]) + BORROWED_SIGHTINGS
+        listed = [row for row in rows if f"G {row.species}" == name]
+        scores = [row.score * total for row in listed]
+        assert scores == pytest.approx([weights[r.cell_latitude, r.cell_longitude] for r in listed])
+        assert sorted(scores) == pytest.approx(sorted(weights.values())[-12:])
+
+
 def test_predicted_ranges_hold_later_sightings(spark):
     folder = data_dir("sf0.1")
     ranges = defaultdict(dict)
