@@ -1,11 +1,13 @@
 """Where rarely seen species are likely to live.
 
-A handful of sightings marks a few spots, but not a range. Relatives tend to live in the same
-parts of the world, so the cells in which a species' closest well-observed relatives were seen
-serve as its prior range, which its own sightings then sharpen.
+A handful of sightings marks a few spots, but not a range. The model widens them from two kinds
+of *source*, each a distribution over one-degree cells: the surroundings of each own sighting, and
+the range of each of the closest well-observed relatives, since relatives tend to live in the same
+parts of the world. A cell scores by the source that speaks most strongly for it. A path's best
+cells are therefore all among the best cells of its sources, and no others need to be scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import CELL, grid_cell, is_located
@@ -17,11 +19,14 @@ from kinrank.operators.sightings import drop_incomplete
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH
 
-# The relatives together count for as much as this many of a species' own sightings.
-BORROWED_SIGHTINGS = 2.0
+# The closest relative counts for this much of one own sighting, and the n-th closest for 1/n of it.
+BORROWED_SIGHTINGS = 0.3
 
-# The part of a sighting's weight that goes to the eight cells around its own.
-NEIGHBOUR_SHARE = 0.5
+# A sighting keeps this share for its own cell. The rest goes to the cells within reach, by their
+# distance (a bell curve of this spread) and by how much is recorded there at all.
+OWN_CELL_SHARE = 0.2
+REACH_DEGREES = 5
+SPREAD_DEGREES = 4
 
 
 def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) -> DataFrame:
@@ -29,18 +34,18 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
 
     Args:
         cells: How many cells to list per path.
-        donors: How many relatives to borrow from. A cell's prior is the greatest share that it
-            has of any donor's sightings, weighting the n-th closest donor in proportion to 1/n.
+        donors: How many relatives to borrow from.
 
     Returns:
-        The path, its ``sightings``, and by ``place``: the cell, its ``score`` from 0 to 1, the
-        ``borrowed_share`` of that score, and the ``donor_species`` that it was borrowed from.
-        A path with neither a located sighting nor a donor has no rows.
+        The path, its ``sightings``, and by ``place``: the cell, its ``score`` from 0 to 1, and the
+        ``donor_species`` that the score was borrowed from, or null if it rests on the path's own
+        sightings. A path with neither a located sighting nor a donor has no rows.
     """
     cell = {name: F.when(is_located(), value) for name, value in grid_cell().items()}
     tallies = materialize(
         drop_incomplete(occurrences)
         .withColumns(cell)
+        .withColumn("cell_longitude", _wrapped(F.col("cell_longitude")))
         .groupBy(*PATH, *CELL)
         .agg(F.expr("count(*) AS seen"))
     )
@@ -51,29 +56,15 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
         )
     )
     seen = materialize(lookup(drop_incomplete(tallies, CELL), paths, PATH).drop(*PATH))
-    is_rare, can_lend = F.col("sightings") < RARE_BELOW, F.col("located") >= WELL_OBSERVED_FROM
-    relatives = top_relatives(
-        paths.where(can_lend), donors, Rule(candidates="all"), seekers=paths.where(is_rare)
-    )
-    total_say = sum(1 / place for place in range(1, donors + 1))
-    loans = relatives.selectExpr(
-        "path_id", "relative_id", "relative_species", f"1 / place / {total_say}D AS say"
-    )
-    ranges = seen.where(can_lend).selectExpr(
-        "path_id AS relative_id", *CELL, "seen / located AS share"
-    )
-    evidence = _evidence(_smoothed(seen.where(is_rare)), materialize(loans), ranges, cells)
-    loan = "struct(say * share AS prior, relative_species)"
-    likeliest = Window.partitionBy("path_id").orderBy(F.desc("weight"), *CELL)
+    borrowed_say = sum(BORROWED_SIGHTINGS / place for place in range(1, donors + 1))
+    likeliest = Window.partitionBy("path_id").orderBy(F.desc("best.weight"), *CELL)
     return (
-        # A path has a bounded amount of evidence, and one shuffle serves all the steps below.
-        evidence.repartition("path_id")
+        _sources(paths, seen, cells, donors)
+        # A path has only a few sources, and this one shuffle serves all the steps below.
+        .repartition("path_id")
+        .selectExpr("path_id", "say", "donor_species", "inline(core)")
         .groupBy("path_id", *CELL)
-        .agg(
-            F.expr("coalesce(max(own), 0) AS own"),
-            F.expr(f"max({loan}) FILTER (WHERE share IS NOT NULL) AS loan"),
-        )
-        .withColumn("weight", F.expr(f"own + {BORROWED_SIGHTINGS} * coalesce(loan.prior, 0)"))
+        .agg(F.expr("max(struct(-minus_share * say AS weight, donor_species)) AS best"))
         .withColumn("place", F.row_number().over(likeliest))
         .where(f"place <= {cells}")
         .join(paths, "path_id")
@@ -82,38 +73,56 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
             "sightings",
             "place",
             *CELL,
-            f"weight / (located + {BORROWED_SIGHTINGS}) AS score",
-            "1 - own / weight AS borrowed_share",
-            "loan.relative_species AS donor_species",
+            f"best.weight / (located + {borrowed_say}D) AS score",
+            "best.donor_species",
         )
     )
 
 
-def _evidence(own: DataFrame, loans: DataFrame, ranges: DataFrame, cells: int) -> DataFrame:
-    """Per path, donor and cell that can make the list: ``own`` weight and the donor's ``share``.
+def _sources(paths: DataFrame, seen: DataFrame, cells: int, donors: int) -> DataFrame:
+    """One row per rare path and source, with the source's ``say`` and best cells as ``core``."""
+    is_rare, can_lend = F.col("sightings") < RARE_BELOW, F.col("located") >= WELL_OBSERVED_FROM
 
-    A cell away from the path's own sightings ranks by one donor's share alone, so nothing is lost
-    by leaving it out unless it is among that donor's best.
-    """
-    ranked = ranges.selectExpr("relative_id", f"struct(-share, {', '.join(CELL)}, share) AS cell")
-    cores = first_per_group(ranked, ["relative_id"], "cell", cells, into="core")
-    far = lookup(loans, cores, ["relative_id"]).selectExpr(*loans.columns, "inline(core)")
-    near = lookup(own.join(loans, "path_id", "left"), ranges, ["relative_id", *CELL], costly=True)
-    return near.unionByName(far.select(*loans.columns, *CELL, "share"), allowMissingColumns=True)
+    def cores(shares: DataFrame, source: str) -> DataFrame:
+        cell = F.struct(F.expr("-share AS minus_share"), *CELL).alias("cell")
+        return first_per_group(shares.select(source, cell), [source], "cell", cells, into="core")
+
+    own = seen.where(is_rare).select(
+        "path_id", F.struct(*CELL).alias("origin"), F.expr("double(seen) AS say")
+    )
+    loans = top_relatives(
+        paths.where(can_lend), donors, Rule(candidates="all"), seekers=paths.where(is_rare)
+    ).selectExpr(
+        "path_id",
+        "relative_id AS donor",
+        "relative_species AS donor_species",
+        f"{BORROWED_SIGHTINGS}D / place AS say",
+    )
+    ranges = seen.where(can_lend).selectExpr("path_id AS donor", *CELL, "seen / located AS share")
+    return lookup(own, cores(_surroundings(seen), "origin"), ["origin"]).unionByName(
+        lookup(loans, cores(ranges, "donor"), ["donor"], costly=True), allowMissingColumns=True
+    )
 
 
-def _smoothed(seen: DataFrame) -> DataFrame:
-    """Spread each sighting's weight, as ``own``, over its cell and the neighbouring ones."""
-    share = f"if(north = 0 AND east = 0, {1 - NEIGHBOUR_SHARE}D, {NEIGHBOUR_SHARE / 8}D)"
+def _surroundings(seen: DataFrame) -> DataFrame:
+    """The ``share`` that each cell gets of a sighting in the cell ``origin``."""
+    offsets = F.explode(F.sequence(F.lit(-REACH_DEGREES), F.lit(REACH_DEGREES)))
+    origin = F.struct(
+        F.expr("cell_latitude + north AS cell_latitude"),
+        _wrapped(F.expr("cell_longitude + east")).alias("cell_longitude"),
+    )
+    pull = F.expr(f"effort * exp(-(north * north + east * east) / {2 * SPREAD_DEGREES**2})")
+    kept = F.expr(f"if(north = 0 AND east = 0, {OWN_CELL_SHARE}D, 0)")
+    passed_on = (1 - OWN_CELL_SHARE) * pull / F.sum(pull).over(Window.partitionBy("origin"))
     return (
-        seen.withColumn("north", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("east", F.explode(F.lit([-1, 0, 1])))
-        .selectExpr(
-            "path_id",
-            "least(greatest(cell_latitude + north, -90), 89) AS cell_latitude",
-            "pmod(cell_longitude + east + 180, 360) - 180 AS cell_longitude",
-            f"seen * {share} AS own",
-        )
-        .groupBy("path_id", *CELL)
-        .agg(F.expr("sum(own) AS own"))
+        seen.groupBy(CELL)
+        .agg(F.expr("sum(seen) AS effort"))
+        .withColumn("north", offsets)
+        .withColumn("east", offsets)
+        .withColumn("origin", origin)
+        .select("origin", *CELL, (kept + passed_on).alias("share"))
     )
+
+
+def _wrapped(longitude: Column) -> Column:
+    return F.pmod(longitude + 180, 360) - 180

@@ -8,7 +8,7 @@ from kinrank.functions.names import conventional
 from kinrank.operators.checklist import accepted_names
 from kinrank.operators.deliveries import delivered_counts
 from kinrank.operators.joins import LookupTable, lookup
-from kinrank.operators.quality import likely_misspellings
+from kinrank.operators.quality import MISSPELLING_RATIO, likely_misspellings
 from kinrank.operators.sightings import drop_incomplete
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, RANKS
@@ -20,11 +20,13 @@ MIDDLE_RANKS = RANKS[1:-1]
 def filings(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``sightings`` under every path that names a species, in a snapshot or a delivery.
 
-    Higher ranks may be null. Delivered names are unquoted, and header lines are left out.
+    Higher ranks may be null. Delivered names are unquoted, and both header lines and lines that
+    end inside a quoted name are left out.
     """
     delivered = (
         delivered_counts(lines)
         .where("NOT (lower(kingdom) = 'kingdom' AND lower(species) = 'species')")
+        .where(F.regexp_count("species", F.lit('"')) % 2 == 0)
         .withColumns({rank: unquoted(rank) for rank in PATH})
     )
     return (
@@ -40,7 +42,8 @@ def consensus_counts(filed: DataFrame, taxa: DataFrame) -> DataFrame:
     """Merge filings into one path per species.
 
     1. Every name is written the conventional way, and placeholders become null.
-    2. A species name that the checklist lacks is corrected to a much commoner one an edit away.
+    2. A species name that the checklist lacks is corrected to one that is an edit away, if that
+       one is listed and at least as common, or else ten times as common.
     3. A synonym becomes its current name, provided the checklist gives exactly one.
     4. The sightings of a species vote on its kingdom and genus.
     5. The sightings of a genus vote on the ranks in between, so its species stay together.
@@ -90,8 +93,13 @@ def _renamings(tidied: DataFrame, taxa: DataFrame) -> DataFrame:
         .agg(current.alias("current"))
         .withColumn("current", conventional(F.col("current")))
     )
-    names = materialize(tidied.groupBy("species").agg(F.expr("sum(sightings) AS sightings")))
-    misspelt = likely_misspellings(names, within=()).join(listed.rows, "species", "left_anti")
+    names = materialize(
+        tidied.groupBy("species")
+        .agg(F.expr("sum(sightings) AS sightings"))
+        .join(listed.rows.selectExpr("species", "true AS is_listed"), "species", "left")
+        .withColumn("sightings", F.expr(f"sightings * if(is_listed, {MISSPELLING_RATIO}, 1)"))
+    )
+    misspelt = likely_misspellings(names, within=(), suspect_where="is_listed IS NULL")
     corrected = names.join(misspelt, "species", "left").selectExpr(
         "species", "coalesce(suggested_species, species) AS corrected"
     )

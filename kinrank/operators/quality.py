@@ -142,7 +142,10 @@ def name_variants(occurrences: DataFrame) -> DataFrame:
 
 
 def likely_misspellings(
-    counts: DataFrame, ratio: int = MISSPELLING_RATIO, within: Sequence[str] = RANKS
+    counts: DataFrame,
+    ratio: int = MISSPELLING_RATIO,
+    within: Sequence[str] = RANKS,
+    suspect_where: str = "true",
 ) -> DataFrame:
     """The species one edit away from another of their group with ``ratio`` times the sightings.
 
@@ -150,6 +153,10 @@ def likely_misspellings(
     *template*: a position together with what remains of a name without the character there.
     Position 0 stands for the whole name. Templates travel as digests, and only the best correction
     of each is joined.
+
+    Args:
+        within: The columns that a species and its correction must share.
+        suspect_where: A condition on the names that may be misspelt at all.
     """
     if ratio < 2:
         raise ValueError("A correction must be at least twice as common as the misspelling")
@@ -171,6 +178,7 @@ def likely_misspellings(
     )
     return (
         names.where(f"{ratio} * sightings <= commonest")
+        .where(suspect_where)
         .selectExpr("*", "explode(sequence(0, length)) AS position")
         .withColumn("template", replaced)
         .select(*counts.columns, "template.*")

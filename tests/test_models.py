@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +11,13 @@ from pyspark.sql import functions as F
 
 from kinrank.models.country_suggestions import BASE_SPILL, suggest_species
 from kinrank.models.missing_species import predict_missing_species
-from kinrank.models.ranges import BORROWED_SIGHTINGS, NEIGHBOUR_SHARE, predict_ranges
+from kinrank.models.ranges import (
+    BORROWED_SIGHTINGS,
+    OWN_CELL_SHARE,
+    REACH_DEGREES,
+    SPREAD_DEGREES,
+    predict_ranges,
+)
 from kinrank.models.regions import cluster_regions
 from kinrank.models.reidentification import predict_reidentification
 from kinrank.plans import sql
@@ -241,6 +246,7 @@ def test_predicted_cells_are_the_best_of_the_whole_map(spark):
         "H far": [(int(north), int(east)) for north, east in rng.integers(3, 6, (90, 2))],
         "G rare": [(4, 4), (4, 5)],
         "G on the date line": [(10, 179)],
+        "G across it": [(11, -179)] * 6,
         "G never located": [(None, None)],
     }
     groups = (
@@ -252,16 +258,27 @@ def test_predicted_cells_are_the_best_of_the_whole_map(spark):
 
     unlocated = [(None, None), (0, 0)]
     cells = {name: [at for at in seen if at not in unlocated] for name, seen in cells.items()}
+    effort = Counter(cell for seen in cells.values() for cell in seen)
+
+    def around(origin):
+        pulls = {}
+        for cell, seen in effort.items():
+            steps = abs(cell[0] - origin[0]), abs((cell[1] - origin[1] + 180) % 360 - 180)
+            if max(steps) <= REACH_DEGREES:
+                pulls[cell] = seen * math.exp(-((math.hypot(*steps) / SPREAD_DEGREES) ** 2) / 2)
+        scale = (1 - OWN_CELL_SHARE) / sum(pulls.values())
+        shares = Counter({cell: pull * scale for cell, pull in pulls.items()})
+        return shares + Counter({origin: OWN_CELL_SHARE})
+
+    def lent_by(donor, place):
+        scale = BORROWED_SIGHTINGS / place / len(cells[donor])
+        return Counter({cell: seen * scale for cell, seen in Counter(cells[donor]).items()})
+
     for name in ("G rare", "G on the date line", "G never located"):
-        weights = Counter()
-        for donor, say in [("G near", 2 / 3), ("H far", 1 / 3)]:
-            for cell, seen in Counter(cells[donor]).items():
-                borrowed = BORROWED_SIGHTINGS * say * seen / len(cells[donor])
-                weights[cell] = max(weights[cell], borrowed)
-        for (north, east), up, right in product(cells[name], (-1, 0, 1), (-1, 0, 1)):
-            share = NEIGHBOUR_SHARE / 8 if up or right else 1 - NEIGHBOUR_SHARE
-            weights[north + up, (east + right + 180) % 360 - 180] += share
-        total = len(cells[name]) + BORROWED_SIGHTINGS
+        weights = lent_by("G near", 1) | lent_by("H far", 2)
+        for origin in cells[name]:
+            weights |= around(origin)
+        total = len(cells[name]) + 1.5 * BORROWED_SIGHTINGS
         listed = [row for row in rows if f"G {row.species}" == name]
         scores = [row.score * total for row in listed]
         assert scores == pytest.approx([weights[r.cell_latitude, r.cell_longitude] for r in listed])
@@ -272,7 +289,7 @@ def test_predicted_ranges_hold_later_sightings(spark):
     folder = data_dir("sf0.1")
     ranges = defaultdict(dict)
     for row in predict_ranges(load_occurrences(spark, folder).where(IS_TRAINING)).collect():
-        assert row.sightings < 5 and 0 <= row.borrowed_share <= 1
+        assert row.sightings < 5 and row.score > 0
         ranges[row[:7]][row.cell_latitude, row.cell_longitude] = row
     for cells in ranges.values():
         by_place = [row.score for row in sorted(cells.values(), key=lambda row: row.place)]
@@ -288,6 +305,7 @@ def test_predicted_ranges_hold_later_sightings(spark):
     later = [(path, cell) for path, cell, was_seen in sightings if not was_seen and path in ranges]
     busiest, own_cells = dict(Counter(cell for _, cell in earlier).most_common(20)), set(earlier)
     hits = [ranges[path][cell] for path, cell in later if cell in ranges[path]]
+    assert len(hits) > len(later) / 3
     assert len(hits) > 1.5 * sum(sighting in own_cells for sighting in later)
     assert len(hits) > 1.5 * sum(cell in busiest for _, cell in later)
-    assert any(row.borrowed_share == 1 for row in hits)
+    assert any(row.donor_species for row in hits)

@@ -60,10 +60,12 @@ def test_consensus_merges_variants_but_not_distinct_species(spark):
         "K P C O Slip Aus Aus bellum": 1,
         "K P C O F Aus Aus vague": 2,
         "K P - - F Bus Bus solus": 1,
+        "K P - - F Bus Bus sollus": 1,
         "K P C O F Aus null": 5,
     }
     records = [path(text) for text, count in recorded.items() for _ in range(count)]
-    lines = ["\t".join(RANK_LABELS), 'K\tP\tC\tO\tF\tAus\t"Aus bellus"', "cut\tshort"]
+    genus = "K\tP\tC\tO\tF\tAus"
+    lines = ["\t".join(RANK_LABELS), f'{genus}\t"Aus bellus"', f'{genus}\t"Aus', 'bellus"']
     checklist = [
         (1, None, "Aus bellus"),
         (2, None, "Aus bellum"),
@@ -71,6 +73,7 @@ def test_consensus_merges_variants_but_not_distinct_species(spark):
         (4, 1, "Older bellus"),
         (5, 1, "Aus vague"),
         (6, 2, "Aus vague"),
+        (7, None, "Bus solus"),
     ]
     taxa = (
         {"taxon_id": taxon, "accepted_id": accepted, "taxon_name": name, "taxon_rank": "species"}
@@ -86,6 +89,6 @@ def test_consensus_merges_variants_but_not_distinct_species(spark):
             (*path("K P C O F Aus Aus bellus").values(), 76, 6, 4),
             (*path("K P C O F Aus Aus bellum").values(), 1, 1, 1),
             (*path("K P C O F Aus Aus vague").values(), 2, 1, 1),
-            (*path("K P - - F Bus Bus solus").values(), 1, 1, 1),
+            (*path("K P - - F Bus Bus solus").values(), 2, 2, 2),
         ],
     )
