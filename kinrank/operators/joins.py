@@ -16,7 +16,10 @@ BROADCAST_BYTES_SETTING = "spark.kinrank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 ROWS_PER_SPLIT_SETTING = "spark.kinrank.rowsPerSplit"
-DEFAULT_ROWS_PER_SPLIT = 200_000
+DEFAULT_ROWS_PER_SPLIT = 20_000
+
+# With this many splits per shuffle partition a key is spread evenly, so it gets no more.
+SPLITS_PER_PARTITION = 32
 
 # Bounds the broadcast list of hot keys at two numbers each. A key that misses the list is still
 # joined in full, and it holds less than a ten-thousandth of the rows.
@@ -48,6 +51,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """Materialized rows with an upper bound on their size, for use in one or more lookups."""
@@ -94,25 +101,16 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Shuffle join that deals the rows of each hot key into splits of a bounded size.
+    """Shuffle join that deals the rows of each hot key over many tasks.
 
     ``rows`` is read twice, first only for its keys. Only the table rows of hot keys are
     replicated. A row's split is a hash of its content, so a retried task deals the same way; for
     the same reason identical rows stay together and should be counted up beforehand.
     """
-    rows_per_split = int(
-        rows.sparkSession.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT))
-    )
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides, to hash alike")
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_split}) AS _splits"))
-        .where("_splits > 1")
-        .orderBy(F.desc("_splits"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
 
     def with_split(side: DataFrame, split: Column) -> DataFrame:
         return (
@@ -128,6 +126,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     return dealt.join(replicated.hint("merge"), ["_salted", *keys], how).drop("_salted")
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes of the largest keys, each with the number of splits that it needs."""
+    spark = rows.sparkSession
+    rows_per_split = int(spark.conf.get(ROWS_PER_SPLIT_SETTING, str(DEFAULT_ROWS_PER_SPLIT)))
+    most_splits = SPLITS_PER_PARTITION * shuffle_partitions(spark)
+    return (
+        rows.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.expr("count(*) AS size"))
+        .where(f"size > {rows_per_split}")
+        .orderBy(F.desc("size"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_hot_key", f"least(ceil(size / {rows_per_split}), {most_splits}) AS _splits")
+    )
+
+
 def rows_for(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a large table whose key is wanted. A few wanted keys spare it the shuffle."""
     return table.join(wanted.select(keys).distinct(), keys, "left_semi")

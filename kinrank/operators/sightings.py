@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.lineage import explode_ancestry, lineage_of, rank_label
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import lookup, shuffle_partitions
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, PATH_SCHEMA, RANKS, TAXONOMY, Hierarchy
 
@@ -115,6 +115,6 @@ def genus_pairs(counts: DataFrame, block_size: int = 1000) -> DataFrame:
     )
     # The join's input is tiny beside its output, so Spark must neither broadcast nor coalesce it.
     tile = [*RANKS, "left_block", "right_block"]
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(counts.sparkSession)
     pairs = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
     return pairs.select(*PATH, "relative_species", "relative_sightings")

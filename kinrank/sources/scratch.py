@@ -40,15 +40,17 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append((spark, path))
+    return path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving the block, remove the tables that were materialized inside it.
+    """On leaving the block, remove the scratch folders that were made inside it.
 
     This is for work that writes its results elsewhere, such as a job or one batch of a stream.
-    Outside any scope, tables stay, because a returned DataFrame may still read them.
+    Outside any scope they stay, because a returned DataFrame may still read them.
     """
     made: list[tuple[SparkSession, str]] = []
     token = _made_in_scope.set(made)
@@ -72,7 +74,6 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     spark = read_with or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    _made_in_scope.get([]).append((spark, path))
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table
