@@ -20,7 +20,11 @@ CONTEST = ["taxon", "relative_sightings"]
 
 
 def tied_relatives(counts: DataFrame) -> DataFrame:
-    """The paths whose best candidates bear several names, so that only the name decides."""
+    """The paths whose best candidates bear several names, so that only the name decides.
+
+    A tie is the set of names that have the relative's count in the shared taxon. It is the same
+    for every path of a contest, except that a path does not count its own name.
+    """
     matched, contenders = _matches_and_contenders(counts)
     names = materialize(contenders.withColumnRenamed("sightings", "relative_sightings").distinct())
     sizes = names.groupBy(CONTEST).agg(F.expr("count(*) AS names")).where("names > 1")

@@ -156,28 +156,10 @@ class ReidentificationStream(StoredStream):
         seen = self._seen.read()
         repeats = rows_for(seen, batch, ["change_id"])
         fresh = batch.join(repeats, "change_id", "left_anti")
-        originals = rows_for(self._snapshot, batch, ["record_id"])
-        differs = (F.expr(f"NOT {rank} <=> original[{index}]") for index, rank in enumerate(PATH))
-        effect = (
-            F.when(F.col("change_type") == "delete", "deleted")
-            .when(F.col("original").isNull(), "new_record")
-            .otherwise(F.coalesce(rank_label(first_depth(differs)), F.lit("unchanged")))
-        )
-        effects = materialize(
-            lookup(fresh, originals, ["record_id"], costly=True)
-            .withColumns({"change_date": F.to_date("changed_at"), "effect": effect})
-            .select(*self.keys, "change_id", "record_id")
-        )
-        record = [*self.keys, "record_id"]
-        counted = seen.select(record).distinct().withColumn("is_counted", F.lit(True))
-        additions = (
-            effects.groupBy(record)
-            .agg(F.expr("count(*) AS change_count"))
-            .join(rows_for(counted, effects, record), record, "left")
-            .selectExpr(*self.keys, "change_count", "if(is_counted, 0L, 1L) AS record_count")
-        )
+        effects = materialize(_effects(fresh, rows_for(self._snapshot, batch, ["record_id"])))
         totals = (
-            additions.unionByName(self.read())
+            self._additions(effects, seen)
+            .unionByName(self.read())
             .groupBy(self.keys)
             .agg(*(F.sum(name).alias(name) for name in ("change_count", "record_count")))
         )
@@ -186,3 +168,29 @@ class ReidentificationStream(StoredStream):
 
     def read(self) -> DataFrame:
         return self._totals.read()
+
+    def _additions(self, effects: DataFrame, seen: DataFrame) -> DataFrame:
+        """What new changes add to the totals. A record counts once per day and effect."""
+        record = [*self.keys, "record_id"]
+        counted = rows_for(seen.select(record).distinct(), effects, record)
+        return (
+            effects.groupBy(record)
+            .agg(F.expr("count(*) AS change_count"))
+            .join(counted.withColumn("is_counted", F.lit(True)), record, "left")
+            .selectExpr(*self.keys, "change_count", "if(is_counted, 0L, 1L) AS record_count")
+        )
+
+
+def _effects(changes: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each change with its day and its ``effect`` on the record's ``original`` path."""
+    differs = (F.expr(f"NOT {rank} <=> original[{index}]") for index, rank in enumerate(PATH))
+    effect = (
+        F.when(F.col("change_type") == "delete", "deleted")
+        .when(F.col("original").isNull(), "new_record")
+        .otherwise(F.coalesce(rank_label(first_depth(differs)), F.lit("unchanged")))
+    )
+    return (
+        lookup(changes, originals, ["record_id"], costly=True)
+        .withColumns({"change_date": F.to_date("changed_at"), "effect": effect})
+        .select("change_date", "effect", "change_id", "record_id")
+    )
