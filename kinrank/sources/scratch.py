@@ -5,11 +5,11 @@ lineage, lets later reads prune columns, and gives the optimizer a measured size
 otherwise compound estimates from one loop pass to the next.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +25,17 @@ _made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage.
 
-    Only a local session may fall back on a temporary folder, since the machines of a cluster
-    would each see a different one.
+    Only a local session may fall back on Spark's folder for temporary files, since the machines
+    of a cluster would each see a different one. No setting of the session is changed.
     """
     context = spark.sparkContext
-    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
-        return f"{shared.rstrip('/')}/kinrank-{context.applicationId}"
-    if context.getCheckpointDir() is None:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kinrank-"))
-    return context.getCheckpointDir()
+        spark_default = spark._jvm.System.getProperty("java.io.tmpdir")
+        shared = spark.conf.get("spark.local.dir", spark_default).partition(",")[0]
+    return f"{shared.rstrip('/')}/kinrank-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -77,3 +77,17 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its other tables are removed."""
+
+    @wraps(build)
+    def run(*args, **options) -> DataFrame:
+        outer = _made_in_scope.get([])
+        with scratch_scope():
+            result = materialize(build(*args, **options).select("*"))
+            outer.append(_made_in_scope.get().pop())
+        return result
+
+    return run
