@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.llm.documents import attach
+from kinrank.llm.documents import attach, without
 from kinrank.llm.postings import PositionalIndex
 from kinrank.llm.spans import with_reach
 from kinrank.llm.words import words_of
@@ -58,9 +58,14 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: in
 
     Null and empty texts have no words and are clean. Repeated rows each get the same values.
     """
+    return attach(documents, _findings(documents, benchmark, **options))
 
-    @keeps_only_result
-    def findings() -> DataFrame:
-        return contamination(PositionalIndex.build(documents), benchmark, **options)
 
-    return attach(documents, findings())
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """The rows that :func:`mark_contamination` finds clean, with their columns unchanged."""
+    return without(documents, _findings(documents, benchmark, **options).where("contaminated"))
+
+
+@keeps_only_result
+def _findings(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    return contamination(PositionalIndex.build(documents), benchmark, **options)

@@ -12,9 +12,13 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.sources.scratch import materialize
 
-def document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+
+def document_key(*also: str) -> Column:
+    """The key of a row. ``also`` names further columns that the findings depend on."""
+    content = F.xxhash64("text", *also, *map(F.isnull, also))
+    return F.struct("doc_id", content.alias("text_hash")).alias("key")
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -31,12 +35,20 @@ def unused_name() -> str:
     return f"column_{uuid.uuid4().hex}"
 
 
-def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def attach(documents: DataFrame, findings: DataFrame, *also: str, how: str = "left") -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``key``; null where none."""
     own_key = unused_name()
     added = [column for column in findings.columns if column != "key"]
-    keyed = documents.withColumn(own_key, document_key()).drop(*added)
-    return keyed.join(findings.withColumnRenamed("key", own_key), own_key, "left").drop(own_key)
+    keyed = documents.withColumn(own_key, document_key(*also)).drop(*added)
+    return keyed.join(findings.withColumnRenamed("key", own_key), own_key, how).drop(own_key)
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not among the rejected, with their columns unchanged.
+
+    The keys are written out first, so that Spark knows their size when it chooses the join.
+    """
+    return attach(documents, materialize(rejected.select("key")), how="left_anti")
 
 
 def type_of(rows: DataFrame, column: str) -> str:

@@ -25,6 +25,17 @@ def prose(seed: int, words: int) -> str:
     return " ".join(text[:words])
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose deliberately spoilt in one of four ways."""
+    own = prose(seed, words).split()
+    return [
+        "!! ".join(own).upper(),
+        " | ".join(own),
+        "$$$ ".join(own),
+        " ".join(word for word in own[::20] for _ in range(20)),
+    ][seed % 4]
+
+
 def table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
     records = [dict(zip(columns, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
@@ -53,7 +64,7 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns named like those that operators work with, and one of an awkward name and type."""
+    """Add columns named like those that operators work with, and one of awkward name and type."""
     common = ["key", "start", "end", "count", "size"]
     clashing = rows.withColumns({name: F.lit("mine") for name in [*common, *names]})
     return clashing.withColumn("odd.name", F.create_map(F.lit(1), F.lit(2)))
