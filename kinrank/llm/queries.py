@@ -2,12 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.llm import recipe
 from kinrank.llm.decontamination import mark_contamination
+from kinrank.llm.licenses import scan_licenses
+from kinrank.llm.main_text import extract_main_text
+from kinrank.llm.mixing import plan_mix
+from kinrank.llm.neighbours import nearest_neighbours
+from kinrank.llm.pii import replace_pii
+from kinrank.llm.quality import score_quality
 from kinrank.llm.repeats import remove_repeats
 from kinrank.llm.simhash import near_duplicate_classes
+from kinrank.llm.url_filter import judge_urls
 from kinrank.sources.tables import load_table
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    extracted = extract_main_text(load_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated 400-byte strings go, and a digest of the rest."""
     return remove_repeats(load_table(spark, data_dir, "documents"), length=400).selectExpr(
@@ -19,8 +39,15 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of the held-out fifth."""
+    labels = recipe.training_labels(load_table(spark, data_dir, "labels"))
+    scored = score_quality(load_table(spark, data_dir, "documents"), labels, threshold=0.3)
+    return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a 13-word window of the benchmark, and of which items."""
+    """How many words of each document lie in a 13-word window of which benchmark items."""
     documents = load_table(spark, data_dir, "documents")
     listed = "array_join(sort_array(cast(item_ids AS array<string>)), ',')"
     return mark_contamination(documents, load_table(spark, data_dir, "benchmark")).selectExpr(
@@ -33,9 +60,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where."""
+    scanned = scan_licenses(load_table(spark, data_dir, "documents"))
+    return scanned.selectExpr("doc_id", "size(licenses) > 0 AS has_license", "licenses", "matches")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by its host's reputation."""
+    return judge_urls(load_table(spark, data_dir, "pages"), recipe.URL_RULES)
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash and its class of near duplicates, linked at up to 2 differing bits."""
+    """Each document's SimHash, and its class of near duplicates linked at up to 2 bits."""
     documents = load_table(spark, data_dir, "documents")
-    return near_duplicate_classes(documents, shingle_words=3, radius=2).selectExpr(
+    classes = near_duplicate_classes(documents, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
+    return classes.selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and where they were put."""
+    documents = load_table(spark, data_dir, "documents")
+    return replace_pii(documents, recipe.pii_secret(spark), report="entities").selectExpr(
+        "doc_id", "text", "bigint(size(entities)) AS n_entities", "entities"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus."""
+    documents = load_table(spark, data_dir, "documents")
+    return plan_mix(documents, recipe.source_weights(documents), recipe.MIX).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+    )
