@@ -12,26 +12,18 @@ from pyspark.sql.types import StructType
 from kinrank.functions.geo import CELL, grid_cell
 from kinrank.operators.geography import located_sightings
 from kinrank.operators.joins import LookupTable, lookup
+from kinrank.operators.ranking import numbered
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import RANKS
 
 FAMILY = RANKS[:5]
 
-# Each family is one dimension. Should there be more than this, which is more than science has
-# named, those that weigh least are hashed with a random sign into as many further dimensions.
-# That keeps distances right on average, and bounds the size of the cluster centres.
-OWN_DIMENSIONS = 50_000
-
 # The globe has some 65,000 cells, too few for one run to keep a cluster busy.
 PARALLEL_RUNS = 5
 
 
 def cluster_regions(
-    occurrences: DataFrame,
-    regions: int = 8,
-    min_sightings: int = 20,
-    restarts: int = 10,
-    own_dimensions: int = OWN_DIMENSIONS,
+    occurrences: DataFrame, regions: int = 8, min_sightings: int = 20, restarts: int = 10
 ) -> DataFrame:
     """Assign every cell with enough ``sightings`` a ``region_no``, by k-means on its profile.
 
@@ -49,7 +41,7 @@ def cluster_regions(
     if not cells.size:
         return cells.rows.withColumn("region_no", F.lit(1))
     shares = lookup(tallies, cells, CELL, "inner").withColumn("share", F.expr("seen / sightings"))
-    profiles = materialize(_profiles(shares, own_dimensions))
+    profiles = materialize(_profiles(shares))
     # Spark's k-means fails if it is asked for more clusters than there are different points.
     clusters = min(regions, profiles.select(F.xxhash64("profile")).distinct().count())
     if clusters == 1:
@@ -64,27 +56,13 @@ def cluster_regions(
     return best.transform(profiles).selectExpr(*CELL, "sightings", "prediction + 1 AS region_no")
 
 
-def _profiles(shares: DataFrame, own_dimensions: int) -> DataFrame:
-    """One vector per cell, in a fixed order, on which the seeded runs depend."""
-    leading = LookupTable.of(
-        shares.groupBy(FAMILY)
-        .agg(F.expr("round(sum(share * share), 9) AS weight"))
-        .orderBy(F.desc("weight"), *FAMILY)
-        .limit(own_dimensions)
-        .agg(F.sort_array(F.collect_list(F.struct(*FAMILY))).alias("families"))
-        .selectExpr("posexplode(families) AS (own, ranks)")
-        .select("ranks.*", "own"),
-        families=F.count("*"),
-    )
-    families = leading.totals.families
-    size = families if families < own_dimensions else 2 * own_dimensions
-    family = ", ".join(FAMILY)
-    dimension = f"coalesce(own, {own_dimensions} + int(pmod(xxhash64({family}), {own_dimensions})))"
-    sign = f"if(own IS NULL AND hash({family}) < 0, -1, 1)"
+def _profiles(shares: DataFrame) -> DataFrame:
+    """One vector per cell, with a dimension per family. Seeded runs depend on the fixed order."""
+    families = numbered(shares.select(FAMILY).distinct(), FAMILY, into="dimension")
+    families = LookupTable.of(families, dimensions=F.count("*"))
+    size = families.totals.dimensions
     return (
-        lookup(shares, leading, FAMILY, costly=True)
-        .groupBy(*CELL, "sightings", F.expr(f"{dimension} AS dimension"))
-        .agg(F.expr(f"sum({sign} * seen) / sightings AS share"))
+        lookup(shares, families, FAMILY, costly=True)
         .groupBy(*CELL, "sightings")
         .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS parts"))
         .withColumn("profile", _sparse_vector(size, "parts.dimension", "parts.share"))

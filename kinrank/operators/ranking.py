@@ -80,3 +80,11 @@ class SlicedWindow:
             .where("_carry IS NOT NULL")
         )
         return sliced.join(F.broadcast(carries), self._slice_key, "left")
+
+
+def numbered(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
+    """Number all rows from 0 in the given order, without bringing them into one task."""
+    in_order = SlicedWindow(["_all"], order)
+    sliced = in_order.slice(rows.withColumn("_all", F.lit(0)))
+    counted = in_order.with_running_sum(sliced, F.lit(1), into)
+    return counted.select(*rows.columns, (F.col(into) - 1).alias(into))
