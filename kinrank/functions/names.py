@@ -12,12 +12,14 @@ PLACEHOLDERS = ["", "na", "null"]
 def tidy(name: Column) -> Column:
     """The name in Unicode form NFC, with single spaces between its words and none around them.
 
-    Spark SQL has no normalisation function, but it ships with the ICU library, which has.
+    Spark SQL has no normalisation function, but it ships with the ICU library, which has. That
+    call is slow, and needless for ASCII.
     """
     composed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False)
     )
-    return F.when(name.isNotNull(), F.trim(F.regexp_replace(composed, WHITE_SPACE, " ")))
+    composed = F.when(F.octet_length(name) > F.length(name), composed).otherwise(name)
+    return F.trim(F.regexp_replace(composed, WHITE_SPACE, " "))
 
 
 def normal_form(name: Column) -> Column:

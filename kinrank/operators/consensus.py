@@ -9,12 +9,15 @@ from kinrank.operators.checklist import accepted_names
 from kinrank.operators.deliveries import delivered_counts
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.quality import MISSPELLING_RATIO, likely_misspellings
-from kinrank.operators.sightings import drop_incomplete
+from kinrank.operators.relatives import closest_relative
+from kinrank.operators.sightings import is_complete
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, RANKS
 
 ANCHOR = ["kingdom", "genus"]
 MIDDLE_RANKS = RANKS[1:-1]
+# What a name must share with its correction. The genus may be misspelt along with the name.
+KIN = ["kingdom", "family"]
 
 
 def filings(occurrences: DataFrame, lines: DataFrame) -> DataFrame:
@@ -42,13 +45,14 @@ def consensus_counts(filed: DataFrame, taxa: DataFrame) -> DataFrame:
     """Merge filings into one path per species.
 
     1. Every name is written the conventional way, and placeholders become null.
-    2. A species name that the checklist lacks is corrected to one that is an edit away, if that
-       one is listed and at least as common, or else ten times as common.
+    2. A species name that the checklist lacks is corrected to one of the same kingdom and family
+       that is an edit away, if that one is listed and at least as common, or ten times as common.
     3. A synonym becomes its current name, provided the checklist gives exactly one.
     4. The sightings of a species vote on its kingdom and genus.
     5. The sightings of a genus vote on the ranks in between, so its species stay together.
 
-    A species for which no filing gives both kingdom and genus cannot be placed and is left out.
+    Every sighting of a named species is kept. If no filing gives both its kingdom and its genus,
+    the species stays *unplaced*, with a null there.
 
     Returns:
         The path and its ``sightings``, with the number of ``merged_paths`` and
@@ -69,7 +73,7 @@ def consensus_counts(filed: DataFrame, taxa: DataFrame) -> DataFrame:
         )
     )
     anchored = lookup(renamed.drop(*ANCHOR), _vote(renamed, ["species"], ANCHOR), ["species"])
-    anchored = materialize(drop_incomplete(anchored, ANCHOR))
+    anchored = materialize(anchored)
     species = anchored.groupBy(*ANCHOR, "species").agg(
         F.expr("sum(sightings) AS sightings"),
         F.expr("count(*) AS merged_paths"),
@@ -80,26 +84,39 @@ def consensus_counts(filed: DataFrame, taxa: DataFrame) -> DataFrame:
     )
 
 
+def consensus_relatives(filed: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The search on the consensus. Unplaced species take no part, and are listed as unmatched."""
+    counts = materialize(consensus_counts(filed, taxa))
+    placed = counts.where(is_complete(ANCHOR))
+    unplaced = counts.where(~is_complete(ANCHOR)).withColumn("relative_sightings", F.lit(0))
+    return closest_relative(placed, seekers=placed).unionByName(unplaced, allowMissingColumns=True)
+
+
 def _renamings(tidied: DataFrame, taxa: DataFrame) -> DataFrame:
     """The misspelt and outdated ``species`` names, each with its ``new_species``."""
     current = F.expr(
         """CASE WHEN any(hops = 0) THEN NULL
                 WHEN min(final_name) = max(final_name) THEN min(final_name) END"""
     )
+    # A chain of synonyms may pass through any rank, but only these name a species.
+    species_name = F.expr("if(taxon_rank IN ('species', 'subspecies'), taxon_name, NULL)")
     listed = LookupTable.of(
-        accepted_names(taxa.where("taxon_rank = 'species'"))
+        accepted_names(taxa.withColumn("taxon_name", species_name))
+        .where("taxon_name IS NOT NULL")
         .withColumn("species", conventional(F.col("taxon_name")))
         .groupBy("species")
         .agg(current.alias("current"))
         .withColumn("current", conventional(F.col("current")))
     )
+    main_filing = F.max(F.struct(is_complete(KIN), "sightings", *KIN)).alias("main")
     names = materialize(
         tidied.groupBy("species")
-        .agg(F.expr("sum(sightings) AS sightings"))
+        .agg(F.expr("sum(sightings) AS sightings"), main_filing)
+        .select("species", "sightings", *(f"main.{rank}" for rank in KIN))
         .join(listed.rows.selectExpr("species", "true AS is_listed"), "species", "left")
         .withColumn("sightings", F.expr(f"sightings * if(is_listed, {MISSPELLING_RATIO}, 1)"))
     )
-    misspelt = likely_misspellings(names, within=(), suspect_where="is_listed IS NULL")
+    misspelt = likely_misspellings(names, within=KIN, suspect_where="is_listed IS NULL")
     corrected = names.join(misspelt, "species", "left").selectExpr(
         "species", "coalesce(suggested_species, species) AS corrected"
     )

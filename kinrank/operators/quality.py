@@ -9,13 +9,16 @@ from kinrank.functions.keys import DIGEST_FIELDS, digest
 from kinrank.functions.lineage import lineage_of, unpack_lineage
 from kinrank.functions.names import normal_form
 from kinrank.operators.diversity import taxon_totals
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.sightings import is_complete
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, RANKS
 
 MISSPELLING_RATIO = 10
 
+# Into how many stretches one step cuts a name. Ordinary names need a single step.
+STRETCHES = 64
+
 
 def ingest_loss_by_dataset(occurrences: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per dataset, the records that the ingest keeps and the species that it loses altogether."""
@@ -150,9 +153,9 @@ def likely_misspellings(
     """The species one edit away from another of their group with ``ratio`` times the sightings.
 
     Names are not compared with each other. Two names are one edit apart exactly if they share a
-    *template*: a position together with what remains of a name without the character there.
-    Position 0 stands for the whole name. Templates travel as digests, and only the best correction
-    of each is joined.
+    *template*: the text before and the text after one character, or one gap between characters.
+    Templates travel as digests and names as numbers, and only the best correction of each template
+    is joined.
 
     Args:
         within: The columns that a species and its correction must share.
@@ -161,36 +164,62 @@ def likely_misspellings(
     if ratio < 2:
         raise ValueError("A correction must be at least twice as common as the misspelling")
     names = _with_counts_at_similar_length(materialize(counts), within, ratio)
-    names = names.withColumn("group", digest(*within))
-    shortened = F.expr("concat(left(species, position - 1), substring(species, position + 1))")
-    replaced = digest("group", "position", shortened)
-    inserted = digest("group", "position", "species")
-    deleted = digest("group", F.lit(0), shortened)
-    corrections = (
-        names.where(f"sightings >= {ratio} * rarest")
-        .selectExpr("*", "explode(sequence(1, length + 1)) AS position")
-        .select(
-            F.inline(F.array(replaced, inserted, deleted)),
-            F.expr("struct(-sightings AS minus_sightings, species) AS correction"),
-        )
-        .groupBy(DIGEST_FIELDS)
-        .agg(F.expr("min(correction) AS correction"))
-    )
-    return (
-        names.where(f"{ratio} * sightings <= commonest")
-        .where(suspect_where)
-        .selectExpr("*", "explode(sequence(0, length)) AS position")
-        .withColumn("template", replaced)
-        .select(*counts.columns, "template.*")
+    # Numbered in this order, the best of several corrections has the smallest number.
+    names = names.orderBy(F.desc("sightings"), "species")
+    names = names.withColumn("number", F.monotonically_increasing_id())
+    names = LookupTable.of(names, longest=F.max("length"))
+
+    def templates(condition: str) -> DataFrame:
+        return _templates(names.rows.where(condition), within, names.totals.longest or 0)
+
+    corrections = templates(f"sightings >= {ratio} * rarest").groupBy(DIGEST_FIELDS)
+    corrections = corrections.agg(F.expr("min(number) correction"), F.expr("max(sightings) most"))
+    corrected = (
+        templates(f"{ratio} * sightings <= commonest AND ({suspect_where})")
         # Spark does not foresee the growth from explode, and would take this side for a small one.
         .join(corrections.hint("merge"), DIGEST_FIELDS)
-        .where(f"-correction.minus_sightings >= {ratio} * sightings")
-        .groupBy(counts.columns)
-        .agg(
-            F.expr("min(correction).species AS suggested_species"),
-            F.expr("-min(correction).minus_sightings AS suggested_sightings"),
-        )
+        .where(f"most >= {ratio} * sightings")
+        .groupBy("number")
+        .agg(F.expr("min(correction) AS correction"))
     )
+    suggestions = names.view(
+        "number AS correction", "species AS suggested_species", "sightings AS suggested_sightings"
+    )
+    misspelt = names.rows.join(corrected, "number")
+    return lookup(misspelt, suggestions, ["correction"], costly=True).select(
+        *counts.columns, "suggested_species", "suggested_sightings"
+    )
+
+
+def _templates(names: DataFrame, within: Sequence[str], longest: int) -> DataFrame:
+    """The digests of all templates of each name, with the name's ``number`` and ``sightings``.
+
+    Hashing a whole name for each position would be quadratic. Instead each step cuts the ``open``
+    text into stretches, and folds what lies around a stretch into its digest, until only the
+    ``hole`` of one character or none is open.
+    """
+    rows = names.select(
+        "number",
+        "sightings",
+        digest(*within).alias("template"),
+        F.col("species").alias("open"),
+        F.expr("explode(array(0, 1)) AS hole"),
+    ).where("hole <= length(open)")
+    narrowed = {
+        "template": digest(
+            "template", F.expr("left(open, at)"), F.expr("substring(open, at + step + hole)")
+        ),
+        "open": F.expr("substring(open, at + 1, step + hole - 1)"),
+    }
+    positions = 1
+    while positions <= longest:
+        rows = (
+            rows.withColumn("step", F.expr(f"int((length(open) - hole) DIV {STRETCHES} + 1)"))
+            .withColumn("at", F.expr("explode(sequence(0, length(open) - hole, step))"))
+            .withColumns(narrowed)
+        )
+        positions *= STRETCHES
+    return rows.select("number", "sightings", "template.*")
 
 
 def _with_counts_at_similar_length(
@@ -199,7 +228,7 @@ def _with_counts_at_similar_length(
     """Add the ``rarest`` and ``commonest`` count among a group's names of about the same length.
 
     Where the two are too close for any correction, the names are dropped before their templates
-    are made. That is the usual fate of a very long name, whose templates would cost the most.
+    are made. That spares most of the work in genera whose species are all rare.
     """
     keys = [*within, "length"]
     measured = counts.withColumn("length", F.length("species"))

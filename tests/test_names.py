@@ -6,7 +6,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from kinrank.functions.names import normal_form
-from kinrank.operators.consensus import consensus_counts, filings
+from kinrank.operators.consensus import consensus_counts, consensus_relatives, filings
 from kinrank.operators.quality import likely_misspellings
 from kinrank.taxonomy import RANK_LABELS
 from tests.helpers import assert_same_rows
@@ -26,7 +26,7 @@ def test_normal_forms_agree_with_python(spark):
 
 
 def test_an_edit_is_found_anywhere_in_a_name_of_any_length(spark):
-    long = "ab" * 1500
+    long = "ab" * 50_000
     counts = {
         "Aus bus": 10,
         "us bus": 1,
@@ -36,6 +36,9 @@ def test_an_edit_is_found_anywhere_in_a_name_of_any_length(spark):
         "Aus bux": 2,
         long + "c": 10,
         long + "d": 1,
+        long[:64_001] + "é" + long[64_001:] + "c": 1,
+        long[:4096] + long[4097:] + "c": 1,
+        "b" + long[1:] + "d": 1,
         "x": 10,
         "": 1,
         "y" * 1_000_000: 50,
@@ -45,6 +48,8 @@ def test_an_edit_is_found_anywhere_in_a_name_of_any_length(spark):
     assert dict(found.collect()) == {
         **dict.fromkeys(["us bus", "Aus bus\N{MUSHROOM}", "Aus Bus"], "Aus bus"),
         long + "d": long + "c",
+        long[:64_001] + "é" + long[64_001:] + "c": long + "c",
+        long[:4096] + long[4097:] + "c": long + "c",
         "": "x",
     }
 
@@ -92,3 +97,29 @@ def test_consensus_merges_variants_but_not_distinct_species(spark):
             (*path("K P - - F Bus Bus solus").values(), 2, 2, 2),
         ],
     )
+
+
+def test_consensus_keeps_strangers_apart_follows_any_rank_and_loses_no_sighting(spark):
+    filed = {
+        "Animalia P C O F Larus Larus major": 50,
+        "Plantae P C O F Carus Carus major": 1,
+        "Animalia P C O F Larus Larus vetus": 4,
+        "- - - - - - Homeless one": 3,
+        "Animalia - - - - - Homeless two": 2,
+    }
+    checklist = [
+        (1, None, "species", "Larus major"),
+        (2, 3, "species", "Larus vetus"),
+        (3, 1, "subspecies", "Larus major vetus"),
+    ]
+    columns = ["taxon_id", "accepted_id", "taxon_rank", "taxon_name"]
+    rows = consensus_relatives(
+        frame(spark, "counts", ({**path(text), "sightings": n} for text, n in filed.items())),
+        frame(spark, "taxa", (dict(zip(columns, taxon)) for taxon in checklist)),
+    ).collect()
+    assert {row.species: (row.sightings, row.relative_sightings) for row in rows} == {
+        "Larus major": (54, 0),
+        "Carus major": (1, 0),
+        "Homeless one": (3, 0),
+        "Homeless two": (2, 0),
+    }
