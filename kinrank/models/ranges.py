@@ -1,26 +1,26 @@
 """Where rarely seen species are likely to live.
 
-A handful of sightings marks a few spots, but not a range. The model widens them from two kinds
-of *source*, each a distribution over one-degree cells: the surroundings of each own sighting, and
-the range of each of the closest well-observed relatives, since relatives tend to live in the same
-parts of the world. A cell scores by the source that speaks most strongly for it. A path's best
-cells are therefore all among the best cells of its sources, and no others need to be scored.
+A handful of sightings marks a few spots, but not a range. The model adds up two kinds of evidence,
+each a distribution over one-degree cells: the surroundings of each own sighting, and the blended
+ranges of the path's *panel*, its closest well-observed relatives. How much the panel counts is
+fitted: it is the weight that best foretells one past year from the years before.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import CELL, grid_cell, is_located
-from kinrank.operators.joins import lookup
+from kinrank.models.split import HOLD_OUT_YEAR, published_before
+from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.matches import RARE_BELOW, WELL_OBSERVED_FROM
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import Rule, top_relatives, with_path_ids
 from kinrank.operators.sightings import drop_incomplete
-from kinrank.sources.scratch import materialize
+from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.taxonomy import PATH
 
-# The closest relative counts for this much of one own sighting, and the n-th closest for 1/n of it.
-BORROWED_SIGHTINGS = 0.3
+# How many own sightings the panel may count for. The first only breaks ties and fills up.
+BORROWING_WEIGHTS = [0.001, 0.03, 0.1, 0.3, 1.0, 3.0]
 
 # A sighting keeps this share for its own cell. The rest goes to the cells within reach, by their
 # distance (a bell curve of this spread) and by how much is recorded there at all.
@@ -28,27 +28,82 @@ OWN_CELL_SHARE = 0.2
 REACH_DEGREES = 5
 SPREAD_DEGREES = 4
 
+# The panel of a path without donors. Its range is that of all sightings.
+EVERYONE = -1
 
-def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) -> DataFrame:
-    """The likeliest one-degree cells of every rare path.
+
+def predict_ranges(
+    occurrences: DataFrame, cells: int = 20, donors: int = 3, borrowing: float | None = None
+) -> DataFrame:
+    """The likeliest one-degree cells of every rare path, provided that any sighting is located.
 
     Args:
         cells: How many cells to list per path.
-        donors: How many relatives to borrow from.
+        donors: How many relatives to borrow from. The n-th closest has 1/n of the first's say.
+        borrowing: For how many own sightings they count together. By default it is fitted on the
+            last year before the hold-out year.
 
     Returns:
-        The path, its ``sightings``, and by ``place``: the cell, its ``score`` from 0 to 1, and the
-        ``donor_species`` that the score was borrowed from, or null if it rests on the path's own
-        sightings. A path with neither a located sighting nor a donor has no rows.
+        The path, its ``sightings``, and by ``place``: the cell, its ``score`` from 0 to 1, and
+        the ``borrowed_share`` of that score.
     """
+    if borrowing is None:
+        hits = hits_by_borrowing(occurrences, HOLD_OUT_YEAR - 1, cells, donors)
+        borrowing = max(hits, key=hits.get)
+    paths, evidence = _evidence(_tallies(occurrences), cells, donors)
+    return (
+        evidence.withColumn("place", _place(borrowing))
+        .where(f"place <= {cells}")
+        .join(paths, "path_id")
+        .selectExpr(
+            *PATH,
+            "sightings",
+            "place",
+            *CELL,
+            f"try_divide(own + {borrowing}D * lent, located + {borrowing}D) AS score",
+            f"try_divide({borrowing}D * lent, own + {borrowing}D * lent) AS borrowed_share",
+        )
+    )
+
+
+@scratch_scope()
+def hits_by_borrowing(
+    occurrences: DataFrame, year: int, cells: int = 20, donors: int = 3
+) -> dict[float, int]:
+    """For each weight, how many of a year's sightings lie in the cells predicted before it."""
+    before = published_before(year)
+    paths, evidence = _evidence(_tallies(occurrences.where(before)), cells, donors)
+    later = _tallies(occurrences.where(~before & published_before(year + 1)))
+    later = materialize(lookup(later, paths, PATH, "inner").select("path_id", *CELL, "seen"))
+    tested = evidence.join(later, "path_id", "left_semi").join(later, ["path_id", *CELL], "left")
+    places = tested.select("seen", F.array(*map(_place, BORROWING_WEIGHTS)).alias("places"))
+    hits = (f"sum(if(places[{n}] <= {cells}, seen, 0))" for n in range(len(BORROWING_WEIGHTS)))
+    return dict(zip(BORROWING_WEIGHTS, (n or 0 for n in places.selectExpr(*hits).first())))
+
+
+def _place(borrowing: float) -> Column:
+    weight = F.col("own") + borrowing * F.col("lent")
+    return F.row_number().over(Window.partitionBy("path_id").orderBy(weight.desc(), *CELL))
+
+
+def _tallies(occurrences: DataFrame) -> DataFrame:
+    """How often each path was ``seen`` in each cell, which is null for unlocated sightings."""
     cell = {name: F.when(is_located(), value) for name, value in grid_cell().items()}
-    tallies = materialize(
+    return materialize(
         drop_incomplete(occurrences)
         .withColumns(cell)
         .withColumn("cell_longitude", _wrapped(F.col("cell_longitude")))
         .groupBy(*PATH, *CELL)
         .agg(F.expr("count(*) AS seen"))
     )
+
+
+def _evidence(tallies: DataFrame, cells: int, donors: int) -> tuple[DataFrame, DataFrame]:
+    """All paths, and for each cell that could be among a rare one's best, ``own`` and ``lent``.
+
+    Away from a path's own sightings only its panel speaks, so no cells but the panel's best can
+    win there. A path thus has a bounded number of rows, however wide its donors' ranges are.
+    """
     paths = with_path_ids(
         tallies.groupBy(PATH).agg(
             F.expr("sum(seen) AS sightings"),
@@ -56,52 +111,52 @@ def predict_ranges(occurrences: DataFrame, cells: int = 20, donors: int = 3) ->
         )
     )
     seen = materialize(lookup(drop_incomplete(tallies, CELL), paths, PATH).drop(*PATH))
-    borrowed_say = sum(BORROWED_SIGHTINGS / place for place in range(1, donors + 1))
-    likeliest = Window.partitionBy("path_id").orderBy(F.desc("best.weight"), *CELL)
-    return (
-        _sources(paths, seen, cells, donors)
-        # A path has only a few sources, and this one shuffle serves all the steps below.
+    rare, lent = _panels(paths, seen, donors)
+    origins = seen.where(F.col("sightings") < RARE_BELOW).select(
+        "path_id", "seen", F.struct(*CELL).alias("origin")
+    )
+    around = lookup(origins, _surroundings(seen), ["origin"], "inner")
+    ranked = lent.rows.select("panel", F.struct(-F.col("lent"), *CELL).alias("cell"))
+    cores = first_per_group(ranked, ["panel"], "cell", cells, into="core")
+    afar = lookup(rare, cores, ["panel"], "inner").selectExpr("path_id", "inline(core)")
+    candidates = (
+        around.selectExpr("path_id", *CELL, "seen * share AS own")
+        .union(afar.selectExpr("path_id", *CELL, "0D AS own"))
         .repartition("path_id")
-        .selectExpr("path_id", "say", "donor_species", "inline(core)")
         .groupBy("path_id", *CELL)
-        .agg(F.expr("max(struct(-minus_share * say AS weight, donor_species)) AS best"))
-        .withColumn("place", F.row_number().over(likeliest))
-        .where(f"place <= {cells}")
-        .join(paths, "path_id")
-        .selectExpr(
-            *PATH,
-            "sightings",
-            "place",
-            *CELL,
-            f"best.weight / (located + {borrowed_say}D) AS score",
-            "best.donor_species",
-        )
+        .agg(F.expr("sum(own) AS own"))
+        .join(rare, "path_id")
     )
+    return paths, lookup(candidates, lent, ["panel", *CELL], costly=True).fillna({"lent": 0.0})
 
 
-def _sources(paths: DataFrame, seen: DataFrame, cells: int, donors: int) -> DataFrame:
-    """One row per rare path and source, with the source's ``say`` and best cells as ``core``."""
-    is_rare, can_lend = F.col("sightings") < RARE_BELOW, F.col("located") >= WELL_OBSERVED_FROM
-
-    def cores(shares: DataFrame, source: str) -> DataFrame:
-        cell = F.struct(F.expr("-share AS minus_share"), *CELL).alias("cell")
-        return first_per_group(shares.select(source, cell), [source], "cell", cells, into="core")
-
-    own = seen.where(is_rare).select(
-        "path_id", F.struct(*CELL).alias("origin"), F.expr("double(seen) AS say")
-    )
-    loans = top_relatives(
-        paths.where(can_lend), donors, Rule(candidates="all"), seekers=paths.where(is_rare)
-    ).selectExpr(
-        "path_id",
-        "relative_id AS donor",
-        "relative_species AS donor_species",
-        f"{BORROWED_SIGHTINGS}D / place AS say",
+def _panels(paths: DataFrame, seen: DataFrame, donors: int) -> tuple[DataFrame, LookupTable]:
+    """Each rare path's ``panel``, and the share ``lent`` to each cell by each panel."""
+    rare = paths.where(F.col("sightings") < RARE_BELOW)
+    lenders = paths.where(F.col("located") >= WELL_OBSERVED_FROM)
+    chosen = materialize(
+        top_relatives(lenders, donors, Rule(candidates="all"), seekers=rare)
+        .groupBy("path_id")
+        .agg(F.expr("sort_array(collect_list((place, relative_id))) AS donors"))
     )
-    ranges = seen.where(can_lend).selectExpr("path_id AS donor", *CELL, "seen / located AS share")
-    return lookup(own, cores(_surroundings(seen), "origin"), ["origin"]).unionByName(
-        lookup(loans, cores(ranges, "donor"), ["donor"], costly=True), allowMissingColumns=True
+    panels = LookupTable.of(chosen.groupBy("donors").agg(F.expr("min(path_id) AS panel")))
+    members = rare.select("path_id").join(lookup(chosen, panels, ["donors"]), "path_id", "left")
+
+    cell_shares = F.collect_list(F.struct(*CELL, F.expr("seen / located AS share")))
+    ranges = seen.where(F.col("located") >= WELL_OBSERVED_FROM).groupBy("path_id")
+    ranges = ranges.agg(cell_shares.alias("cells")).withColumnRenamed("path_id", "relative_id")
+    all_say = "aggregate(donors, 0D, (say, donor) -> say + 1 / donor.place) AS all_say"
+    seats = panels.rows.selectExpr("panel", all_say, "inline(donors)")
+    blended = (
+        lookup(seats, ranges, ["relative_id"])
+        .selectExpr("panel", "place", "all_say", "inline(cells)")
+        .groupBy("panel", *CELL)
+        .agg(F.expr("sum(share / place / all_say) AS lent"))
     )
+    everyone = F.sum("seen") / F.lit(seen.agg(F.sum("seen")).first()[0])
+    overall = seen.groupBy(F.lit(EVERYONE).cast("long").alias("panel"), *CELL).agg(everyone)
+    members = members.select("path_id", "panel").fillna({"panel": EVERYONE})
+    return materialize(members), LookupTable.of(blended.union(overall))
 
 
 def _surroundings(seen: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ The random number of a record is a seeded hash of its id, so it depends neither
 the rows nor on how they are partitioned.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import closest_relative
-from kinrank.operators.results import rank_counts
 from kinrank.operators.sightings import drop_incomplete, species_counts
 from kinrank.sources.scratch import materialize
-from kinrank.taxonomy import NO_RANK, PATH
+from kinrank.taxonomy import NO_RANK, PATH, RANKS, TAXONOMY
+
+FAMILY = RANKS[:5]
 
 
 def sample_per_species(occurrences: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -30,35 +32,60 @@ def sample_per_species(occurrences: DataFrame, size: int = 20, seed: int = 0) ->
 
 
 def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """Run the search on a random fraction of the records, as a preview of the full run.
+    """Run the search on a random sample, as a preview of the full run.
 
-    A sample misses rare species, so it finds fewer paths and somewhat more distant matches than
-    the full data would; answers with many sampled sightings are the ones to rely on.
+    A sample of single records misses rare species, and so makes matches look more distant than
+    they are. The preview therefore *surveys* a random ``fraction`` of the families in full, and
+    takes the same fraction of the other records to find the candidates beyond them. Only surveyed
+    paths, whose matches in genus and family are exact, enter the match-rank report.
 
     Returns:
-        One row per sampled path with its relative. ``estimated_sightings`` and
-        ``estimated_relative_sightings`` scale the sampled counts up, and ``standard_error``
-        belongs to the former. ``shared_rank`` (``None`` if unmatched), ``rank_species`` and
-        ``rank_share`` repeat the path's line of the match-rank report.
+        One row per sampled path with its relative, and whether it ``is_surveyed``.
+        ``estimated_sightings`` and ``estimated_relative_sightings`` scale the sampled counts up,
+        and ``standard_error`` belongs to the former. ``rank_species``, ``rank_share`` and its
+        standard error ``rank_share_error`` estimate the line of the full report for the path's
+        ``shared_rank`` (``None`` if unmatched); they are null if no family was drawn.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    sample = occurrences.where(F.pmod(_lottery_number(seed), F.lit(2**32)) < fraction * 2**32)
-    answers = materialize(closest_relative(species_counts(sample)).fillna({"shared_rank": NO_RANK}))
-    report = LookupTable.of(rank_counts(answers), paths=F.sum("species_count"))
-    rank_species = F.col("species_count")
-    return lookup(answers, report, ["shared_rank"]).select(
+
+    def is_drawn(number: Column) -> Column:
+        return F.pmod(number, F.lit(2**32)) < fraction * 2**32
+
+    is_surveyed = is_drawn(F.xxhash64(F.lit(seed), *FAMILY))
+    sampled, chance = F.col("sightings"), F.when(is_surveyed, 1.0).otherwise(fraction)
+    counts = species_counts(occurrences.where(is_surveyed | is_drawn(_lottery_number(seed))))
+    counts = counts.select(
         *PATH,
-        F.col("sightings").alias("sampled_sightings"),
-        (F.col("sightings") / fraction).alias("estimated_sightings"),
-        (F.sqrt(F.col("sightings") * (1 - fraction)) / fraction).alias("standard_error"),
-        "relative_species",
-        "shared_rank",
-        "shared_taxon",
-        (F.col("relative_sightings") / fraction).alias("estimated_relative_sightings"),
-        rank_species.alias("rank_species"),
-        (rank_species / F.lit(report.totals.paths)).alias("rank_share"),
+        sampled.alias("sampled_sightings"),
+        is_surveyed.alias("is_surveyed"),
+        F.round(sampled / chance).cast("long").alias("sightings"),
+        (F.sqrt(sampled * (1 - chance)) / chance).alias("standard_error"),
     )
+    answers = materialize(closest_relative(counts).fillna({"shared_rank": NO_RANK}))
+    line = _report_line(answers.where("is_surveyed"), fraction)
+    return (
+        answers.withColumn("line", line)
+        .select(*answers.columns, "line.*")
+        .withColumnRenamed("sightings", "estimated_sightings")
+        .withColumnRenamed("relative_sightings", "estimated_relative_sightings")
+    )
+
+
+def _report_line(surveyed: DataFrame, fraction: float) -> Column:
+    """The estimates for a row's ``shared_rank``. Errors allow for families being drawn whole."""
+    ranks = [*TAXONOMY.labels, NO_RANK]
+    families = surveyed.groupBy(F.struct(*FAMILY)).pivot("shared_rank", ranks).count().fillna(0)
+    paths = sum(map(F.col, ranks))
+    moments = [F.array(*map(F.sum, [own, own * own, own * paths])) for own in map(F.col, ranks)]
+    total, total_squares, *moments = families.agg(F.sum(paths), F.sum(paths**2), *moments).first()
+    line = F.lit(None)
+    for rank, (own, squares, products) in zip(ranks, moments if total else []):
+        share = own / total
+        scatter = max(squares - 2 * share * products + share**2 * total_squares, 0)
+        values = own / fraction, share, math.sqrt((1 - fraction) * scatter) / total
+        line = F.when(F.col("shared_rank") == rank, F.struct(*map(F.lit, values))).otherwise(line)
+    return line.cast("struct<rank_species: double, rank_share: double, rank_share_error: double>")
 
 
 def _lottery_number(seed: int) -> Column:

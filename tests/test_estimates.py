@@ -155,9 +155,13 @@ def test_the_preview_foretells_the_full_run(spark):
     firm = [row for row in rows if row.estimated_relative_sightings >= 100]
     firm = [row for row in firm if row.shared_rank == "genus"]
     assert np.mean([row.relative_species == full[row[:7]].relative_species for row in firm]) > 0.9
-    report = Counter(row.shared_rank for row in rows)
-    assert all(row.rank_species == report[row.shared_rank] for row in rows)
-    assert all(row.rank_share == row.rank_species / len(rows) for row in rows)
+    report = Counter(row.shared_rank for row in full.values())
+    lines = {row.shared_rank: row for row in rows}
+    for rank in ("genus", "family", "order"):
+        error = abs(lines[rank].rank_share - report[rank] / len(full))
+        assert error <= 3 * lines[rank].rank_share_error < 0.12
+    close = [row for row in rows if row.is_surveyed and row.shared_rank in ("genus", "family")]
+    assert close and all(row.relative_species == full[row[:7]].relative_species for row in close)
 
 
 def test_a_preview_of_everything_is_the_full_run(spark, odd_dir):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from kinrank.models.country_suggestions import BASE_SPILL, suggest_species
 from kinrank.models.missing_species import predict_missing_species
 from kinrank.models.ranges import (
-    BORROWED_SIGHTINGS,
     OWN_CELL_SHARE,
     REACH_DEGREES,
     SPREAD_DEGREES,
@@ -168,8 +167,7 @@ def lloyd_cost(profiles, rng):
     return distances.min(axis=1).sum()
 
 
-@pytest.mark.parametrize("own_dimensions", [1024, 32])
-def test_regions_are_as_tight_as_those_of_plain_k_means(occurrences, folder, own_dimensions):
+def test_regions_are_as_tight_as_those_of_plain_k_means(occurrences, folder):
     located = f"""
         WITH {sql.SIGHTINGS}
         SELECT floor(latitude)::INTEGER, floor(longitude)::INTEGER,
@@ -178,7 +176,7 @@ def test_regions_are_as_tight_as_those_of_plain_k_means(occurrences, folder, own
     sightings = pd.DataFrame(fetch(folder, located))
     counts = pd.crosstab([sightings[0], sightings[1]], sightings[2])
     counts = counts[counts.sum(axis=1) >= 20]
-    rows = sorted(cluster_regions(occurrences, own_dimensions=own_dimensions).collect())
+    rows = sorted(cluster_regions(occurrences).collect())
     assert [row[:3] for row in rows] == [(*cell, n) for cell, n in counts.sum(axis=1).items()]
 
     labels = np.array([row.region_no - 1 for row in rows])
@@ -254,7 +252,7 @@ def test_predicted_cells_are_the_best_of_the_whole_map(spark):
         for name, seen in cells.items()
         for north, east in seen
     )
-    rows = predict_ranges(records(spark, *groups), cells=12, donors=2).collect()
+    rows = predict_ranges(records(spark, *groups), cells=12, donors=2, borrowing=0.45).collect()
 
     unlocated = [(None, None), (0, 0)]
     cells = {name: [at for at in seen if at not in unlocated] for name, seen in cells.items()}
@@ -271,20 +269,41 @@ def test_predicted_cells_are_the_best_of_the_whole_map(spark):
         return shares + Counter({origin: OWN_CELL_SHARE})
 
     def lent_by(donor, place):
-        scale = BORROWED_SIGHTINGS / place / len(cells[donor])
+        scale = 0.3 / place / len(cells[donor])
         return Counter({cell: seen * scale for cell, seen in Counter(cells[donor]).items()})
 
     for name in ("G rare", "G on the date line", "G never located"):
-        weights = lent_by("G near", 1) | lent_by("H far", 2)
+        weights = lent_by("G near", 1) + lent_by("H far", 2)
         for origin in cells[name]:
-            weights |= around(origin)
-        total = len(cells[name]) + 1.5 * BORROWED_SIGHTINGS
+            weights += around(origin)
+        total = len(cells[name]) + 0.45
         listed = [row for row in rows if f"G {row.species}" == name]
         scores = [row.score * total for row in listed]
         assert scores == pytest.approx([weights[r.cell_latitude, r.cell_longitude] for r in listed])
         assert sorted(scores) == pytest.approx(sorted(weights.values())[-12:])
 
 
+def test_borrowing_is_learned_where_it_foretells_more_than_own_sightings(spark):
+    def seen(north, year):
+        return {"latitude": north + 0.5, "longitude": 0.5, "published_at": datetime(year, 1, 1)}
+
+    occurrences = records(
+        spark,
+        (40, "K P C O F G common", seen(40, 2020)),
+        (1, "K P C O F G settled", seen(10, 2020)),
+        (2, "K P C O F G settled", seen(40, 2023)),
+        (1, "K P C O F G stray", seen(10, 2023)),
+        (1, "L P C O F G nowhere", {}),
+    )
+
+    def best_cells(**options):
+        rows = predict_ranges(occurrences, cells=1, **options).collect()
+        return {row.species: row.cell_latitude for row in rows}
+
+    assert best_cells() == {"settled": 40, "stray": 40, "nowhere": 40}
+    assert best_cells(borrowing=0) == {"settled": 40, "stray": 10, "nowhere": 40}
+
+
 def test_predicted_ranges_hold_later_sightings(spark):
     folder = data_dir("sf0.1")
     ranges = defaultdict(dict)
@@ -300,6 +319,8 @@ def test_predicted_ranges_hold_later_sightings(spark):
         SELECT {sql.PATH_COLUMNS}, floor(latitude)::INTEGER, floor(longitude)::INTEGER,
                {IS_TRAINING}
         FROM sighted WHERE {sql.IS_LOCATED}"""
+    trained_paths = f"""
+        WITH {sql.SIGHTINGS} SELECT {sql.PATH_COLUMNS} FROM sighted WHERE {IS_TRAINING}"""
     sightings = [(row[:7], row[7:9], row[9]) for row in fetch(folder, located)]
     earlier = [(path, cell) for path, cell, is_training in sightings if is_training]
     later = [(path, cell) for path, cell, was_seen in sightings if not was_seen and path in ranges]
@@ -308,4 +329,4 @@ def test_predicted_ranges_hold_later_sightings(spark):
     assert len(hits) > len(later) / 3
     assert len(hits) > 1.5 * sum(sighting in own_cells for sighting in later)
     assert len(hits) > 1.5 * sum(cell in busiest for _, cell in later)
-    assert any(row.donor_species for row in hits)
+    assert len(ranges) == sum(n < 5 for n in Counter(fetch(folder, trained_paths)).values())
