@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from kinrank.jobs.end_to_end import snapshot_to_reports
 from kinrank.jobs.incremental import CountStore, RecordStore, RelativeStore
-from kinrank.jobs.ingest import ingest
+from kinrank.jobs.ingest import ingest, publish_release, publish_screened_records
 from kinrank.jobs.report import report
 from kinrank.jobs.search import search_files
 from kinrank.operators.relatives import Rule
@@ -55,6 +55,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest(spark, args.source, args.full_out, args.sample_out, args.sample_size, args.set_aside)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the sighting files at a path with those of a snapshot release."""
+    publish_release(spark, args.source, args.output, args.changes)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair or quarantine the coordinates of a snapshot's records."""
+    publish_screened_records(scan_occurrences(spark, args.source), args.output)
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every species' closest, most sighted relative, from sighting files."""
     rule = Rule(candidates=args.candidates, max_rank=args.max_rank)
@@ -115,13 +125,22 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("ingest", _ingest)
     add("source", help="Parquet file, folder or pattern")
-    add("full_out", help="folder for all sightings; a rerun adds a version that replaces the last")
+    add("full_out", help="folder for all sightings; a rerun replaces its content")
     add("sample_out", help="folder for the sample, likewise")
     add("--sample-size", type=int, default=SAMPLE_SIZE)
     add("--set-aside", metavar="FOLDER", help="divert records that one line of text cannot carry")
 
+    add = command("publish", _publish)
+    add("source", help="Parquet file, folder or pattern")
+    add("output", help="folder for the sightings; a rerun replaces its content")
+    add("--changes", help="Parquet changes to apply to the snapshot first")
+
+    add = command("screen", _screen)
+    add("source", help="Parquet file, folder or pattern")
+    add("output", help="folder for the usable and quarantined records; a rerun replaces them")
+
     add = command("search", _search)
-    add("sightings", help="text file, folder or pattern, or an output of ingest")
+    add("sightings", help="text file, folder or pattern")
     add("output", help="new folder for the result files")
     add("--candidates", choices=["with_siblings", "all"], default="with_siblings")
     add("--max-rank", choices=TAXONOMY.labels, help="the broadest rank at which to match")
@@ -132,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     add("results", help="result folder of a search")
     add("counts_out", help="new folder for the rank counts")
     add("unmatched_out", help="new folder for the unmatched species")
-    add("--files", type=int, default=1, help="how many files of unmatched species to write")
+    add("--files", type=int, default=1, help="files of unmatched species; 0 for one per task")
     add("--malformed", metavar="FOLDER", help="default: COUNTS_OUT.malformed")
 
     add = command("run", _run)

@@ -21,11 +21,11 @@ HILBERT_MOVES = [
 ]
 
 
-def is_located() -> Column:
+def is_located(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """The coordinates are in range and not 0/0, which stands for a missing position."""
     return F.expr(
-        """latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-           AND NOT (latitude = 0 AND longitude = 0)"""
+        f"""{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180
+            AND NOT ({latitude} = 0 AND {longitude} = 0)"""
     )
 
 

@@ -52,7 +52,8 @@ def snapshot_to_reports(spark: SparkSession, source: str, work_folder: str) -> R
         search_files(spark, f"{ingested}/sightings", f"{out}/relatives", strict=True)
 
     def run_report(out: str) -> None:
-        report(spark, f"{searched}/relatives", f"{out}/rank_counts", f"{out}/unmatched")
+        outputs = f"{out}/rank_counts", f"{out}/unmatched"
+        report(spark, f"{searched}/relatives", *outputs, unmatched_files=0)
 
     ingested = stage("ingest", run_ingest)
     searched = stage("search", run_search)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.operators import changes as feed
+from kinrank.operators.joins import in_ranges_of
 from kinrank.operators.relatives import RELATIVES_SCHEMA, closest_relative
 from kinrank.operators.sightings import COUNTS_SCHEMA, species_counts
+from kinrank.sources.publishing import publishing
 from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.store import KeyedTable, LogTable, Store, Version
 from kinrank.taxonomy import PATH, PATH_SCHEMA
@@ -50,7 +52,7 @@ class RecordStore:
         """Apply one batch of changes, and return how many records it changed."""
         if self.store.latest() is None:
             raise RuntimeError(f"Load a snapshot into {self.store.root} before merging changes")
-        moves = materialize(feed.record_moves(self._compared_records(), changes))
+        moves = materialize(feed.record_moves(self._compared_records(changes), changes))
         if changed_records := moves.where("is_last").count():
             with self.store.commit("changes") as version:
                 self._write_moves(version, moves)
@@ -66,17 +68,20 @@ class RecordStore:
         live = self._records.read().where("NOT is_deleted")
         return live.select("record_id", *PATH, "last_change_id")
 
-    def _compared_records(self) -> DataFrame:
+    def _compared_records(self, changes: DataFrame) -> DataFrame:
         """The records that a batch must be compared with.
 
         Any change outranks the snapshot. Unless the path that a record leaves matters, Parquet
-        statistics can therefore skip the whole snapshot.
+        statistics can therefore skip the whole snapshot. Otherwise it is stored in id order, and
+        they skip all but the ranges that the batch touches.
         """
-        records = self._records.read()
-        return records if self._needs_old_paths else records.where("last_change_id IS NOT NULL")
+        if self._needs_old_paths:
+            return self._records.read().where(in_ranges_of(changes, "record_id"))
+        return self._records.read().where("last_change_id IS NOT NULL")
 
     def _write_snapshot(self, version: Version, snapshot: DataFrame) -> None:
-        self._records.replace(version, feed.snapshot_states(snapshot))
+        ordered = snapshot.orderBy("record_id") if self._needs_old_paths else snapshot
+        self._records.replace(version, feed.snapshot_states(ordered))
 
     def _write_moves(self, version: Version, moves: DataFrame) -> None:
         self._records.upsert(version, moves.where("is_last").select("record_id", "after.*"))
@@ -157,9 +162,9 @@ class RelativeStore(RecordStore):
 
 @scratch_scope()
 def publish_history(occurrences: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Commit every record's history of classifications to a store, and return it as written."""
+    """Publish every record's history of classifications, and return it as written."""
     spark = occurrences.sparkSession
     history = feed.identification_history(occurrences, changes)
-    with Store(spark, output).commit("history") as version:
-        history.write.parquet(version.path)
-    return spark.read.schema(history.schema).parquet(version.path)
+    with publishing(spark, output) as folder:
+        history.write.parquet(folder)
+    return spark.read.schema(history.schema).parquet(output)

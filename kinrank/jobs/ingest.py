@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrank.functions.lines import fits_one_line
+from kinrank.functions.lines import fits_one_line, sighting_record
+from kinrank.operators.changes import apply_changes
 from kinrank.operators.deliveries import parse_sightings
+from kinrank.operators.screening import screen_coordinates
 from kinrank.operators.sightings import SAMPLE_SIZE, drop_incomplete, head_sample
-from kinrank.sources.store import Store
+from kinrank.sources.publishing import publishing
+from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.tables import scan_occurrences
-from kinrank.sources.textfiles import write_sightings
+from kinrank.sources.textfiles import write_lines, write_sightings
 from kinrank.taxonomy import PATH
 
 FILE_ORDER = ["_metadata.file_path", "_metadata.row_index"]
@@ -24,8 +27,7 @@ def ingest(
 ) -> None:
     """Write the complete records of a snapshot as sighting files, and the first few as a sample.
 
-    Each output is a :class:`~kinrank.sources.store.Store`. A rerun replaces it by committing a
-    new version, so a failed rerun leaves the earlier output in force.
+    A rerun replaces both outputs once both are written (see :mod:`kinrank.sources.publishing`).
 
     Args:
         source: A Parquet file, folder or pattern.
@@ -38,16 +40,37 @@ def ingest(
         raise ValueError("The full data and the sample need different output folders")
     sightings = drop_incomplete(scan_occurrences(spark, source))
     if set_aside_out:
-        with Store(spark, set_aside_out).commit("set-aside") as version:
-            columns = [name for name in ["record_id", *PATH] if name in sightings.columns]
-            sightings.where(~fits_one_line()).select(columns).write.parquet(version.path)
-        sightings = sightings.where(fits_one_line())
-    with (
-        Store(spark, full_out).commit("sightings") as full,
-        Store(spark, sample_out).commit("sample") as sample,
-    ):
-        write_sightings(sightings, full.path)
-        write_sightings(_first_records(sightings, sample_size), sample.path)
+        sightings = _set_aside_unwritable(sightings, set_aside_out)
+    record = sighting_record().alias("record")
+    with publishing(spark, full_out) as full, publishing(spark, sample_out) as sample:
+        write_lines(sightings.select(record), full)
+        write_lines(_first_records(sightings, sample_size).select(record), sample)
+
+
+@scratch_scope()
+def publish_release(
+    spark: SparkSession, source: str, output: str, changes: str | None = None
+) -> None:
+    """Replace the sightings at ``output`` with those of a snapshot, one line each.
+
+    Records that a line cannot carry go to ``<output>.set_aside`` as Parquet.
+
+    Args:
+        changes: A Parquet feed of changes to apply to the snapshot first.
+    """
+    records = scan_occurrences(spark, source)
+    if changes:
+        records = materialize(apply_changes(records, spark.read.parquet(changes)))
+    set_aside_out = f"{output.rstrip('/')}.set_aside"
+    write_sightings(_set_aside_unwritable(drop_incomplete(records), set_aside_out), output)
+
+
+def _set_aside_unwritable(sightings: DataFrame, output: str) -> DataFrame:
+    """Publish the id and ranks of the records that don't fit a line, and return the others."""
+    columns = [name for name in ["record_id", *PATH] if name in sightings.columns]
+    with publishing(sightings.sparkSession, output) as folder:
+        sightings.where(~fits_one_line()).select(columns).write.parquet(folder)
+    return sightings.where(fits_one_line())
 
 
 def _first_records(sightings: DataFrame, size: int) -> DataFrame:
@@ -75,3 +98,18 @@ def load_delivery(lines: DataFrame, output: str) -> DataFrame:
     )
     parsed.write.partitionBy("status").parquet(output)
     return lines.sparkSession.read.schema(parsed.schema).parquet(output)
+
+
+@scratch_scope()
+def publish_screened_records(occurrences: DataFrame, output: str) -> DataFrame:
+    """Publish the records with a verdict on their coordinates, and return the table as written.
+
+    A single pass puts those that have clean coordinates under ``status=usable`` and the others
+    under ``status=quarantined``. Both keep the coordinates that were recorded.
+    """
+    spark = occurrences.sparkSession
+    status = F.expr("if(clean_latitude IS NULL, 'quarantined', 'usable')")
+    screened = screen_coordinates(occurrences).withColumn("status", status)
+    with publishing(spark, output) as folder:
+        screened.write.partitionBy("status").parquet(folder)
+    return spark.read.schema(screened.schema).parquet(output)

@@ -27,7 +27,7 @@ def report(
         unmatched_out: A new folder, for the unmatched species.
         malformed_out: Where malformed lines are set aside as Parquet, with their file name;
             by default ``<counts_out>.malformed``. It is only created if there are any.
-        unmatched_files: Raise this if the unmatched species are too many for one file.
+        unmatched_files: How many files the unmatched species make; with 0, each task writes one.
 
     Returns:
         The number of malformed lines.

@@ -7,8 +7,8 @@ from kinrank.operators.deliveries import tallied_counts, tallied_malformed, tall
 from kinrank.operators.matches import with_relative
 from kinrank.operators.relatives import Rule, closest_relative
 from kinrank.sources.filesystem import require_absent
+from kinrank.sources.publishing import publishing
 from kinrank.sources.scratch import materialize, scratch_scope
-from kinrank.sources.store import Store
 from kinrank.sources.textfiles import read_lines, write_relatives
 
 
@@ -58,11 +58,10 @@ def search_files(
 def publish_records_with_relative(occurrences: DataFrame, output: str) -> DataFrame:
     """Publish every record with its species' relative, partitioned by ``published_year``.
 
-    A rerun replaces the table by committing a new version to the store at ``output``. Returns
-    the table as written.
+    A rerun replaces the table at ``output``. Returns the table as written.
     """
     spark = occurrences.sparkSession
     enriched = with_relative(occurrences)
-    with Store(spark, output).commit("records") as version:
-        enriched.write.partitionBy("published_year").parquet(version.path)
-    return spark.read.schema(enriched.schema).parquet(version.path).select(enriched.columns)
+    with publishing(spark, output) as folder:
+        enriched.write.partitionBy("published_year").parquet(folder)
+    return spark.read.schema(enriched.schema).parquet(output).select(enriched.columns)

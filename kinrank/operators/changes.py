@@ -5,9 +5,8 @@ arrives, and any change outranks the snapshot. A ``delete`` removes the record;
 sets all seven ranks and creates the record if need be.
 """
 
-import math
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,19 +47,28 @@ def change_states(changes: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(occurrences: DataFrame, changes: DataFrame) -> DataFrame:
+    """The id and path of every record that exists once all changes are applied."""
+    winner = F.max(F.struct(*STATE)).alias("winner")
+    winners = materialize(change_states(changes).groupBy("record_id").agg(winner))
+    changed = winners.select("record_id", "winner.*").where("NOT is_deleted")
+    untouched = occurrences.join(winners, "record_id", "left_anti").select("record_id", *PATH)
+    return untouched.union(changed.select(untouched.columns))
+
+
 def in_order_of_receipt(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Cut a backlog of changes into at most so many batches of whole days, oldest first."""
-    day = F.to_date("received_at")
-    first, last = changes.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return
-    days = (last - first).days + 1
-    step = math.ceil(days / batches)
-    for offset in range(0, days, step):
-        since, until = (first + timedelta(days=at) for at in (offset, offset + step))
-        yield changes.where(
-            f"received_at >= TIMESTAMP_NTZ '{since}' AND received_at < TIMESTAMP_NTZ '{until}'"
-        )
+    """Cut a backlog into at most so many batches of about equal size, oldest first.
+
+    Changes that were received at the same instant stay together.
+    """
+    if batches > 1:
+        quantiles = F.percentile_approx("received_at", [at / batches for at in range(batches)])
+        starts = changes.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
+        for start in starts[1:]:
+            is_earlier = F.col("received_at") < F.lit(start).cast("timestamp_ntz")
+            yield changes.where(is_earlier)
+            changes = changes.where(~is_earlier)
+    yield changes
 
 
 def record_moves(records: DataFrame, changes: DataFrame) -> DataFrame:

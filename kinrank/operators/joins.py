@@ -27,6 +27,11 @@ MAX_HOT_KEYS = 10_000
 
 BYTES_PER_FIELD = 16
 
+# Ids that agree in all but so many low bits share a range, which is about a page of Parquet.
+RANGE_BITS = 14
+# Bounds the size of a filter on ranges. Ids that are scattered more widely get no filter.
+MAX_RANGES = 256
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row takes in memory, where it is no longer compressed.
@@ -144,3 +149,13 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
 def rows_for(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a large table whose key is wanted. A few wanted keys spare it the shuffle."""
     return table.join(wanted.select(keys).distinct(), keys, "left_semi")
+
+
+def in_ranges_of(wanted: DataFrame, key: str) -> Column:
+    """A filter that all wanted ids pass, and by which Parquet skips most of a table in id order."""
+    by_range = wanted.groupBy(F.shiftright(key, RANGE_BITS)).agg(F.min(key), F.max(key))
+    ranges = by_range.take(MAX_RANGES + 1)
+    if len(ranges) > MAX_RANGES:
+        return F.lit(True)
+    conditions = (f"`{key}` >= {low}L AND `{key}` <= {high}L" for _, low, high in ranges)
+    return F.expr(" OR ".join(conditions) or "false")

@@ -100,7 +100,7 @@ GROUP BY ALL"""
 def sightings_with_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every record with its species' relative, as a table partitioned by year."""
     occurrences = load_occurrences(spark, data_dir)
-    return publish_records_with_relative(occurrences, scratch_path(spark, "records"))
+    return publish_records_with_relative(occurrences, f"{scratch_path(spark, 'export')}/records")
 
 
 SIGHTINGS_WITH_RELATIVE_SQL = f"""

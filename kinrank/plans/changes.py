@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrank.jobs.incremental import CountStore, RecordStore, RelativeStore, publish_history
+from kinrank.jobs.ingest import publish_release
 from kinrank.operators import changes
+from kinrank.operators.deliveries import delivered_counts
 from kinrank.plans import sql
 from kinrank.plans.sql import PATH_COLUMNS
-from kinrank.sources.scratch import scratch_path
-from kinrank.sources.tables import load_occurrences, load_table
+from kinrank.sources.scratch import materialize, scratch_path
+from kinrank.sources.tables import load_occurrences, load_table, table_path
+from kinrank.sources.textfiles import read_lines
 
 BATCHES = 3
 
@@ -29,6 +32,25 @@ UNION ALL
 SELECT record_id, {PATH_COLUMNS}, NULL FROM occurrences ANTI JOIN winners USING (record_id)"""
 
 
+def publish_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the snapshot, then its update, at one path, and count what a reader finds there."""
+    location = f"{scratch_path(spark, 'releases')}/sightings"
+    found = []
+    for release_no, feed in enumerate([None, table_path(data_dir, "occurrence_changes")], start=1):
+        publish_release(spark, table_path(data_dir, "occurrences"), location, feed)
+        counts = delivered_counts(read_lines(spark, location))
+        found.append(materialize(counts.selectExpr(f"{release_no} AS release_no", "*")))
+    return found[0].union(found[1])
+
+
+PUBLISH_RELEASES_SQL = f"""
+SELECT release_no, {sql.each(sql.QUOTED + " AS {column}")}, sightings
+FROM (SELECT *, count(*) AS sightings
+      FROM (SELECT 1 AS release_no, {PATH_COLUMNS} FROM occurrences
+            UNION ALL SELECT 2, {PATH_COLUMNS} FROM ({MERGE_OCCURRENCE_CHANGES_SQL}))
+      WHERE {sql.IS_COMPLETE} AND {sql.IS_ONE_LINE} GROUP BY ALL)"""
+
+
 def update_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep stored species counts current from each day's changes, and return the log of moves."""
     store = CountStore(spark, scratch_path(spark, "counts"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinrank.operators import diversity, sightings
+from kinrank.operators import diversity, sightings, trends
 from kinrank.plans import sql
 from kinrank.plans.sightings import species_counts
 from kinrank.plans.sql import PATH_COLUMNS, RANK_COLUMNS
@@ -92,3 +92,26 @@ FROM (SELECT *, unnest([10, 100, 1000, 10000]) AS sample_size FROM shares) GROUP
 
 def _country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.species_counts(load_occurrences(spark, data_dir), scope=["country_code"])
+
+
+def species_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species are sighted more or less over the years than their class in each country."""
+    return trends.species_trends(load_occurrences(spark, data_dir))
+
+
+SPECIES_TRENDS_SQL = f"""
+WITH {sql.SIGHTINGS},
+compared AS (
+    SELECT {PATH_COLUMNS}, year(event_time) - avg(year(event_time)) OVER stratum AS excess,
+           var_pop(year(event_time)) OVER stratum AS variance,
+           count(*) OVER (PARTITION BY {PATH_COLUMNS}, country_code) / count(*) OVER stratum AS own
+    FROM sighted WHERE event_time <= published_at AND occurrence_status IS DISTINCT FROM 'ABSENT'
+    WINDOW stratum AS (PARTITION BY kingdom, phylum, tax_class, country_code)),
+scored AS (
+    SELECT {PATH_COLUMNS}, count(*) AS sightings,
+           sum(excess) / nullif(sqrt(sum(variance * (1 - own))), 0) AS score
+    FROM compared GROUP BY ALL)
+SELECT * EXCLUDE (score), if(abs(score) < 0.000001, 0, score) AS trend_score,
+       CASE WHEN score IS NULL OR sightings < 30 THEN 'unknown' WHEN score > 1.96 THEN 'rising'
+            WHEN score < -1.96 THEN 'falling' ELSE 'unclear' END AS trend
+FROM scored"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrank.jobs.ingest import publish_screened_records
 from kinrank.operators import consensus, geography, quality
-from kinrank.operators.relatives import closest_relative
 from kinrank.plans import sql
 from kinrank.plans.sightings import species_counts
 from kinrank.plans.sql import PATH_COLUMNS
+from kinrank.sources.scratch import scratch_path
 from kinrank.sources.tables import load_occurrences, load_table
 
 
@@ -126,9 +127,44 @@ WHERE b.record_id < a.record_id AND a.dataset_id <> b.dataset_id
 GROUP BY ALL"""
 
 
+def screen_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair swapped and mirrored coordinates, and quarantine unusable or far-off ones."""
+    positions = ["record_id", "country_code", "latitude", "longitude"]
+    records = load_occurrences(spark, data_dir).select(positions)
+    stored = publish_screened_records(records, f"{scratch_path(spark, 'screening')}/records")
+    return stored.select("record_id", "verdict", "clean_latitude", "clean_longitude")
+
+
+_FITS = """abs({0}) <= 90 AND abs({1}) <= 180 AND EXISTS (
+    SELECT 1 FROM core WHERE core.country_code = o.country_code
+    AND abs(floor({0} / 5) - north) <= 1 AND abs(floor({1} / 5) - east) IN (0, 1, 71, 72))"""
+
+SCREEN_COORDINATES_SQL = f"""
+WITH cells AS (
+    SELECT country_code, floor(latitude / 5) AS north,
+           floor(if(longitude = 180, -180, longitude) / 5) AS east, count(*) AS points
+    FROM occurrences WHERE {sql.IS_LOCATED} AND country_code <> 'ZZ' GROUP BY ALL),
+core AS (SELECT * FROM cells QUALIFY 100 * points >= sum(points) OVER (PARTITION BY country_code))
+SELECT record_id, verdict,
+       CASE WHEN verdict IN ('ok', 'unchecked') THEN latitude
+            WHEN verdict = 'swapped' THEN longitude
+            WHEN verdict = 'mirrored' THEN -latitude END AS clean_latitude,
+       CASE WHEN verdict IN ('ok', 'unchecked', 'mirrored') THEN longitude
+            WHEN verdict = 'swapped' THEN latitude END AS clean_longitude
+FROM (SELECT *, CASE
+          WHEN coalesce(isnan(latitude) OR isnan(longitude), true) THEN 'missing'
+          WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+          WHEN {sql.IS_LOCATED} AND coalesce(country_code, 'ZZ') = 'ZZ' THEN 'unchecked'
+          WHEN {_FITS.format("latitude", "longitude")} THEN 'ok'
+          WHEN {_FITS.format("longitude", "latitude")} THEN 'swapped'
+          WHEN {_FITS.format("-latitude", "longitude")} THEN 'mirrored'
+          WHEN {sql.IS_LOCATED} THEN 'outlier' ELSE 'out_of_range' END AS verdict
+      FROM occurrences o)"""
+
+
 def consensus_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search on one clean path per species, merged from the snapshot and delivered files."""
     filed = consensus.filings(
         load_occurrences(spark, data_dir), load_table(spark, data_dir, "sighting_lines")
     )
-    return closest_relative(consensus.consensus_counts(filed, load_table(spark, data_dir, "taxa")))
+    return consensus.consensus_relatives(filed, load_table(spark, data_dir, "taxa"))

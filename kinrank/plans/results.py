@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from kinrank.functions import lines
 from kinrank.jobs import end_to_end
+from kinrank.jobs.export import export_relatives, export_unmatched
 from kinrank.jobs.report import report_runs
 from kinrank.jobs.search import search_files
-from kinrank.operators import relatives, results
+from kinrank.operators import results
 from kinrank.operators.relatives import ANSWER
 from kinrank.plans import sql
 from kinrank.plans.relatives import closest_relative
@@ -18,9 +19,10 @@ from kinrank.sources.scratch import scratch_path
 from kinrank.sources.tables import load_table, table_path
 from kinrank.taxonomy import NO_RANK, PATH
 
-_IS_ONE_LINE = f"NOT regexp_matches(concat({PATH_COLUMNS}), '[\\t\\r\\n]') AND species <> ''"
-_WRITABLE_ANSWERS = f"""{sql.COUNTS},
-writable AS (SELECT * FROM counts WHERE {_IS_ONE_LINE}), {sql.search(counts="writable")}"""
+_WRITABLE_ANSWERS = f"""{sql.COUNTS}, {sql.search("found")},
+answers AS (
+    SELECT * FROM found
+    WHERE NOT regexp_matches(concat(species, relative_species, shared_taxon), '[\\t\\r\\n]'))"""
 _RANK_COUNT_LINES = """
     SELECT format('({},{})', coalesce(shared_rank, 'None'), count(*)) AS line_text
     FROM answers GROUP BY shared_rank"""
@@ -74,7 +76,7 @@ def snapshot_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNAPSHOT_TO_REPORTS_SQL = f"""
 WITH {sql.SIGHTINGS},
-carried AS (SELECT {sql.each(sql.QUOTED + " AS {column}")} FROM sighted WHERE {_IS_ONE_LINE}),
+carried AS (SELECT {sql.each(sql.QUOTED + " AS {column}")} FROM sighted WHERE {sql.IS_ONE_LINE}),
 counts AS (SELECT *, count(*) AS sightings FROM carried GROUP BY ALL),
 {sql.search()}
 SELECT 'rank_counts' AS report, line_text FROM ({_RANK_COUNT_LINES})
@@ -92,9 +94,9 @@ SELECT {PATH_COLUMNS}, coalesce(shared_rank || ' - ' || shared_taxon, '') AS lev
 
 
 def write_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the snapshot's relatives as result files, and return their lines."""
-    folder = scratch_path(spark, "relatives")
-    textfiles.write_relatives(_writable_answers(spark, data_dir), folder)
+    """Write the snapshot's relatives as result files, setting aside lines that would break."""
+    folder = f"{scratch_path(spark, 'export')}/relatives"
+    export_relatives(closest_relative(spark, data_dir), folder)
     return _lines_of(spark, folder)
 
 
@@ -104,17 +106,17 @@ WRITE_RELATIVES_SQL = f"WITH {_WRITABLE_ANSWERS} SELECT {sql.RESULT_LINE} AS lin
 def write_rank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the match-rank report straight from the snapshot, and return its lines."""
     folder = scratch_path(spark, "rank_counts")
-    textfiles.write_rank_counts(results.result_fields(_writable_answers(spark, data_dir)), folder)
+    textfiles.write_rank_counts(results.result_fields(closest_relative(spark, data_dir)), folder)
     return _lines_of(spark, folder)
 
 
-WRITE_RANK_COUNTS_SQL = f"WITH {_WRITABLE_ANSWERS} {_RANK_COUNT_LINES}"
+WRITE_RANK_COUNTS_SQL = f"WITH {sql.ANSWERS} {_RANK_COUNT_LINES}"
 
 
 def write_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the list of unmatched species straight from the snapshot, and return its lines."""
-    folder = scratch_path(spark, "unmatched")
-    textfiles.write_unmatched(results.result_fields(_writable_answers(spark, data_dir)), folder)
+    """Write the list of the snapshot's unmatched species, setting aside lines that would break."""
+    folder = f"{scratch_path(spark, 'export')}/unmatched"
+    export_unmatched(closest_relative(spark, data_dir), folder)
     return _lines_of(spark, folder)
 
 
@@ -196,11 +198,6 @@ SELECT run_no, species,
 FROM compared WHERE answers_gained + answers_lost > 0"""
 
 
-def _writable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search on the snapshot, without the paths that a line of text cannot carry."""
-    return relatives.closest_relative(species_counts(spark, data_dir).where(lines.fits_one_line()))
-
-
 def _archived_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.parse_results(load_table(spark, data_dir, "archive_lines")).where("is_valid")
 

@@ -50,7 +50,7 @@ WITH {sql.SIGHTINGS} SELECT record_id, {PATH_COLUMNS} FROM sighted ORDER BY reco
 
 def write_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sightings as tab-separated files, and read the ranks back from them."""
-    folder = scratch_path(spark, "sightings")
+    folder = f"{scratch_path(spark, 'export')}/sightings"
     textfiles.write_sightings(drop_incomplete(spark, data_dir), folder)
     return textfiles.read_quoted_sightings(spark, folder)
 

@@ -18,6 +18,7 @@ def each(template: str, columns: str = PATH_COLUMNS, joined_by: str = ", ") -> s
 IS_COMPLETE = each("{column} IS NOT NULL", joined_by=" AND ")
 IS_LOCATED = """latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
     AND NOT (latitude = 0 AND longitude = 0)"""
+IS_ONE_LINE = f"NOT regexp_matches(concat({PATH_COLUMNS}), '[\\t\\r\\n]') AND species <> ''"
 QUOTED = """CASE WHEN regexp_matches({column}, '[\\t"\\r\\n]')
     THEN '"' || replace({column}, '"', '""') || '"' ELSE {column} END"""
 

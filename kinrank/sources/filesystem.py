@@ -17,6 +17,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or only an empty folder."""
+    system, location = locate(spark, path)
+    return not system.exists(location) or not len(system.listStatus(location))
+
+
+def stored_bytes(spark: SparkSession, *paths: str) -> int:
+    located = (locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    require_absent(spark, new_path)
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     system, location = locate(spark, path)

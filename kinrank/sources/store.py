@@ -1,6 +1,6 @@
-"""Output that is replaced or updated all at once, without ever deleting a file.
+"""Tables that are updated together and all at once, without ever deleting a file.
 
-Plain Parquet and text folders cannot be changed atomically: an overwrite that fails halfway
+Plain Parquet folders cannot be changed atomically: an overwrite that fails halfway
 has already destroyed the earlier data. So each commit writes a new numbered folder, and becomes
 visible only when its marker file appears::
 
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,21 +69,13 @@ class Store:
         filesystem.create_marker(self.spark, f"{version.path}/{MARKER}")
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The latest version if ``path`` is a store, or else ``path`` itself."""
-    if latest := Store(spark, path).latest():
-        return latest.path
-    if any(filesystem.matches_descending(spark, path, VERSION_FOLDER)):
-        raise FileNotFoundError(f"{path} holds only the output of runs that did not finish")
-    return path
-
-
 @dataclass(frozen=True)
 class _Table:
     """A Parquet table in a store: the last *full* copy, and the *deltas* committed since.
 
-    A change writes only a delta. After ``max_deltas`` of them, the next change writes a new full
-    copy instead, so a reader never opens more than that many folders.
+    A change writes only a delta. After ``max_deltas`` of them, the next change *merges* them into
+    one, so a reader never opens more folders than that. The full copy is written again only once
+    the deltas have grown to half its size.
     """
 
     store: Store
@@ -91,16 +84,29 @@ class _Table:
     max_deltas: int = field(default=20, kw_only=True)
 
     def _parts(self) -> tuple[list[str], list[str]]:
-        """The folder of the last full copy, if there is one, and those of the deltas since."""
+        """The folder of the last full copy, if there is one, and those of the deltas in force."""
         deltas = []
-        for version in self.store.versions():
-            folder = f"{version.path}/{self.name}"
-            if filesystem.exists(self.store.spark, f"{folder}/full"):
-                return [f"{folder}/full"], deltas
-            if filesystem.exists(self.store.spark, f"{folder}/delta"):
-                deltas.append(f"{folder}/delta")
+        for folder in self._committed("*"):
+            if folder.endswith("/full"):
+                return [folder], deltas
+            deltas.append(folder)
+            if folder.endswith("/merged"):
+                return list(islice(self._committed("full"), 1)), deltas
         return [], deltas
 
+    def _committed(self, part: str) -> Iterator[str]:
+        spark, pattern = self.store.spark, f"{VERSION_FOLDER}/{self.name}/{part}"
+        for folder in filesystem.matches_descending(spark, self.store.root, pattern):
+            if filesystem.exists(spark, f"{folder.rsplit('/', 2)[0]}/{MARKER}"):
+                yield folder
+
+    def _next_part(self, full: list[str], deltas: list[str]) -> str:
+        """What kind of folder the next change should write."""
+        if len(deltas) < self.max_deltas:
+            return "delta"
+        changed, base = (filesystem.stored_bytes(self.store.spark, *own) for own in (deltas, full))
+        return "merged" if 2 * changed < base else "full"
+
     def _scan(self, folders: list[str], *extra_columns: str) -> DataFrame:
         schema = ", ".join([self.schema, *extra_columns])
         return self.store.spark.read.schema(schema).parquet(*folders)
@@ -118,12 +124,12 @@ class LogTable(_Table):
         return self._scan(full + deltas, "version int")
 
     def append(self, version: Version, rows: DataFrame) -> None:
-        _, deltas = self._parts()
+        full, deltas = self._parts()
+        part = self._next_part(full, deltas)
         added = rows.withColumn("version", F.lit(version.number))
-        if len(deltas) < self.max_deltas:
-            self._write(version, "delta", added)
-        else:
-            self._write(version, "full", self.read().unionByName(added))
+        if absorbed := {"delta": [], "merged": deltas, "full": full + deltas}[part]:
+            added = self._scan(absorbed, "version int").unionByName(added)
+        self._write(version, part, added)
 
 
 @dataclass(frozen=True)
@@ -146,18 +152,23 @@ class KeyedTable(_Table):
         delta = rows.selectExpr("*", f"{delete_where} AS _deleted", f"{version.number} AS _version")
         if not full:
             self.replace(version, delta.where("NOT _deleted").select(rows.columns))
-        elif len(deltas) < self.max_deltas:
-            self._write(version, "delta", delta)
+        elif (part := self._next_part(full, deltas)) == "delta":
+            self._write(version, part, delta)
         else:
-            self.replace(version, self._overlay(full, delta.unionByName(self._scan_deltas(deltas))))
+            changes = delta.unionByName(self._scan_deltas(deltas))
+            compacted = self._newest(changes) if part == "merged" else self._overlay(full, changes)
+            self._write(version, part, compacted.orderBy(self.keys))
 
     def _scan_deltas(self, folders: list[str]) -> DataFrame:
         return self._scan(folders, "_deleted boolean", "_version int")
 
+    def _newest(self, deltas: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
+        aged = deltas.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
+
     def _overlay(self, full: list[str], deltas: DataFrame) -> DataFrame:
         base = self._scan(full)
-        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
-        changed = deltas.withColumn("_age", F.row_number().over(newest_first))
         untouched = base.join(deltas.select(self.keys), self.keys, "left_anti")
-        live = changed.where("_age = 1 AND NOT _deleted").select(base.columns)
+        live = self._newest(deltas).where("NOT _deleted").select(base.columns)
         return live.unionByName(untouched)

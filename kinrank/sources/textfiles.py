@@ -1,31 +1,56 @@
-"""Text files: UTF-8 without a header, every record ended by a line feed."""
+"""Text files: UTF-8 without a header, every record ended by a line feed.
+
+Readers take a U+FEFF at the start of a file for a byte-order mark, and drop it. A file whose first
+record really begins with that character is therefore written with a mark before it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinrank.functions.lines import FIELD_SEPARATOR, sighting_record
 from kinrank.operators import results
 from kinrank.operators.deliveries import parse_sightings
-from kinrank.sources.store import current_folder
+from kinrank.sources.publishing import publishing
 from kinrank.taxonomy import PATH_SCHEMA
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# A file with quoted line breaks can only be read from its start, so this bounds a reader's task.
+RECORDS_PER_FILE = 500_000
+
+# Starts the name of a folder of pieces, so that Spark doesn't take a name like 007 for a number.
+PIECES_PREFIX = "of-"
+MARKED_PIECE_LINES = 10_000
+
 
 def name_lines(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming text scan into rows of ``file_name`` and ``line_text``.
 
-    A large file may be delivered in pieces, inside a folder called ``file_name=<name>``.
+    A large file may be delivered in pieces, inside a folder called ``pieces=of-<name>``.
     Either way, a filter on the name keeps Spark from opening the other files.
     """
-    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    name = "string(file_name)" if "file_name" in text.columns else own_name
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    if "pieces" in text.columns:
+        name = f"substring(pieces, {len(PIECES_PREFIX) + 1})"
     return text.selectExpr(f"{name} AS file_name", "value AS line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or pattern, or the latest version of a store.
+    """Read a file, folder or pattern.
 
     The CSV reader is no substitute: it skips blank lines and pads or cuts ragged ones.
     """
-    return name_lines(spark.read.text(current_folder(spark, path)))
+    return name_lines(spark.read.text(path))
+
+
+def write_lines(records: DataFrame, folder: str) -> None:
+    """Write the only column of ``records`` into a new folder, in files of bounded length."""
+    record = records[0]
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    needs_mark = (F.col("_row") % RECORDS_PER_FILE == 0) & record.startswith(BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), record)).otherwise(record)
+    writer = records.withColumn("_row", row_in_task).select(marked).write
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def restore_files(
@@ -34,14 +59,23 @@ def restore_files(
     """Write a table of lines back out as the files they came from.
 
     Each task writes its own piece of a file, so nothing is shuffled however large one file is.
+    Only the lines that begin like a byte-order mark are gathered, into marked pieces.
 
     Args:
         subfolders: Columns that name the folders above each file.
         max_piece_lines: If positive, start a new piece after so many lines.
     """
-    layout = [*subfolders, "file_name"]
-    writer = lines.select(*layout, "line_text").write.option("maxRecordsPerFile", max_piece_lines)
-    writer.partitionBy(layout).text(folder)
+    layout = [*subfolders, "pieces"]
+    lines = lines.withColumn("pieces", F.concat(F.lit(PIECES_PREFIX), "file_name"))
+    needs_mark = F.col("line_text").startswith(BYTE_ORDER_MARK)
+    plain = lines.where(~needs_mark).select(*layout, "line_text").write.partitionBy(layout)
+    plain.option("maxRecordsPerFile", max_piece_lines).text(folder)
+    if not lines.where(needs_mark).isEmpty():
+        content = F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(F.collect_list("line_text"), "\n"))
+        piece = F.expr(f"monotonically_increasing_id() DIV {MARKED_PIECE_LINES}")
+        pieces = lines.where(needs_mark).withColumn("piece", piece).groupBy(*layout, "piece")
+        marked = pieces.agg(content.alias("content")).drop("piece").write.partitionBy(layout)
+        marked.option("maxRecordsPerFile", 1).mode("append").text(folder)
 
 
 def read_sightings(spark: SparkSession, path: str) -> DataFrame:
@@ -50,14 +84,18 @@ def read_sightings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sightings(sightings: DataFrame, path: str) -> None:
-    """Write the paths as tab-separated records, quoting only the values that need it."""
-    sightings.select(sighting_record()).write.text(path)
+    """Publish the paths as tab-separated records, quoting only the values that need it.
+
+    A rerun replaces the earlier output (see :mod:`kinrank.sources.publishing`).
+    """
+    with publishing(sightings.sparkSession, path) as folder:
+        write_lines(sightings.select(sighting_record().alias("record")), folder)
 
 
 def read_quoted_sightings(spark: SparkSession, path: str) -> DataFrame:
     """The exact inverse of :func:`write_sightings`, where a quoted name may span lines."""
     records = spark.read.csv(
-        current_folder(spark, path),
+        path,
         schema=PATH_SCHEMA,
         sep=FIELD_SEPARATOR,
         escape='"',
@@ -75,7 +113,7 @@ def read_relatives(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_relatives(relatives: DataFrame, folder: str) -> None:
     """Write the answers of a search as tab-separated part files."""
-    results.result_lines(results.result_fields(relatives)).write.text(folder)
+    write_lines(results.result_lines(results.result_fields(relatives)), folder)
 
 
 def write_rank_counts(fields: DataFrame, folder: str) -> None:
@@ -83,9 +121,10 @@ def write_rank_counts(fields: DataFrame, folder: str) -> None:
     results.rank_count_lines(fields).repartition(1).write.text(folder)
 
 
-def write_unmatched(fields: DataFrame, folder: str, files: int = 1) -> None:
-    """Write the results without a relative, by default as one text file.
+def write_unmatched(fields: DataFrame, folder: str, files: int = 0) -> None:
+    """Write the results without a relative: as so many files, or by default in parallel.
 
-    Only the finished lines are shuffled to the writer; ``coalesce`` would make it do the scan.
+    Only the finished lines are shuffled to the writers; ``coalesce`` would make them do the scan.
     """
-    results.unmatched_lines(fields).repartition(files).write.text(folder)
+    lines = results.unmatched_lines(fields)
+    (lines.repartition(files) if files else lines).write.text(folder)

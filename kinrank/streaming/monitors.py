@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrank.functions.lineage import first_depth, lineage_of, rank_depth, rank_label
-from kinrank.operators.joins import lookup, rows_for
+from kinrank.operators.joins import in_ranges_of, lookup, rows_for
 from kinrank.operators.sightings import drop_incomplete
 from kinrank.sources.scratch import materialize
 from kinrank.sources.store import KeyedTable, LogTable, Version
@@ -132,7 +132,8 @@ class ReidentificationStream(StoredStream):
 
     Every change is logged once with its ``effect``, and the log is what later deliveries are
     checked against. Unlike streaming ``dropDuplicates``, that lets each task thin out the copies
-    of a change before they are shuffled.
+    of a change before they are shuffled. Of the log and the snapshot, a batch reads only the
+    ranges of ids that it touches.
     """
 
     keys = ["change_date", "effect"]
@@ -153,12 +154,13 @@ class ReidentificationStream(StoredStream):
         return batch.drop("received_at").distinct()
 
     def update(self, version: Version, batch: DataFrame) -> None:
-        seen = self._seen.read()
-        repeats = rows_for(seen, batch, ["change_id"])
+        seen, is_touched = self._seen.read(), in_ranges_of(batch, "record_id")
+        repeats = rows_for(seen.where(in_ranges_of(batch, "change_id")), batch, ["change_id"])
         fresh = batch.join(repeats, "change_id", "left_anti")
-        effects = materialize(_effects(fresh, rows_for(self._snapshot, batch, ["record_id"])))
+        originals = rows_for(self._snapshot.where(is_touched), batch, ["record_id"])
+        effects = materialize(_effects(fresh, originals).sortWithinPartitions("record_id"))
         totals = (
-            self._additions(effects, seen)
+            self._additions(effects, seen.where(is_touched))
             .unionByName(self.read())
             .groupBy(self.keys)
             .agg(*(F.sum(name).alias(name) for name in ("change_count", "record_count")))

@@ -1,8 +1,10 @@
 """The ingest, the counts and the search, kept running."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinrank.operators.changes import revised_rows
 from kinrank.operators.deliveries import (
     MALFORMED_SCHEMA,
     tallied_counts,
@@ -11,7 +13,7 @@ from kinrank.operators.deliveries import (
 )
 from kinrank.operators.relatives import RELATIVES_SCHEMA, closest_relative
 from kinrank.operators.sightings import COUNTS_SCHEMA, drop_incomplete, species_counts
-from kinrank.sources.store import KeyedTable, Version
+from kinrank.sources.store import KeyedTable, LogTable, Version
 from kinrank.sources.tables import OCCURRENCE_SCHEMA
 from kinrank.streaming.base import StoredStream, Stream
 from kinrank.streaming.feed import Feed
@@ -35,37 +37,40 @@ class IngestStream(Stream):
 class SpeciesCountStream(StoredStream):
     """Running counts per path from arriving sighting files, with malformed lines set aside.
 
-    The totals live in Spark's state store, so a batch writes only the counts that it touched.
+    A batch adds to the stored counts that it touches and appends its malformed lines to a log, so
+    the stream itself holds no state.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._counts = KeyedTable(self.store, "counts", COUNTS_SCHEMA, PATH)
-        self._malformed = KeyedTable(
-            self.store, "malformed", MALFORMED_SCHEMA, ["file_name", "line_text"]
-        )
+        self._malformed = LogTable(self.store, "malformed", MALFORMED_SCHEMA)
 
     def source(self, feed: Feed) -> DataFrame:
-        return tally_lines(feed.lines(self.spark))
+        return feed.lines(self.spark)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return tally_lines(batch)
 
     def update(self, version: Version, batch: DataFrame) -> None:
-        self._counts.upsert(version, tallied_counts(batch))
-        self._malformed.upsert(version, tallied_malformed(batch).fillna({"file_name": ""}))
+        added = tallied_counts(batch)
+        touched = self.read().join(added, PATH, "left_semi").unionByName(added).groupBy(PATH)
+        self._counts.upsert(version, touched.agg(F.expr("sum(sightings) AS sightings")))
+        self._malformed.append(version, tallied_malformed(batch))
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def malformed(self) -> DataFrame:
+        """The malformed lines with their ``copies``, by the ``version`` that met them."""
         return self._malformed.read()
 
 
 class ClosestRelativeStream(StoredStream):
-    """Every path's closest relative, published anew after each batch of occurrence records.
+    """Every path's closest relative, brought up to date after each batch of occurrence records.
 
     New sightings of one species can change the answers of others, so each batch repeats the
-    search. It runs on the counts, and no record is ever read twice.
+    search. It runs on the counts, so no record is read twice, and only revised rows are written.
     """
 
     output_mode = "update"
@@ -78,8 +83,10 @@ class ClosestRelativeStream(StoredStream):
         return species_counts(feed.records(self.spark, OCCURRENCE_SCHEMA))
 
     def update(self, version: Version, batch: DataFrame) -> None:
-        untouched = self.read().select(batch.columns).join(batch, PATH, "left_anti")
-        self._relatives.replace(version, closest_relative(batch.unionByName(untouched)))
+        old = self.read()
+        untouched = old.select(batch.columns).join(batch, PATH, "left_anti")
+        new = closest_relative(batch.unionByName(untouched))
+        self._relatives.upsert(version, revised_rows(old, new).select(*PATH, "new.*"))
 
     def read(self) -> DataFrame:
         return self._relatives.read()

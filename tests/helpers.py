@@ -1,10 +1,8 @@
 """Reading and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -68,10 +66,16 @@ def fetch(folder: str, sql: str) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as text. Nothing is printed, so threads can't mix up their plans."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query without shuffles, and return how many rows its only scan produced."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
 
 def text_of(folder: str | Path) -> str:

@@ -1,19 +1,19 @@
 """The file-to-file jobs and their command line. All records and damaged lines are made up."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from kinrank.cli import main
 from kinrank.jobs import end_to_end
+from kinrank.jobs.export import export_relatives, export_unmatched
 from kinrank.jobs.ingest import ingest, load_delivery
 from kinrank.jobs.report import report
 from kinrank.jobs.search import MalformedLineError, publish_records_with_relative, search_files
-from kinrank.sources.store import Store, current_folder
+from kinrank.plans.catalog import QUERIES
+from kinrank.sources.store import Store
 from kinrank.sources.tables import SchemaError
 from kinrank.taxonomy import PATH, RANK_LABELS
-from tests.helpers import Stop, stop, text_of
+from tests.helpers import Stop, stop
 from tests.tables import arrow_table, frame, path
 
 GENUS = "K\tP\tC\tO\tF\tG"
@@ -27,7 +27,7 @@ def write_snapshot(file, paths):
 
 
 def lines_in(spark, folder):
-    return sorted(text_of(current_folder(spark, str(folder))).splitlines())
+    return sorted(row.value for row in spark.read.text(str(folder)).collect())
 
 
 @pytest.fixture
@@ -74,6 +74,33 @@ def test_a_rerun_replaces_the_output_unless_it_fails(spark, tmp_path, monkeypatc
     with pytest.raises(Stop):
         ingest(spark, old, *outputs)
     assert [lines_in(spark, output) for output in outputs] == [[f"{GENUS}\tnew"]] * 2
+    assert lines_in(spark, f"{tmp_path}/full/*") == [f"{GENUS}\tnew"]
+
+
+def test_a_release_replaces_the_one_before_and_sets_unwritable_records_aside(spark, tmp_path):
+    old = write_snapshot(tmp_path / "old.parquet", [*PATHS, "K P C O F G "])
+    new = write_snapshot(tmp_path / "new.parquet", ['K P C O F G "n"', "K P C O F G a\tb"])
+    for source in (old, new):
+        assert main(["publish", source, f"{tmp_path}/out"], spark) == 0
+    assert lines_in(spark, f"{tmp_path}/out/*") == [f'{GENUS}\t"""n"""']
+    assert [row.species for row in spark.read.parquet(f"{tmp_path}/out.set_aside").collect()] == [
+        "a\tb"
+    ]
+
+
+def test_exported_and_set_aside_lines_account_for_every_path(spark, tmp_path):
+    paths = ["K P C O F G ", "K P C O F G a", "K P C O F H b\tc"]
+    paths += ["L P C O F G d\n", "M\t P C O F G e"]
+    write_snapshot(tmp_path / "occurrences.parquet", paths)
+    relatives = QUERIES["closest_relative"].run(spark, str(tmp_path))
+    assert export_relatives(relatives, f"{tmp_path}/all") == 2
+    expected = ["\ta\tgenus - G\t1", "a\t\tgenus - G\t1", "e\t\t\t0"]
+    assert lines_in(spark, tmp_path / "all") == expected
+    assert export_unmatched(relatives, f"{tmp_path}/unmatched") == 1
+    assert lines_in(spark, tmp_path / "unmatched") == ["List(e, , , 0)"]
+    assert spark.read.parquet(f"{tmp_path}/unmatched.set_aside").first().species == "d\n"
+    report_lines = QUERIES["write_rank_counts"].run(spark, str(tmp_path)).collect()
+    assert sorted(row.line_text for row in report_lines) == ["(None,2)", "(family,1)", "(genus,2)"]
 
 
 def test_a_delivery_is_split_into_a_table_and_a_quarantine(spark, tmp_path):
@@ -138,7 +165,7 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path
     assert end_to_end.snapshot_to_reports(spark, source, work) == outputs
     assert lines_in(spark, outputs.rank_counts) == ["(None,2)", "(family,1)", "(genus,2)"]
     assert lines_in(spark, outputs.unmatched) == ['List("say ""x""", , , 0)', "List(d, , , 0)"]
-    set_aside = spark.read.parquet(current_folder(spark, outputs.set_aside))
+    set_aside = spark.read.parquet(outputs.set_aside)
     assert sorted(row.species for row in set_aside.collect()) == ["", "line\nbreak"]
 
 
@@ -154,8 +181,8 @@ def test_published_records_are_partitioned_by_year_and_replaced(spark, odd_dir,
     recent = occurrences.where("year(published_at) = 2024")
     publish_records_with_relative(occurrences, str(tmp_path))
     assert publish_records_with_relative(recent, str(tmp_path)).count() == recent.count()
-    table = Path(current_folder(spark, str(tmp_path)).removeprefix("file:"))
-    assert [year.name for year in table.glob("published_year=*")] == ["published_year=2024"]
+    assert spark.read.parquet(str(tmp_path)).count() == recent.count()
+    assert [year.name for year in tmp_path.glob("published_year=*")] == ["published_year=2024"]
 
 
 def test_the_three_commands_feed_each_other(spark, tmp_path):

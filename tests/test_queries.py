@@ -3,9 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kinrank.plans.catalog import QUERIES
-from kinrank.sources.scratch import scratch_scope
+from kinrank.sources.scratch import materialize, scratch_scope
 from tests.helpers import assert_matches_sql, data_dir, plan_of
 
 CASES = [
@@ -17,8 +18,28 @@ CASES = [
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
+def assert_scalable(rows) -> None:
+    plan = plan_of(rows)
+    assert plan.startswith("== Physical Plan ==")
+    assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+
+
 @pytest.fixture(scope="module")
-def checks(request, spark, spark_at_scale, odd_dir, empty_dir):
+def guarded_writes():
+    """Check the plan of everything that is written, intermediate tables and stream batches too."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, spark_at_scale, odd_dir, empty_dir, guarded_writes):
     """Start all selected cases side by side; on so little data, one alone leaves the cores idle."""
     setups = {
         "ordinary": (spark, data_dir("sf0.01")),
@@ -31,15 +52,14 @@ def checks(request, spark, spark_at_scale, odd_dir, empty_dir):
         session, folder = setups[tables]
         query = QUERIES[name]
         result = query.run(session, folder)
-        plan = plan_of(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
         rows = assert_matches_sql(result, query.sql, folder) if query.sql else result.collect()
         assert bool(rows) == (tables != "empty")
 
     selected = [
         (item.callspec.params["tables"], item.callspec.params["name"])
         for item in request.session.items
-        if item.module is request.module
+        if item.function is test_query
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(check, *case) for case in selected}
@@ -49,3 +69,8 @@ def checks(request, spark, spark_at_scale, odd_dir, empty_dir):
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query(checks, tables, name):
     checks[tables, name].result()
+
+
+def test_an_unscalable_intermediate_step_is_caught(spark, guarded_writes):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

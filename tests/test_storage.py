@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from kinrank.sources.scratch import application_folder, materialize, scratch_scope
-from kinrank.sources.store import KeyedTable, LogTable, Store, current_folder
+from kinrank.sources.publishing import publishing
+from kinrank.sources.scratch import application_folder, keeps_only_result, materialize, scratch_scope
+from kinrank.sources.store import KeyedTable, LogTable, Store
 from tests.helpers import Stop
 
 SCHEMA = "key int, value int"
@@ -29,8 +30,6 @@ def test_a_commit_shows_all_its_tables_or_none(spark, tmp_path):
         log.append(version, rows(spark, (1, 1)))
         raise Stop
     assert (store.latest(), table.read().collect(), log.read().collect()) == (None, [], [])
-    with pytest.raises(FileNotFoundError, match="did not finish"):
-        current_folder(spark, store.root)
 
     with store.commit("first") as version:
         table.replace(version, rows(spark, (2, 2)))
@@ -61,6 +60,30 @@ def test_a_compacted_log_keeps_every_row_with_its_version(spark, tmp_path):
     assert len({file.parent for file in files_of(log.read())}) == 2
 
 
+def test_small_changes_are_merged_without_writing_a_large_table_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "table", SCHEMA, ["key"], max_deltas=2)
+    with store.commit("snapshot") as version:
+        table.replace(version, spark.range(50_000).selectExpr("int(id) AS key", "1 AS value"))
+    for change in [(1, 0), (2, 5), (2, 6), (3, 7), (3, 0)]:
+        with store.commit("batch") as version:
+            table.upsert(version, rows(spark, change), delete_where="value = 0")
+    assert sorted(table.read().where("key < 5").collect()) == [(0, 1), (2, 6), (4, 1)]
+    kinds = [part.name for part in sorted(tmp_path.glob("*/table/*"))]
+    assert kinds == ["full", "delta", "delta", "merged", "delta", "merged"]
+
+
+def test_publishing_keeps_what_it_replaces_and_refuses_foreign_folders(spark, tmp_path):
+    for size in (1, 2):
+        with publishing(spark, f"{tmp_path}/out/") as folder:
+            spark.range(size).write.parquet(folder)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+    (replaced,) = (tmp_path / "_out.versions").iterdir()
+    assert spark.read.parquet(str(replaced)).count() == 1
+    with pytest.raises(FileExistsError), publishing(spark, str(tmp_path)):
+        pass
+
+
 def test_a_label_cannot_lead_outside_the_store(spark, tmp_path):
     with pytest.raises(ValueError, match="label"), Store(spark, str(tmp_path)).commit("../x"):
         pass
@@ -77,6 +100,18 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert all(file.is_relative_to(shared) for file in files_of(kept))
 
 
+def test_a_function_can_drop_its_working_tables(spark):
+    working = []
+
+    @keeps_only_result
+    def build():
+        working.extend(files_of(table := materialize(spark.range(3))))
+        return table
+
+    assert build().count() == 3
+    assert working and not any(file.exists() for file in working)
+
+
 def session_without_settings(master):
     session = Mock(**{"sparkContext.master": master, "sparkContext.applicationId": "app-1"})
     session.sparkContext.getCheckpointDir.return_value = None
@@ -95,7 +130,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.setCheckpointDir.assert_not_called()
 
 
-def test_a_local_session_falls_back_on_a_temporary_folder():
+def test_a_local_session_falls_back_on_sparks_own_folder():
     session = session_without_settings("local[4]")
-    application_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once()
+    session.conf.get.side_effect = {"spark.local.dir": "/disk1,/disk2"}.get
+    assert application_folder(session) == "/disk1/kinrank-app-1"
+    session.sparkContext.setCheckpointDir.assert_not_called()

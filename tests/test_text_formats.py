@@ -75,3 +75,19 @@ def test_results_and_reports_have_their_formats(spark, tmp_path):
 def test_a_result_that_would_break_its_line_is_refused(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError), match="tab or line break"):
         textfiles.write_relatives(answers(spark, ("a\nb", None, None, None, 0)), f"{tmp_path}/out")
+
+
+def test_a_name_that_begins_like_a_byte_order_mark_survives_a_rerun_too(spark, tmp_path):
+    marked = [dict.fromkeys(PATH, name) for name in ("\ufeffa", "\ufeff\ufeffb", "\ufeff")]
+    for rows in (frame(spark, "counts", marked).coalesce(1), frame(spark, "counts", marked)):
+        textfiles.write_sightings(rows, f"{tmp_path}/out")
+        for read in (textfiles.read_quoted_sightings, textfiles.read_sightings):
+            found = read(spark, f"{tmp_path}/out").select(PATH).collect()
+            assert_same_rows(found, (row.values() for row in marked))
+
+
+def test_restored_files_keep_numeric_names_and_marked_lines(spark, tmp_path):
+    lines = [(name, text) for name in ("007", "1.50") for text in ("\ufeffa", "b", "\ufeff", "")]
+    rows = ({"file_name": name, "line_text": text} for name, text in lines)
+    textfiles.restore_files(frame(spark, "sighting_lines", rows).coalesce(1), f"{tmp_path}/out")
+    assert_same_rows(textfiles.read_lines(spark, f"{tmp_path}/out").collect(), lines)
