@@ -39,10 +39,17 @@ class Ranking:
 
     @classmethod
     def fit(cls, statistics: np.ndarray, is_good: np.ndarray) -> "Ranking":
+        """Fit on preference pairs, leaving out any deviation that seems to make a text better.
+
+        Such a weight is an accident of the sample, and would reward junk of a kind not yet seen.
+        """
         typical = np.median(statistics[is_good], axis=0)
         features = deviations(statistics, typical)
         preferred, other = preference_pairs(is_good)
-        return cls(typical, fit_bradley_terry(features[preferred] - features[other]))
+        differences = features[preferred] - features[other]
+        while ((weights := fit_bradley_terry(differences)) > 0).any():
+            differences[:, weights > 0] = 0
+        return cls(typical, weights)
 
     def strengths(self, statistics: np.ndarray) -> np.ndarray:
         linear = (deviations(statistics, self.typical) * self.weights).sum(axis=1)
