@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kinrank.llm import cube
 from kinrank.llm.documents import attach, document_key
 from kinrank.operators.joins import lookup, shuffle_partitions
-from kinrank.operators.ranking import SlicedWindow
+from kinrank.operators.ranking import numbered
 from kinrank.sources.scratch import keeps_only_result, materialize
 
 
@@ -51,11 +51,10 @@ def word_count(text: str = "text") -> Column:
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of ``cycle`` in turn."""
-    sources = documents.selectExpr("source", "0 AS everything", "source IS NULL AS is_null")
-    in_order = SlicedWindow(["everything"], ["is_null", "source"])
-    numbered = in_order.with_running_sum(in_order.slice(sources.distinct()), F.lit(1), "place")
-    weight = F.get(F.lit(list(map(float, cycle))), ((F.col("place") - 1) % len(cycle)).cast("int"))
-    return numbered.select("source", weight.alias("weight"))
+    sources = documents.selectExpr("source", "source IS NULL AS is_null").distinct()
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("place") % len(cycle)).cast("int"))
+    in_order = numbered(sources, ["is_null", "source"], into="place")
+    return in_order.select("source", weight.alias("weight"))
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
