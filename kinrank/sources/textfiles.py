@@ -45,12 +45,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(records: DataFrame, folder: str) -> None:
     """Write the only column of ``records`` into a new folder, in files of bounded length."""
-    record = records[0]
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    needs_mark = (F.col("_row") % RECORDS_PER_FILE == 0) & record.startswith(BYTE_ORDER_MARK)
-    marked = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), record)).otherwise(record)
-    writer = records.withColumn("_row", row_in_task).select(marked).write
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    # Without the explode, Spark would number a local table's rows before dealing them to tasks.
+    numbered = records.select(F.explode(F.array(records[0])).alias("record"))
+    numbered = numbered.withColumn("row_in_task", F.monotonically_increasing_id() % 2**33)
+    record, is_first = F.col("record"), F.col("row_in_task") % RECORDS_PER_FILE == 0
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), record)
+    line = F.when(is_first & record.startswith(BYTE_ORDER_MARK), marked).otherwise(record)
+    numbered.select(line).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def restore_files(
