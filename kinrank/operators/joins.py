@@ -73,7 +73,9 @@ class LookupTable:
         """Materialize and measure ``rows``, evaluating any further aggregates on the way."""
         table = materialize(rows)
         aggregates = [total.alias(name) for name, total in totals.items()]
-        measured = table.agg(F.sum(row_bytes(table)).alias("size"), *aggregates).first()
+        # What one task wrote, one task can measure, which saves a shuffle.
+        scan = table.coalesce(1) if len(table.inputFiles()) == 1 else table
+        measured = scan.agg(F.sum(row_bytes(table)).alias("size"), *aggregates).first()
         return cls(table, measured.size or 0, measured)
 
     @property
