@@ -53,7 +53,7 @@ def _null_direction(chance: np.ndarray, size: np.ndarray, rows: np.ndarray) -> n
     """Add a document of the first unit, and take as many documents and words from the others.
 
     Of all such moves this is the least-squares one, weighted by the room that each unit has left.
-    If the others are all of one different size they can't make up for it, and trade among themselves.
+    Others that all have one different size can't make up for it, and trade among themselves.
     """
     lead = int(size[0] != size[1] == size[-1])
     others = slice(lead + 1, None)

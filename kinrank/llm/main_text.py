@@ -58,7 +58,7 @@ def main_text(source: str, threshold: float = 0.3) -> str:
 
 
 def _fused_ratios(page: Page) -> dict[int, float]:
-    """A score for each path that could be content: it isn't furniture, nor a collection of links."""
+    """A score for each path that could be content: neither furniture nor a list of links."""
     blocks_by_path: dict[int, list] = {}
     for block in page.blocks:
         if page.paths[block.path].declared in ("article", ""):

@@ -3,7 +3,6 @@
 import string
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from kinrank.llm.blocks import owners

@@ -31,7 +31,7 @@ def test_the_bands_give_the_promised_chance_of_collision(template_words):
 def test_every_template_is_found_as_itself_at_any_offset():
     cases = [(template, before) for template in COMMON_LICENSES for before in range(5)]
     texts = [f"{prose(n, before)}\n{t.text} {prose(-n, 9)}" for n, (t, before) in enumerate(cases)]
-    found = [[match[:3] for match in matches] for matches in INDEX.scan([t.encode() for t in texts])]
+    found = [[match[:3] for match in own] for own in INDEX.scan([t.encode() for t in texts])]
     assert found == [[(template.license, 1, before)] for template, before in cases]
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kinrank.llm import queries
+from kinrank.llm.__main__ import main
 from kinrank.llm.main_text import extract_main_text, main_text
 from tests.helpers import assert_same_rows, data_dir, fetch
 from tests.llm.corpus import prose, table, with_clashes
@@ -22,14 +22,16 @@ LAYOUTS = {
     "semantic tags": f"""<header>Site</header><nav>{LINKS}</nav><main><article>{BODY}</article>
         <aside>{OTHER}</aside></main><form><p>{BLURB}</form><footer>{BLURB}</footer>""",
     "named divisions": f"""<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar">{BODY}
-        <div class=ad-slot>{BLURB}</div></div><div id=comments><article><p>{OTHER}</article></div>""",
+        <div class=ad-slot>{BLURB}</div></div>
+        <div id=comments><article><p>{OTHER}</article></div>""",
     "unnamed divisions": f"""<div class=a><ul>{LINKS}</ul></div><div class=b>{BLURB}</div>
         <div class=c>{BODY}<ol>{LINKS}</ol></div><div class=d><p>{BLURB}<p>Imprint</div>""",
     "layout table": f"""<table><tr><td class=l><div>{BLURB}</div><td class=r><div>{BODY}</div>
         </table><p>Imprint""",
     "form around the page": f"<form><p>{BLURB}</p><article>{BODY}</article></form>",
     "unseen text": f"""<title>T</title><style>p{{}}</style><script>x = "<p>{OTHER}</p>"</script>
-        <!-- <p>{OTHER}</p> --><div>{BODY}<p hidden>{OTHER}<p style="display: none">{OTHER}</div>""",
+        <!-- <p>{OTHER}</p> -->
+        <div>{BODY}<p hidden>{OTHER}<p style="display: none">{OTHER}</div>""",
 }
 
 
@@ -77,7 +79,7 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_report_on_the_sample_pages(spark):
+def test_report_on_the_sample_pages_from_the_command_line(spark, tmp_path):
     def article(source: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", source)[1])
         lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
@@ -86,4 +88,5 @@ def test_report_on_the_sample_pages(spark):
     folder = data_dir("sf0.1")
     pages = fetch(folder, "SELECT page_id, url, html FROM pages")
     expected = [(*page, article(source), len(article(source))) for *page, source in pages]
-    assert_same_rows(queries.page_texts(spark, folder).collect(), expected)
+    main(["page_texts", folder, f"{tmp_path}/out"], spark)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), expected)

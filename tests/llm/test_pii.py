@@ -54,8 +54,9 @@ def test_a_surrogate_is_another_valid_value_in_the_same_format(kind, sentence, v
 
 
 def test_look_alikes_are_left_alone():
-    clean = """Apache License, Version 2.0. On 2024-01-15 at 12:30:45, build 1.2.3.4.5 of std::vector
-        cost 1,234,567.89 @ 999.1.1.1; see ISBN 9780306406158. May Day in New York. The token: none"""
+    clean = """Apache License, Version 2.0. On 2024-01-15 at 12:30:45, build 1.2.3.4.5 of
+        std::vector cost 1,234,567.89 @ 999.1.1.1; see ISBN 9780306406158. May Day in New York.
+        The token: none"""
     assert found_in(clean) == []
 
 

@@ -62,7 +62,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "")]], ids=["no rows", "no texts"])
 def test_every_stage_takes_tables_without_text(spark, folder, rows):
-    kept = [stage(spark, corpus(spark, rows), folder).count() for _, stage in corpus_pipeline.STAGES]
+    docs = corpus(spark, rows)
+    kept = [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES]
     assert kept == ([0, 1, 2, 2, 0] if rows else [0] * 5)
 
 

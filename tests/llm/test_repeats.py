@@ -72,7 +72,8 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark_at_scale):
     rng = random.Random(1)
     passage, line = prose(1, 40), prose(2, 15)
     rows = [
-        (n, prose(100 + n, 20) + rng.choice([passage, line]) + prose(200 + n, 20)) for n in range(60)
+        (n, prose(100 + n, 20) + rng.choice([passage, line]) + prose(200 + n, 20))
+        for n in range(60)
     ]
     assert_like_brute_force(documents(spark_at_scale, rows), rows, 130, bucket_runs=4)
 

@@ -17,7 +17,7 @@ def pages(spark, rows):
 
 def test_rules_and_odd_rows(spark):
     cases = {
-        "https://WWW.Example.ORG/es/x?q#f": ("www.example.org", "/es/x", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/x?q#f": ("m.example.org", "/es/x", "example.org/es/", "block"),
         "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
