@@ -5,8 +5,9 @@ are looked for before personal data is rewritten, while texts still read as they
 Mixing comes last, as its targets must hold for what is left.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinrank.llm import recipe
 from kinrank.llm.decontamination import drop_contaminated
@@ -14,7 +15,9 @@ from kinrank.llm.mixing import mix_sources
 from kinrank.llm.pii import replace_pii
 from kinrank.llm.quality import drop_low_quality
 from kinrank.llm.simhash import drop_near_duplicates
-from kinrank.sources.scratch import keeps_only_result
+from kinrank.session import get_session
+from kinrank.sources.filesystem import require_absent
+from kinrank.sources.scratch import keeps_only_result, scratch_scope
 from kinrank.sources.tables import load_table
 
 
@@ -39,7 +42,10 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, numbered as ``copy``. A null source counts, a null text weighs 0."""
+    """Take each row up to twice, numbered as ``copy``, so that the sources meet their weights.
+
+    A null source is one more source, a null text has no size, and repeated rows go together.
+    """
     return mix_sources(docs, recipe.source_weights(docs), recipe.MIX)
 
 
@@ -61,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    spark = get_session("kinrank corpus pipeline")
+    require_absent(spark, args.output)
+    with scratch_scope():
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
