@@ -35,12 +35,12 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
     """Run the search on a random sample, as a preview of the full run.
 
     A sample of single records misses rare species, and so makes matches look more distant than
-    they are. The preview therefore *surveys* a random ``fraction`` of the families in full, and
-    takes the same fraction of the other records to find the candidates beyond them. Only surveyed
-    paths, whose matches in genus and family are exact, enter the match-rank report.
+    they are. The preview therefore takes a random ``fraction`` of the families *whole*, and the
+    same fraction of the other records to find the candidates beyond them. Only the paths of whole
+    families, whose matches in genus and family are exact, enter the match-rank report.
 
     Returns:
-        One row per sampled path with its relative, and whether it ``is_surveyed``.
+        One row per sampled path with its relative, and whether its family ``is_whole``.
         ``estimated_sightings`` and ``estimated_relative_sightings`` scale the sampled counts up,
         and ``standard_error`` belongs to the former. ``rank_species``, ``rank_share`` and its
         standard error ``rank_share_error`` estimate the line of the full report for the path's
@@ -52,18 +52,18 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
     def is_drawn(number: Column) -> Column:
         return F.pmod(number, F.lit(2**32)) < fraction * 2**32
 
-    is_surveyed = is_drawn(F.xxhash64(F.lit(seed), *FAMILY))
-    sampled, chance = F.col("sightings"), F.when(is_surveyed, 1.0).otherwise(fraction)
-    counts = species_counts(occurrences.where(is_surveyed | is_drawn(_lottery_number(seed))))
+    is_whole = is_drawn(F.xxhash64(F.lit(seed), *FAMILY))
+    sampled, chance = F.col("sightings"), F.when(is_whole, 1.0).otherwise(fraction)
+    counts = species_counts(occurrences.where(is_whole | is_drawn(_lottery_number(seed))))
     counts = counts.select(
         *PATH,
         sampled.alias("sampled_sightings"),
-        is_surveyed.alias("is_surveyed"),
+        is_whole.alias("is_whole"),
         F.round(sampled / chance).cast("long").alias("sightings"),
         (F.sqrt(sampled * (1 - chance)) / chance).alias("standard_error"),
     )
     answers = materialize(closest_relative(counts).fillna({"shared_rank": NO_RANK}))
-    line = _report_line(answers.where("is_surveyed"), fraction)
+    line = _report_line(answers.where("is_whole"), fraction)
     return (
         answers.withColumn("line", line)
         .select(*answers.columns, "line.*")
@@ -72,10 +72,10 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
     )
 
 
-def _report_line(surveyed: DataFrame, fraction: float) -> Column:
+def _report_line(whole: DataFrame, fraction: float) -> Column:
     """The estimates for a row's ``shared_rank``. Errors allow for families being drawn whole."""
     ranks = [*TAXONOMY.labels, NO_RANK]
-    families = surveyed.groupBy(F.struct(*FAMILY)).pivot("shared_rank", ranks).count().fillna(0)
+    families = whole.groupBy(F.struct(*FAMILY)).pivot("shared_rank", ranks).count().fillna(0)
     paths = sum(map(F.col, ranks))
     moments = [F.array(*map(F.sum, [own, own * own, own * paths])) for own in map(F.col, ranks)]
     total, total_squares, *moments = families.agg(F.sum(paths), F.sum(paths**2), *moments).first()

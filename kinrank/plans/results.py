@@ -12,7 +12,6 @@ from kinrank.operators import results
 from kinrank.operators.relatives import ANSWER
 from kinrank.plans import sql
 from kinrank.plans.relatives import closest_relative
-from kinrank.plans.sightings import species_counts
 from kinrank.plans.sql import PATH_COLUMNS
 from kinrank.sources import textfiles
 from kinrank.sources.scratch import scratch_path

@@ -160,7 +160,7 @@ def test_the_preview_foretells_the_full_run(spark):
     for rank in ("genus", "family", "order"):
         error = abs(lines[rank].rank_share - report[rank] / len(full))
         assert error <= 3 * lines[rank].rank_share_error < 0.12
-    close = [row for row in rows if row.is_surveyed and row.shared_rank in ("genus", "family")]
+    close = [row for row in rows if row.is_whole and row.shared_rank in ("genus", "family")]
     assert close and all(row.relative_species == full[row[:7]].relative_species for row in close)
 
 

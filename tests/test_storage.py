@@ -6,7 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from kinrank.sources.publishing import publishing
-from kinrank.sources.scratch import application_folder, keeps_only_result, materialize, scratch_scope
+from kinrank.sources.scratch import (
+    application_folder,
+    keeps_only_result,
+    materialize,
+    scratch_scope,
+)
 from kinrank.sources.store import KeyedTable, LogTable, Store
 from tests.helpers import Stop
 
