@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.sources.scratch import materialize
 
+FURTHER_STEPS = 3
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -89,7 +91,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every
     node merges into whichever of itself and its neighbours has the smallest hash, which shrinks
-    any graph by a constant factor on average, long chains and large stars alike.
+    any graph by a constant factor on average, long chains and large stars alike. Following these
+    choices a few steps further costs only joins on the nodes, and saves passes over the links.
 
     Args:
         links: Distinct rows of ``node`` and ``neighbour``, holding each link in both directions.
@@ -99,7 +102,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         smallest = f"""least(min(struct(xxhash64({seed}, neighbour) AS hash, neighbour AS name)),
                              struct(xxhash64({seed}, node) AS hash, node AS name))"""
-        targets = links.groupBy("node").agg(F.expr(f"{smallest}.name AS target"))
+        choices = LookupTable.of(links.groupBy("node").agg(F.expr(f"{smallest}.name AS target")))
+        targets = choices.rows
+        for _ in range(FURTHER_STEPS):
+            targets = _merge(targets, "target", choices).select("node", "target")
         merges.append(LookupTable.of(targets))
         contracted = _merge(_merge(links, "node", merges[-1]), "neighbour", merges[-1])
         contracted = contracted.where("node != neighbour").select("node", "neighbour")
