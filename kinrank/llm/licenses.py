@@ -133,12 +133,12 @@ class TemplateIndex:
     def _collisions(self, words: Words) -> set[tuple[int, int, int]]:
         """The text, the template and the window's first word, wherever a band has the same key."""
         may_be_key = np.zeros(2**FILTER_BITS, bool)
-        may_be_key[self.keys >> 32 - FILTER_BITS] = True
+        may_be_key[self.keys >> (32 - FILTER_BITS)] = True
         hashes, (texts, starts), found = _pair_hashes(words), _windows(words), set()
         for low in range(0, len(starts), WINDOWS_PER_STEP):
             text, start = texts[low:][:WINDOWS_PER_STEP], starts[low:][:WINDOWS_PER_STEP]
             keys = self._band_keys(hashes, start, words.bounds[text + 1])
-            likely = np.flatnonzero(may_be_key.take(keys >> 32 - FILTER_BITS))
+            likely = np.flatnonzero(may_be_key.take(keys >> (32 - FILTER_BITS)))
             first = np.searchsorted(self.keys, keys[likely])
             hits = np.searchsorted(self.keys, keys[likely], side="right") - first
             window = likely[owners(hits)] % len(start)
