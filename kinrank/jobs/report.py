@@ -1,5 +1,8 @@
 """The reports on a saved search."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from kinrank.sources.scratch import materialize, scratch_scope
 from kinrank.sources.tables import no_rows
 from kinrank.sources.textfiles import read_lines, write_rank_counts, write_unmatched
 
+# A report ends in single tasks, which leave room for the other runs.
+PARALLEL_RUNS = 4
+
 
 @scratch_scope()
 def report(
@@ -55,7 +61,9 @@ def report_runs(spark: SparkSession, archive: str, output: str) -> DataFrame:
     runs = list(matches_descending(spark, archive, "run_no=*"))
     if not runs:
         return no_rows(spark, "run_no int, report string, line_text string")
-    for results in runs:
+
+    @inheritable_thread_target(spark)
+    def report_run(results: str) -> None:
         run = results.rpartition("/")[2]
         report(
             spark,
@@ -64,4 +72,7 @@ def report_runs(spark: SparkSession, archive: str, output: str) -> DataFrame:
             unmatched_out=f"{output}/{run}/report=unmatched",
             malformed_out=f"{output}/_malformed/{run}",
         )
+
+    with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
+        list(pool.map(report_run, runs))
     return spark.read.text(output).selectExpr("int(run_no)", "report", "value AS line_text")

@@ -125,6 +125,9 @@ def _matches_and_contenders(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     matched = closest_relative(counts).where("shared_rank IS NOT NULL").withColumn("taxon", taxon)
     matched = materialize(matched)
     candidates = matched.where("shared_rank = 'genus'").select("taxon", "species", "sightings")
-    higher = candidates.withColumn("taxon", explode_ancestry("taxon", range(1, len(RANKS))))
+    # The genus keeps namesakes' rows apart, so that a salted join can spread them.
+    higher = candidates.withColumn("genus", F.col("taxon"))
+    higher = higher.withColumn("taxon", explode_ancestry("taxon", range(1, len(RANKS))))
     contested = matched.where("shared_rank != 'genus'").select("taxon").distinct()
-    return matched, candidates.unionByName(lookup(higher, contested, ["taxon"], "left_semi"))
+    higher = lookup(higher, contested, ["taxon"], "left_semi").drop("genus")
+    return matched, candidates.unionByName(higher)
