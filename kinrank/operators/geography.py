@@ -1,5 +1,6 @@
 """Where species and their relatives are seen, and which records were published twice."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from kinrank.taxonomy import PATH
 
 POSITION = ["latitude", "longitude"]
 NEARBY_KM = 25.0
+# With cubes this much wider than the search radius, few spots lie near enough a face to be copied.
+RADII_PER_CUBE = 32
 TWIN_TOLERANCE_DEGREES = 0.001
 
 
@@ -66,7 +69,8 @@ def nearest_relative_sighting(
 
     The distance is null if it exceeds ``within_km``. Paths without a relative get no rows.
     Sightings crowd on the same spots, so the search runs between distinct spots and its answers
-    are then joined back to the records.
+    are then joined back to the records. Space is first cut into cubes, and a spot takes part only
+    if its cube has a counterpart for it.
     """
     sightings = materialize(
         lookup(
@@ -76,16 +80,14 @@ def nearest_relative_sighting(
             "inner",
         ).drop(*PATH)
     )
-    spots = materialize(sightings.select("path_id", "relative_id", *POSITION).distinct())
-    spots = spots.withColumns(unit_vector())
-    chosen = spots.selectExpr("relative_id AS path_id").distinct()
-    points = lookup(spots, chosen, ["path_id"], "left_semi").withColumnRenamed("path_id", "group")
-    probes = spots.selectExpr("relative_id AS group", *POSITION).distinct()
-    probes = probes.withColumns({**unit_vector(), "best": F.lit(squared_chord(within_km))})
+    spots = sightings.select("path_id", "relative_id", *POSITION).withColumns(unit_vector())
+    reach = math.sqrt(squared_chord(within_km))
+    probes = materialize(_by_cube(spots, "relative_id", reach, margin=0).distinct())
+    points = _by_cube(spots, "path_id", reach, margin=reach).distinct()
+    points = lookup(points, probes.select("group").distinct(), ["group"], "left_semi", costly=True)
+    probes = probes.withColumn("best", F.lit(squared_chord(within_km)))
     distances = best_scores(probes, points, _nearest(), block_size).select(
-        F.col("group").alias("relative_id"),
-        *POSITION,
-        great_circle_km(F.col("best")).alias("distance_km"),
+        "relative_id", *POSITION, great_circle_km(F.col("best")).alias("distance_km")
     )
     return lookup(sightings, distances, ["relative_id", *POSITION]).select(
         "record_id", "relative_species", "distance_km"
@@ -132,6 +134,16 @@ def _matched_paths(occurrences: DataFrame) -> LookupTable:
     return LookupTable.of(matched.select(*PATH, "path_id", "relative_id", "relative_species"))
 
 
+def _by_cube(spots: DataFrame, path: str, radius: float, margin: float) -> DataFrame:
+    """Repeat each spot for every cube within ``margin``. A ``group`` is a path within a cube."""
+    side = max(RADII_PER_CUBE * radius, 1e-6)
+    for axis in "xyz":
+        low, high = (F.floor((F.col(axis) + shift) / side) for shift in (-margin, margin))
+        spots = spots.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
+    group = F.xxhash64(path, "cube_x", "cube_y", "cube_z").alias("group")
+    return spots.select(group, path, *POSITION, *"xyz")
+
+
 def _bounding_box(axes: Sequence[str]) -> dict[str, tuple[str, str]]:
     return {
         f"{end}_{axis}": (axis, f"array_{end}(members.{end}_{axis})")
