@@ -12,8 +12,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrank.sources.scratch import materialize
-
 
 def document_key(*also: str) -> Column:
     """The key of a row. ``also`` names further columns that the findings depend on."""
@@ -36,19 +34,21 @@ def unused_name() -> str:
 
 
 def attach(documents: DataFrame, findings: DataFrame, *also: str, how: str = "left") -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``key``; null where none."""
+    """Add the columns of ``findings``, which has at most one row per ``key``; null where none.
+
+    Findings grow with the corpus, so they are never broadcast. They are much smaller than the
+    texts, though, and a hash join on them spares the texts a sort.
+    """
     own_key = unused_name()
     added = [column for column in findings.columns if column != "key"]
     keyed = documents.withColumn(own_key, document_key(*also)).drop(*added)
-    return keyed.join(findings.withColumnRenamed("key", own_key), own_key, how).drop(own_key)
+    findings = findings.withColumnRenamed("key", own_key).hint("shuffle_hash")
+    return keyed.join(findings, own_key, how).drop(own_key)
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is not among the rejected, with their columns unchanged.
-
-    The keys are written out first, so that Spark knows their size when it chooses the join.
-    """
-    return attach(documents, materialize(rejected.select("key")), how="left_anti")
+    """The documents whose ``key`` is not among the rejected, with their columns unchanged."""
+    return attach(documents, rejected.select("key"), how="left_anti")
 
 
 def type_of(rows: DataFrame, column: str) -> str:
