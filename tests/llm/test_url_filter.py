@@ -1,13 +1,15 @@
 """URL rules by hand, and propagated scores against the solution of their linear system."""
 
 import random
+from collections import defaultdict
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 
 from kinrank.llm import queries, recipe
 from kinrank.llm.url_filter import Propagation, UrlRule, host_links, host_scores, judge_urls
-from tests.helpers import assert_matches_sql, assert_same_rows, data_dir, plan_of
+from tests.helpers import assert_same_rows, data_dir, fetch, plan_of
 from tests.llm.corpus import table, with_clashes
 
 
@@ -90,17 +92,20 @@ def test_empty_table_and_no_rules(spark):
 
 
 def test_report_on_the_sample_pages(spark):
+    ruled, leaning = [], defaultdict(list)
+    for page_id, url in fetch(data_dir("sf0.01"), "SELECT page_id, url FROM pages"):
+        _, host, path, *_ = urlsplit(url)
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in recipe.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        rule, verdict = max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+        ruled.append((page_id, host, path, rule, verdict))
+        leaning[host].append({"block": 1, "allow": -1, None: 0}[verdict])
     # These pages link only within their hosts, so a host's scores are those of its own pages.
-    expected = """
-        WITH parts AS (SELECT page_id, lower(split_part(url, '/', 3)) AS host,
-                              regexp_extract(url, '//[^/]*([^?#]*)', 1) AS path FROM pages),
-        rules(rule, verdict) AS (VALUES ('org/', 'allow'), ('example.org/es/', 'block'),
-            ('example.org/en/1', 'block'), ('com/fr/', 'allow'), ('com/de/', 'block')),
-        ruled AS (SELECT * FROM parts LEFT JOIN rules ON contains(host || path, '.' || rule)
-                  QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1)
-        SELECT page_id, host, path, rule, coalesce(verdict, if(
-            0.15 * avg(CASE verdict WHEN 'block' THEN 1 WHEN 'allow' THEN -1 ELSE 0 END)
-                   OVER (PARTITION BY host) > 0.02, 'block', 'allow')) AS verdict
-        FROM ruled"""
-    report = queries.url_verdicts(spark, data_dir("sf0.01")).drop("trust", "distrust")
-    assert_matches_sql(report, expected, data_dir("sf0.01"))
+    blocked = {host for host, own in leaning.items() if 0.15 * np.mean(own) > 0.02}
+    assert_same_rows(
+        [row[:5] for row in queries.url_verdicts(spark, data_dir("sf0.01")).collect()],
+        [(*row, verdict or ("block" if row[1] in blocked else "allow")) for *row, verdict in ruled],
+    )
