@@ -42,9 +42,10 @@ def relative_preview(occurrences: DataFrame, fraction: float = 0.1, seed: int =
     Returns:
         One row per sampled path with its relative, and whether its family ``is_whole``.
         ``estimated_sightings`` and ``estimated_relative_sightings`` scale the sampled counts up,
-        and ``standard_error`` belongs to the former. ``rank_species``, ``rank_share`` and its
-        standard error ``rank_share_error`` estimate the line of the full report for the path's
-        ``shared_rank`` (``None`` if unmatched); they are null if no family was drawn.
+        and ``standard_error`` belongs to the former. ``rank_species`` counts the paths of whole
+        families that matched at the same ``shared_rank`` (``None`` if unmatched). ``rank_share``
+        estimates that rank's share of the full report, with the standard error
+        ``rank_share_error``. These three are null if no family was drawn.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
@@ -83,9 +84,9 @@ def _report_line(whole: DataFrame, fraction: float) -> Column:
     for rank, (own, squares, products) in zip(ranks, moments if total else []):
         share = own / total
         scatter = max(squares - 2 * share * products + share**2 * total_squares, 0)
-        values = own / fraction, share, math.sqrt((1 - fraction) * scatter) / total
+        values = own, share, math.sqrt((1 - fraction) * scatter) / total
         line = F.when(F.col("shared_rank") == rank, F.struct(*map(F.lit, values))).otherwise(line)
-    return line.cast("struct<rank_species: double, rank_share: double, rank_share_error: double>")
+    return line.cast("struct<rank_species: long, rank_share: double, rank_share_error: double>")
 
 
 def _lottery_number(seed: int) -> Column:
