@@ -37,7 +37,7 @@ def test_a_search_scans_the_records_once(spark, monkeypatch, name):
 def test_stray_files_beside_results_are_not_opened(spark, odd_dir, tmp_path):
     restore_files(spark.read.parquet(f"{odd_dir}/archive_lines.parquet"), f"{tmp_path}/run")
     plan = plan_of(parse_results(read_lines(spark, f"{tmp_path}/run")))
-    assert re.search(r"PartitionFilters: .*StartsWith\(file_name#\d+, part-\)", plan)
+    assert re.search(r"PartitionFilters: .*StartsWith\(substring\(pieces#.*, part-\)", plan)
 
 
 def test_an_unreadable_stray_file_does_no_harm(spark, tmp_path):
