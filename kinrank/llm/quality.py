@@ -190,6 +190,11 @@ def _quantiles(rated: DataFrame, strength: Column) -> np.ndarray:
 
 
 def _best_cut(cuts: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> float:
-    """The cut most likely to lose to the good labelled documents and to beat the bad ones."""
-    signs = np.where(is_good, 1, -1)
-    return min(np.unique(cuts), key=lambda cut: np.logaddexp(0, signs * (cut - strengths)).sum())
+    """The cut that misjudges the fewest labelled documents, and keeps clearest of both classes."""
+
+    def cost(cut: float) -> tuple[int, float]:
+        overlap = np.where(is_good, cut - strengths, strengths - cut)
+        loss = np.logaddexp(0, overlap)
+        return np.count_nonzero(overlap > 0), loss[is_good].mean() + loss[~is_good].mean()
+
+    return min(np.unique(cuts), key=cost)
