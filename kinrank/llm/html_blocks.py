@@ -31,11 +31,19 @@ ENDED_BY = {
 # Elements, and words in a class, id or role, by which a page declares what isn't its article.
 FURNITURE = EMBEDDED | set("aside dialog fieldset footer form header menu nav".split())
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer disqus footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright disclaimer disqus
+    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Names that an element around the whole page may bear too, as in "content-sidebar-wrap". It is
+# such a frame if it holds nearly all of the page's text and one of the page's landmarks.
+LAYOUT_WORDS = {"footer", "header", "menu", "nav", "navbar", "sidebar"}
+LANDMARKS = {"article", "aside", "footer", "h1", "header"}
+FRAME_SHARE = 0.9
+# Elements within a line whose text is left out if they are hidden or named as an advert.
+INLINE_BOXES = {"ins", "small", "span"}
+UNWANTED_INLINE = set("ad ads adsbygoogle advert advertisement sponsored template".split())
 # Classes that describe the state or the topic of an element, such as "has-sidebar" or "tag-ads".
 QUALIFIED_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
@@ -48,6 +56,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to parse several thousand.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -72,14 +82,16 @@ class TagPath(NamedTuple):
 class Page:
     """The ``blocks`` of a page in order, and their ``paths``, in which parents come first.
 
-    Elements with the same tag and classes under the same path share a path.
+    Elements with the same tag, classes and role under the same path share a path.
     """
 
     def __init__(self, source: str):
         self.paths = [TagPath(0, "body", "")]
         self.blocks: list[Block] = []
         self._path_index: dict[tuple, int] = {}
+        self._roles: list[set[str]] = [set()]
         self._open = [0]
+        self._muted_boxes = 0
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars, self._is_in_link = 0, False
@@ -91,15 +103,38 @@ class Page:
                 self._add_tag(markup["tag"].lower(), markup["attributes"], bool(markup["slash"]))
         self._add_text(source[position:])
         self._end_block()
+        if not any(path.declared == "article" for path in self.paths):
+            self._look_inside_frames()
+
+    def _look_inside_frames(self) -> None:
+        """Declare all paths anew, with no form or division around the page taken for furniture."""
+        chars, has_landmark = [0] * len(self.paths), [False] * len(self.paths)
+        for block in self.blocks:
+            chars[block.path] += len(block.text)
+        below_root = list(enumerate(self.paths))[1:]
+        for index, (parent, tag, _) in reversed(below_root):
+            chars[parent] += chars[index]
+            has_landmark[parent] |= has_landmark[index] or tag in LANDMARKS
+        for index, (parent, tag, _) in below_root:
+            role = self._roles[index]
+            holds_page = has_landmark[index] and chars[index] >= FRAME_SHARE * chars[0]
+            if holds_page and tag in ("div", "form"):
+                role = role - LAYOUT_WORDS - {tag}
+            declared = _declared(tag, role, self.paths[parent].declared)
+            self.paths[index] = TagPath(parent, tag, declared)
 
     def _add_text(self, text: str) -> None:
-        if text:
-            self._pieces.append(html.unescape(text))
+        if text and not self._muted_boxes:
+            self._pieces.append(html.unescape(DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += self._is_in_link and len(self._pieces[-1].strip())
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
             self._is_in_link = not is_end and "href" in attributes.lower()
+        elif tag in INLINE_BOXES and self._muted_boxes:
+            self._muted_boxes += -1 if is_end else 1
+        elif tag in INLINE_BOXES and not is_end and not attributes.endswith("/"):
+            self._muted_boxes = int(not UNWANTED_INLINE.isdisjoint(_describe(tag, attributes)[1]))
         elif tag in ("br", "hr", "body"):
             self._end_block()
         elif tag in BLOCKS and is_end:
@@ -117,9 +152,10 @@ class Page:
         parent = self._open[-1]
         classes, role = _describe(tag, attributes)
         path = TagPath(parent, tag, _declared(tag, role, self.paths[parent].declared))
-        index = self._path_index.setdefault((path, classes), len(self.paths))
+        index = self._path_index.setdefault((path, classes, frozenset(role)), len(self.paths))
         if index == len(self.paths):
             self.paths.append(path)
+            self._roles.append(role)
         self._open.append(index)
         self._open_tags[tag] += 1
 
@@ -132,7 +168,7 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._open[-1], text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._muted_boxes = [], 0, 0
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str]]:

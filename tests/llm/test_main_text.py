@@ -29,6 +29,11 @@ LAYOUTS = {
     "layout table": f"""<table><tr><td class=l><div>{BLURB}</div><td class=r><div>{BODY}</div>
         </table><p>Imprint""",
     "form around the page": f"<form><p>{BLURB}</p><article>{BODY}</article></form>",
+    "form around unnamed parts": f"<form><ul>{LINKS[:90]}</ul><div>{BODY}</div></form>",
+    "frame named after its layout": f"""<a href=#top>Skip</a><div class="content-sidebar-wrap">
+        <article>{BODY}</article><div class=sidebar>{OTHER}</div></div>""",
+    "frame without a marked article": f"""<div class="sticky-header"><div class=post>{BODY}</div>
+        <footer>{BLURB}</footer></div>""",
     "unseen text": f"""<title>T</title><style>p{{}}</style><script>x = "<p>{OTHER}</p>"</script>
         <!-- <p>{OTHER}</p> -->
         <div>{BODY}<p hidden>{OTHER}<p style="display: none">{OTHER}</div>""",
@@ -50,6 +55,13 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<div><h1>T</h1><div><p>{ONE}</div></div>", f"T\n{ONE}"),
         (f"<article><h2>T</h2><div><div><div>{ONE}</div></div></div></article>", f"T\n{ONE}"),
         (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
+        (f"<div class=sidebar><p>{OTHER}</div><footer>Imprint</footer>", ""),
+        (f"<div id=comments><article><p>{OTHER}</article></div>", ""),
+        (f"<article>Hi.</article><div class=sidebar><article>{OTHER}</article></div>", "Hi."),
+        ("<p>a <span class=ad>Buy <span>it</span> now</span> b<span hidden>x</span>c", "a bc"),
+        ("<p>One. <ins class=adsbygoogle>never closed<p>Two.", "One.\nTwo."),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        pytest.param(f"a &#{'9' * 5000}; &#{'0' * 5000}98;", "a \ufffd b", id="long references"),
         ("plain text", "plain text"),
         ("</div></p>text<p", "text"),
     ],
