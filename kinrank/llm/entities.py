@@ -55,6 +55,11 @@ DETECTORS = [
     Detector("secret", "=:", _KEYWORD + r"""["']? ?[=:] ?["']([^\s"'\udc80-\udcff]{8,})["']"""),
     Detector("secret", "=:", _KEYWORD + r" ?[=:] ?(?=[\w+/-]*\d)([\w+/-]{8,})"),
     Detector("secret", "K_-", r"\b(?:AKIA|gh[oprsu]_|sk-|sk_live_)([A-Za-z0-9]{16,})"),
+    Detector("secret", "-", r"xox[abprs]-([A-Za-z0-9-]{16,})"),
+    Detector("secret", "B", r"(?a)Bearer (?=[\w.+/-]*\d)([\w.+/-]{15,}\w)"),
+    Detector("secret", "J", r"(?a)eyJ(?<![\w-]eyJ)([\w-]{8,}\.[\w-]{8,}\.[\w-]{8,})"),
+    Detector("secret", "@", r"(?a)://[\w.%-]+:([\w.%!$&*+=~-]+)@"),
+    Detector("secret", "-", r"(?a)-BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}\s*+([A-Za-z\d+/=\s]{16,})"),
     Detector(
         "iban",
         DIGITS,
@@ -71,14 +76,16 @@ DETECTORS = [
     Detector("ssn", "-", _number(r"(\d{3}-\d{2}-\d{4})")),
     Detector("ipv4", DIGITS, _number(r"((?:\d{1,3}\.){3}\d{1,3})"), _is_ip_address),
     Detector("ipv6", ":", r"(?ai)(?<![\w:])([\da-f]{4}(?:::?[\da-f]{1,4}){1,7})\b", _is_ip_address),
-    Detector("phone", DIGITS, _number(r"(?:1-)?((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})")),
+    Detector("phone", DIGITS, _number(r"(?:1-)?((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})")),
     Detector("phone", "+", _number(r"\+(?:\d{1,3}[ .-]|\d)(\(?\d(?:[ ().-]{0,2}\d){6,13})")),
 ]
 
 _CAPITALIZED = r"\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)?"
 _SHORT_TITLE = r"(?:Mrs?|Ms|Mme|Sra|Dr|Prof)\."
 _WORD = regex.compile(rf"\b{_CAPITALIZED}\b")
-_NAME_LIKE = regex.compile(rf"\b(?:{_SHORT_TITLE}|{_CAPITALIZED})(?: {_CAPITALIZED})+\b")
+# Initials and particles may stand between the words of a name, and are left as they are.
+_FILLERS = r"(?: (?:\p{Lu}\.|v[ao]n|de[lnr]?|d[aiu]|l[ae]|bin)){0,3}"
+_NAME_LIKE = regex.compile(rf"\b(?:{_SHORT_TITLE}|{_CAPITALIZED})(?:{_FILLERS} {_CAPITALIZED})+\b")
 
 
 def identity_of(kind: str, surface: str) -> str:
@@ -111,7 +118,7 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
     """Find the words of names that a title or a known given name opens, wherever they recur."""
     kinds: dict[str, str] = {}
     for match in _NAME_LIKE.finditer(text):
-        for word, kind in _name_in(match[0].replace(".", "").lower().split()):
+        for word, kind in _name_in([word.lower() for word in _WORD.findall(match[0])]):
             kinds.setdefault(word, kind)
     if kinds:
         for match in _WORD.finditer(text):

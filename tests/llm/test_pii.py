@@ -28,6 +28,12 @@ EXAMPLES = [
     ("ipv6", "from {} on", "2001:db8::8a2e:370:7334"),
     ("secret", 'api_key = "{}"', "0123456789abcdef0123"),
     ("secret", "use ghp_{} here", "Made0Up0For0The0Tests0123"),
+    ("secret", "use xoxb-{} here", "0123456789-MadeUpForTheTests"),
+    ("secret", "Authorization: Bearer {}.", "made.up.for.the.tests.0123"),
+    ("secret", "cookie eyJ{};", "MadeUpHeader.MadeUpClaims.MadeUp_Signature"),
+    ("secret", "postgres://app:{}@localhost/db", "madeUp4Tests"),
+    ("secret", "-----BEGIN RSA PRIVATE KEY-----\n{}-----END", "Made+Up/For0The\nTests0123==\n"),
+    ("phone", "call {} now", "202 555 0143"),
 ]
 
 
@@ -56,10 +62,15 @@ def test_a_surrogate_is_another_valid_value_in_the_same_format(kind, sentence, v
 def test_look_alikes_are_left_alone():
     clean = """Apache License, Version 2.0. On 2024-01-15 at 12:30:45, build 1.2.3.4.5 of
         std::vector cost 1,234,567.89 @ 999.1.1.1; see ISBN 9780306406158. May Day in New York.
-        The token: none"""
+        The token: none. Bearer responsibilities-and-duties, https://example.com:8080/@home"""
     assert found_in(clean) == []
 
 
+@pytest.mark.parametrize("between", ["", "M. ", "M. J. ", "van der ", "de la "])
+def test_initials_and_particles_do_not_hide_a_name(between):
+    assert found_in(f"by Anna {between}Quill.") == [("female_name", "Anna"), ("surname", "Quill")]
+
+
 @pytest.mark.parametrize(("kind", "script"), GIVEN_NAMES)
 def test_given_names_keep_gender_and_script(kind, script):
     name = GIVEN_NAMES[kind, script][0].capitalize()
