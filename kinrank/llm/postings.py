@@ -76,7 +76,8 @@ class PositionalIndex:
         Args:
             phrases: A ``phrase_id``, which needn't be unique, and ``terms``, an array of words.
             slop: How many words each term may stand from the place that the rarest term gives
-                it. With 0, matches are exact phrases.
+                it. With 0, matches are exact phrases. A term that the phrase repeats needs as
+                many occurrences, in order.
             phrases_per_block: About the most phrases that one task holds at a time.
 
         Returns:
@@ -162,19 +163,20 @@ def _search_segment(lists: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
     counts = frequencies[terms[rarest]]
     list_starts = np.cumsum(frequencies)[terms[rarest]] - counts
 
-    found = [np.empty((5, 0), np.int64)]
+    found = [np.empty((6, 0), np.int64)]
     for low, high in cuts(counts, CANDIDATES_PER_STEP):
         phrase = low + owners(counts[low:high])
         at = positions[ranges(list_starts[low:high], counts[low:high])]
         document = np.searchsorted(bounds, at, side="right") - 1
-        alive = np.stack([phrase, document, at - offsets[rarest[phrase]], at, at + 1])
+        use = rarest[phrase]
+        alive = np.stack([phrase, document, at - offsets[use], at, at + 1, terms[use] << 32 | at])
         for step in range(1, lengths[low:high].max() + 1):
             is_complete = lengths[alive[0]] == step
             found.append(alive[:, is_complete])
             alive = alive[:, ~is_complete]
             use = rarest[alive[0]] + step
             alive = _intersect(alive, postings, bounds, terms[use], offsets[use], slop)
-    phrase, document, _, start, end = np.concatenate(found, axis=1)
+    phrase, document, _, start, end, _ = np.concatenate(found, axis=1)
     return pa.table(
         {
             "phrase_id": phrases["phrase_id"].take(phrase),
@@ -193,10 +195,15 @@ def _intersect(
     offsets: np.ndarray,
     slop: int,
 ) -> np.ndarray:
-    """Keep the candidates whose next term occurs where it should, and widen their spans by it."""
-    phrase, document, origin, start, end = candidates
-    earliest = np.maximum(origin + offsets - slop, bounds[document])
+    """Keep the candidates whose next term occurs where it should, and widen their spans by it.
+
+    The uses of one term follow each other, so only the posting ``taken`` last could be used twice.
+    """
+    phrase, document, origin, start, end, taken = candidates
+    earliest = terms << 32 | np.maximum(origin + offsets - slop, bounds[document])
+    earliest = np.where(taken >> 32 == terms, np.maximum(earliest, taken + 1), earliest)
     latest = np.minimum(origin + offsets + slop, bounds[document + 1] - 1)
-    at = postings[np.searchsorted(postings, terms << 32 | earliest)] - (terms << 32)
+    taken = postings[np.searchsorted(postings, earliest)]
+    at = taken - (terms << 32)
     start, end = np.minimum(start, at), np.maximum(end - 1, at) + 1
-    return np.stack([phrase, document, origin, start, end])[:, at <= latest]
+    return np.stack([phrase, document, origin, start, end, taken])[:, at <= latest]

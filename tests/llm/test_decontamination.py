@@ -100,6 +100,14 @@ def test_proximity_search_in_a_stored_index(spark, tmp_path):
     assert matches(index.search(wanted, slop=1)) == [(7, 0, 0, 3), (7, 1, 0, 4)]
 
 
+def test_a_repeated_term_needs_as_many_occurrences(spark):
+    texts = ["very good", "very very good", "very and very good"]
+    index = PositionalIndex.build(documents(spark, list(enumerate(texts))))
+    wanted = phrases(spark, [(7, ["very", "very", "good"]), (8, ["very", "very"])])
+    expected = [(7, 1, 0, 3), (7, 2, 0, 4), (8, 1, 0, 2), (8, 2, 0, 3)]
+    assert matches(index.search(wanted, slop=1)) == expected
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     clean = mark_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
