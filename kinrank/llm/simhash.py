@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinrank.llm.bitslice import BITS, bits_of, close_pairs
 from kinrank.llm.blocks import Batches, group_heads, whole_groups
-from kinrank.llm.documents import attach, document_key, text_bytes, unused_name
+from kinrank.llm.documents import attach, document_key, text_bytes, without
 from kinrank.operators.graphs import connected_components
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.sources.scratch import keeps_only_result, materialize
@@ -61,24 +61,31 @@ def near_duplicate_classes(
         The documents with their ``fingerprint``, the ``component_id`` (the smallest ``doc_id`` of
         the class) and ``is_first`` (the document is the one that gave the class its id).
     """
-    return attach(documents, _classes(documents, shingle_words, radius, bucket_size))
+    return attach(documents, _classes(documents, shingle_words, radius, bucket_size).drop("rows"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each class, and one row of it if it has several."""
-    key = unused_name()
-    firsts = _classes(documents, shingle_words, radius, bucket_size).where("is_first")
-    keyed = documents.withColumn(key, document_key())
-    kept = keyed.join(firsts.withColumnRenamed("key", key), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    """Keep the document with the smallest id of each class, and one row of it if it has several.
+
+    Texts without words are one class. Columns stay as they are, and an empty table stays empty.
+    """
+    classes = _classes(documents, shingle_words, radius, bucket_size)
+    kept = without(documents, classes.where("NOT is_first OR rows > 1"))
+    # Choosing among repeated rows sorts their texts, so all other rows go around that step.
+    repeated = classes.where("is_first AND rows > 1").select("key")
+    if repeated.isEmpty():
+        return kept
+    repeated_rows = attach(documents, repeated, how="left_semi")
+    return kept.union(repeated_rows.dropDuplicates(["doc_id", "text"]))
 
 
 @keeps_only_result
 def _classes(documents: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
     simhash = fingerprint("text", shingle_words).alias("fingerprint")
-    prints = materialize(documents.select(document_key(), simhash).distinct())
+    by_key = documents.select(document_key(), simhash).groupBy("key", "fingerprint")
+    prints = materialize(by_key.agg(F.count("*").alias("rows")))
     links = spanning_links(prints.select("fingerprint"), radius, bucket_size)
     both_ways = F.expr("inline(array((node, neighbour), (neighbour AS node, node AS neighbour)))")
     components = connected_components(links.select(both_ways).distinct())
@@ -88,6 +95,7 @@ def _classes(documents: DataFrame, shingle_words: int, radius: int, bucket_size:
     firsts = members.groupBy("component").agg(first, F.count("*").alias("size")).where("size > 1")
     return lookup(members, firsts.drop("size"), ["component"]).selectExpr(
         "key",
+        "rows",
         "fingerprint",
         "coalesce(first, key).doc_id AS component_id",
         "coalesce(first, key) = key AS is_first",
