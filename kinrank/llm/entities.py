@@ -7,9 +7,14 @@ from typing import NamedTuple
 
 import regex
 
-from kinrank.llm.names import KIND_OF_GIVEN_NAME, NAME_KINDS, TITLES
-
-MAX_NAME_WORDS = 3
+from kinrank.llm.names import (
+    CLOSING_SURNAMES,
+    CONNECTIVES,
+    KIND_OF_GIVEN_NAME,
+    LEADING_SURNAMES,
+    NAME_KINDS,
+    TITLES,
+)
 
 
 def luhn_remainder(digits: str) -> int:
@@ -81,11 +86,12 @@ DETECTORS = [
 ]
 
 _CAPITALIZED = r"\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)?"
-_SHORT_TITLE = r"(?:Mrs?|Ms|Mme|Sra|Dr|Prof)\."
+_SHORT_TITLE = r"(?:Mrs?|Ms|Mme|Sra|Dr|Prof|MRS?|MS|MME|SRA|DR|PROF)\."
 _WORD = regex.compile(rf"\b{_CAPITALIZED}\b")
 # Initials and particles may stand between the words of a name, and are left as they are.
-_FILLERS = r"(?: (?:\p{Lu}\.|v[ao]n|de[lnr]?|d[aiu]|l[ae]|bin)){0,3}"
-_NAME_LIKE = regex.compile(rf"\b(?:{_SHORT_TITLE}|{_CAPITALIZED})(?:{_FILLERS} {_CAPITALIZED})+\b")
+_FILLERS = r"(?: (?:\p{Lu}\.|v[ao]n|de[lnr]?|d[aiu]|l[ae]|bin))*"
+_TITLE_OR_WORD = rf"(?:{_SHORT_TITLE}|{_CAPITALIZED})"
+_NAME_LIKE = regex.compile(rf"\b{_TITLE_OR_WORD}(?:{_FILLERS} {_TITLE_OR_WORD})+\b")
 
 
 def identity_of(kind: str, surface: str) -> str:
@@ -118,7 +124,7 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
     """Find the words of names that a title or a known given name opens, wherever they recur."""
     kinds: dict[str, str] = {}
     for match in _NAME_LIKE.finditer(text):
-        for word, kind in _name_in([word.lower() for word in _WORD.findall(match[0])]):
+        for word, kind in _names_in([word.lower() for word in _WORD.findall(match[0])]):
             kinds.setdefault(word, kind)
     if kinds:
         for match in _WORD.finditer(text):
@@ -126,11 +132,36 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
                 yield *match.span(), kind
 
 
-def _name_in(words: list[str]) -> list[tuple[str, str]]:
-    """The words of the name in a run of capitalized words, each with its kind."""
-    for place, word in enumerate(words[:-1]):
-        if given := TITLES.get(word) or KIND_OF_GIVEN_NAME.get(word):
-            name = words[place + (word in TITLES) :][:MAX_NAME_WORDS]
-            kinds = [given] * (len(name) - 1) + ["surname"]
-            return [(part, KIND_OF_GIVEN_NAME.get(part, kind)) for part, kind in zip(name, kinds)]
-    return []
+def _names_in(words: list[str]) -> Iterator[tuple[str, str]]:
+    """The words of every name in a run of capitalized words, each with its kind."""
+    end, has_name = 0, False
+    for place, word in enumerate(words):
+        # A given name that only closes a run, as in "Santa Barbara", is no sign of a person.
+        if place == len(words) - 1 and not has_name:
+            break
+        if place >= end and (given := _kind_opened_by(word)):
+            end = _end_of_name(words, place)
+            name = words[place + (word in TITLES) : end]
+            has_name |= bool(name)
+            for index, part in enumerate(name):
+                is_first_or_middle = index < min(2, len(name) - 1)
+                yield part, KIND_OF_GIVEN_NAME.get(part, given if is_first_or_middle else "surname")
+
+
+def _kind_opened_by(word: str) -> str | None:
+    return TITLES.get(word) or KIND_OF_GIVEN_NAME.get(word)
+
+
+def _end_of_name(words: list[str], start: int) -> int:
+    """A name runs up to a connective, the opening of the next name, or the end of the words."""
+    for place in range(start + 1, len(words)):
+        previous, word = words[place - 1], words[place]
+        lacks_surname = bool(_kind_opened_by(previous))
+        if word in LEADING_SURNAMES and previous in TITLES:
+            continue
+        if word in CLOSING_SURNAMES and lacks_surname and place == len(words) - 1:
+            continue
+        opens_next = word in TITLES or (word in KIND_OF_GIVEN_NAME and not lacks_surname)
+        if opens_next or word in CONNECTIVES:
+            return place
+    return len(words)

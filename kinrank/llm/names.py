@@ -29,6 +29,22 @@ TITLES = {
     **dict.fromkeys("dr prof".split(), "surname"),
 }
 
+# Words that end a name in headlines and upper-case text, where they are capitalized as well.
+CONNECTIVES = frozenset(
+    """
+    about after against an and are as at before between but by for from had has have in into is nor
+    not of on or over said says that the to under versus via vs was were when where which while who
+    with without
+    aus bei für gegen mit oder und  avec chez contre dans et ou pour  con contra para por
+    без для или на не об от по со  από για και με σε
+    """.split()
+)
+
+# Connectives and titles that are also surnames. The leading ones count as such after a title, the
+# closing ones where they are the last capitalized word and follow a title or a given name.
+LEADING_SURNAMES = frozenset("an bei ou to".split())
+CLOSING_SURNAMES = LEADING_SURNAMES | set("con frau herr in nor on or over para pour via".split())
+
 # The consonants and vowels that new names are built from.
 SOUNDS = {
     "LATIN": ("bdfgklmnprstvz", "aeiou"),

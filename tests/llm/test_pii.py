@@ -71,6 +71,37 @@ def test_initials_and_particles_do_not_hide_a_name(between):
     assert found_in(f"by Anna {between}Quill.") == [("female_name", "Anna"), ("surname", "Quill")]
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Juan Carlos Quillez Marrero de la Zarzal", "Juan Carlos Quillez Marrero Zarzal"),
+        ("Anna M. J. van der Quill", "Anna Quill"),
+        ("Interview With John Smith And Mary Jones", "John Smith Mary Jones"),
+        ("CALL JOHN SMITH OR MARY JONES AT NOON", "JOHN SMITH MARY JONES"),
+        ("John Smith And Dr. Quill In Town", "John Smith Quill"),
+        ("MR. AND MRS. QUILL", "QUILL"),
+        ("From John To Mary", "John Mary"),
+        ("Mr. To And Anna Herr", "To Anna Herr"),
+        ("Dear Sir Or Madam In Santa Barbara", ""),
+    ],
+)
+def test_every_name_in_a_run_of_capitalized_words_is_found_whole(text, names):
+    assert [surface for _, surface in found_in(text)] == names.split()
+
+
+def test_names_in_an_unpunctuated_list_keep_their_own_kinds():
+    found = found_in("José Luis Quillez Marrero Mary Jones Mrs Xyla Quill " * 1000)
+    kinds = ["male_name"] * 2 + ["surname"] * 2 + ["female_name", "surname"] * 2
+    assert [kind for kind, _ in found] == kinds * 1000
+
+
+def test_no_word_of_a_long_or_later_name_stays_in_the_text(spark):
+    rows = [(1, "José Luis Quillez Marrero And Mary Jones met. Marrero thanked Jones.")]
+    (row,) = replace_pii(documents(spark, rows), SECRET).collect()
+    assert re.fullmatch(r"\w+ \w+ \w+ (\w+) And \w+ (\w+) met\. \1 thanked \2\.", row.text)
+    assert not re.search(r"\b(José|Luis|Quillez|Marrero|Mary|Jones)\b", row.text)
+
+
 @pytest.mark.parametrize(("kind", "script"), GIVEN_NAMES)
 def test_given_names_keep_gender_and_script(kind, script):
     name = GIVEN_NAMES[kind, script][0].capitalize()
