@@ -39,13 +39,15 @@ class Propagation:
 
     Attributes:
         damping: The share of what reaches a host that it passes on.
-        tolerance: Spreading stops once no host receives this much in a step.
+        tolerance: Spreading stops once all hosts together receive less than this in a step, of
+            trust and of distrust. The scores of each kind then lack less than this in total, so
+            keep it far below ``margin``.
         margin: A host is blocked if its distrust exceeds its trust by more than this. For scale, a
             wholly blocked host without links has the distrust ``1 - damping``.
     """
 
     damping: float = 0.85
-    tolerance: float = 0.005
+    tolerance: float = 0.0002
     margin: float = 0.02
 
     def __post_init__(self):
@@ -107,15 +109,18 @@ def host_scores(
     """Spread the ``trust`` and ``distrust`` of each seed ``host`` over distinct links.
 
     The scores are summed as a series, step by step, so only hosts that received something take
-    part in a step. What reaches a host without onward links goes no further.
+    part in a step. What reaches a host without onward links goes no further. The total that moves
+    shrinks at least by the factor ``damping`` each step, and bounds what any score still lacks.
     """
+    kinds = ["trust", "distrust"]
+    moving = {kind: F.sum(F.when(F.col("kind") == kind, F.col("amount"))) for kind in kinds}
     arcs = _arcs(links)
     both = "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (kind, amount)"
     arriving, steps = seeds.selectExpr("host", both).where("amount > 0"), []
     while True:
-        step = LookupTable.of(arriving, most=F.max("amount"))
+        step = LookupTable.of(arriving, **moving)
         steps.append(step.rows)
-        if (step.totals.most or 0) < propagation.tolerance:
+        if all((step.totals[kind] or 0) < propagation.tolerance for kind in kinds):
             break
         arriving = (
             lookup(arcs, step, ["host", "kind"], "inner")
@@ -124,7 +129,7 @@ def host_scores(
         )
     kept = (1 - propagation.damping) * F.sum("amount")
     by_host = reduce(DataFrame.union, steps).groupBy("host")
-    return by_host.pivot("kind", ["trust", "distrust"]).agg(kept).fillna(0.0)
+    return by_host.pivot("kind", kinds).agg(kept).fillna(0.0)
 
 
 def _arcs(links: DataFrame) -> DataFrame:

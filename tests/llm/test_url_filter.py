@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from kinrank.llm import queries, recipe
 from kinrank.llm.url_filter import Propagation, UrlRule, host_links, host_scores, judge_urls
@@ -64,6 +65,32 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert {r.host[:-5] for r in judged if r.trust} == {"good", "endorsed"}
 
 
+def test_scores_that_fan_out_thinly_are_gathered_again(spark):
+    farms, fans = ([f"{name}{n}" for n in range(250)] for name in ("farm", "fan"))
+    links = {"bad": [], "feeder": farms, "good": fans, "endorsed": []}
+    links |= dict.fromkeys(farms, ["bad"]) | dict.fromkeys(fans, ["endorsed"])
+    rows = [
+        (n, f"http://{host}.test/", "".join(f'<a href="http://{to}.test">' for to in links[host]))
+        for n, host in enumerate(links)
+    ]
+    rules = [UrlRule("allow", "good.test"), UrlRule("block", "bad.test")]
+    judged = {row.host[:-5]: row for row in judge_urls(pages(spark, rows), rules).collect()}
+    assert judged["feeder"].distrust == pytest.approx(0.15 * 0.85**2)
+    assert judged["endorsed"].trust == pytest.approx(0.15 * 0.85**2)
+    assert judged["feeder"].verdict == "block"
+
+
+def test_what_is_left_circling_is_far_below_the_margin(spark):
+    edges = [edge for n in range(250) for edge in (("hub", str(n)), (str(n), "hub"))]
+    seeds = [("hub", 0.0, 1.0)]
+    scores = host_scores(
+        table(spark, edges, origin=pa.string(), destination=pa.string()),
+        table(spark, seeds, host=pa.string(), trust=pa.float64(), distrust=pa.float64()),
+    ).collect()
+    # Every host has onward links, so the exact scores add up to the seed.
+    assert 0 <= 1 - sum(row.distrust for row in scores) < Propagation().margin / 100
+
+
 def test_scores_solve_the_pagerank_equations_around_a_hub(spark_at_scale):
     rng, size = random.Random(1), 40
     edges = {(rng.randrange(size), rng.choice([0, rng.randrange(size)])) for _ in range(120)}
