@@ -20,6 +20,8 @@ from kinrank.operators.joins import salted_join
 from kinrank.sources.scratch import keeps_only_result, materialize
 
 BLOCK_BYTES = 2**22
+# Only a kind whose valid values are nearly all in use leaves an entity waiting for so long.
+MAX_PASSES = 200
 ENTITY = ["kind", "identity"]
 MENTION = pa.struct(
     {
@@ -61,12 +63,16 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     """Give each distinct ``kind`` and ``identity`` a ``surrogate`` of its own.
 
     In each pass the entities still waiting propose one. A proposal that is neither a real value
-    nor taken goes to the smallest entity that made it, and the others try again.
+    nor taken goes to the smallest entity that made it, and the others try again, in a wider format
+    once their own proves crowded.
+
+    Raises:
+        ValueError: If a kind has too few valid values left for its entities.
     """
     waiting = materialize(entities.select(ENTITY).distinct())
     unavailable = waiting.selectExpr("identity AS surrogate")
     assigned = []
-    for attempt in range(surrogates.ATTEMPTS + 1):
+    for attempt in range(MAX_PASSES):
         proposal = _row_wise(partial(surrogates.propose, secret, attempt=attempt), *ENTITY)
         winners = materialize(
             waiting.withColumn("surrogate", proposal)
@@ -79,8 +85,8 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
         unavailable = unavailable.union(winners.select("surrogate"))
         waiting = materialize(waiting.join(winners, ENTITY, "left_anti"))
         if waiting.isEmpty():
-            break
-    return reduce(DataFrame.union, assigned)
+            return reduce(DataFrame.union, assigned)
+    raise ValueError(f"Too few unused values of the kind {waiting.first().kind} are left")
 
 
 @keeps_only_result

@@ -8,18 +8,19 @@ from random import Random
 from kinrank.llm.entities import iban_remainder, luhn_remainder
 from kinrank.llm.names import ENDINGS, GIVEN_NAMES, NAME_KINDS, SOUNDS, script_of
 
-# After so many collisions a format counts as exhausted, and the entity gets a placeholder.
+# After so many collisions a format counts as crowded, and is widened as far as its kind allows.
 ATTEMPTS = 12
 ATTEMPTS_WITH_REAL_NAMES = 3
 
 OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+ALL_OCTETS = range(1, 255)
 
 
 def propose(secret: bytes, kind: str, identity: str, attempt: int) -> str:
     """A stand-in for an identity that can't be predicted or reversed without ``secret``."""
     rng = _keyed(secret, kind, identity, attempt)
     if attempt >= ATTEMPTS:
-        return f"[{kind} {rng.getrandbits(128):032x}]"
+        identity = _widened(kind, identity, attempt - ATTEMPTS + 1)
     match kind:
         case "email":
             local_part, _, domain = identity.rpartition("@")
@@ -32,6 +33,8 @@ def propose(secret: bytes, kind: str, identity: str, attempt: int) -> str:
         case "iban":
             country, account = identity[:2], _look_alike(identity[4:], rng)
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
+        case "ipv4" if attempt >= ATTEMPTS:
+            return ".".join(map(str, rng.choices(ALL_OCTETS, k=4)))
         case "ipv4":
             octets = (rng.choice(OCTETS_BY_LENGTH[len(octet)]) for octet in identity.split("."))
             return ".".join(map(str, octets))
@@ -44,13 +47,30 @@ def propose(secret: bytes, kind: str, identity: str, attempt: int) -> str:
 
 def spell_like(surface: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the capitals and separators of the mention that it replaces."""
-    if kind == "secret" or surrogate.startswith("["):
+    if kind in ("secret", "ipv4"):
         return surrogate
     if kind in NAME_KINDS:
         return surrogate.upper() if surface.isupper() else surrogate.capitalize()
+    if kind in ("email", "ipv6") and len(surrogate) > len(surface.lower()):
+        return surrogate.upper() if surface.isupper() else surrogate
     fresh = filter(str.isalnum, surrogate)
     chars = ((next(fresh) if char.isalnum() else char, char.isupper()) for char in surface)
-    return "".join(char.upper() if is_capital else char for char, is_capital in chars)
+    spelt = "".join(char.upper() if is_capital else char for char, is_capital in chars)
+    return spelt + "".join(fresh)
+
+
+def _widened(kind: str, identity: str, extra: int) -> str:
+    """A model for stand-ins that has more look-alikes. Numbers of a fixed length keep it."""
+    match kind:
+        case "email":
+            return next(filter(str.isalpha, identity), "a") * extra + identity
+        case "secret":
+            return "0" * extra + identity
+        case "ipv6":
+            return ":".join(["00aa"] * 8)
+        case "phone":
+            return identity.ljust(10, "0")
+    return identity[0] * extra + identity if kind in NAME_KINDS else identity
 
 
 def _keyed(secret: bytes, *parts: object) -> Random:

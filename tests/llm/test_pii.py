@@ -11,7 +11,7 @@ from kinrank.llm import queries
 from kinrank.llm.entities import find_entities, identity_of, luhn_remainder
 from kinrank.llm.names import GIVEN_NAMES
 from kinrank.llm.pii import assign_surrogates, replace_pii
-from kinrank.llm.surrogates import propose, spell_like
+from kinrank.llm.surrogates import ATTEMPTS, propose, spell_like
 from tests.helpers import assert_same_rows, data_dir, fetch
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashes
 
@@ -35,6 +35,14 @@ EXAMPLES = [
     ("secret", "-----BEGIN RSA PRIVATE KEY-----\n{}-----END", "Made+Up/For0The\nTests0123==\n"),
     ("phone", "call {} now", "202 555 0143"),
 ]
+NARROW_EXAMPLES = [
+    ("email", "write to {}.", "A@B.TEST"),
+    ("ipv4", "from {} on", "1.2.3.4"),
+    ("ipv6", "from {} on", "fe80::1"),
+    ("phone", "call +354 {}.", "555 0143"),
+    ("secret", 'password = "{}"', "********"),
+    ("surname", "Dr. {}", "Աբ"),
+]
 
 
 def found_in(text: str) -> list[tuple[str, str]]:
@@ -59,6 +67,14 @@ def test_a_surrogate_is_another_valid_value_in_the_same_format(kind, sentence, v
     assert kind != "card" or luhn_remainder(identity_of(kind, new)) == 0
 
 
+@pytest.mark.parametrize(("kind", "sentence", "value"), EXAMPLES + NARROW_EXAMPLES)
+def test_a_surrogate_is_still_valid_after_many_collisions(kind, sentence, value):
+    for attempt in range(ATTEMPTS, 3 * ATTEMPTS):
+        new = replacement(kind, value, attempt=attempt)
+        assert new != value and found_in(sentence.format(new)) == [(kind, new)]
+        assert (kind, sentence, value) not in NARROW_EXAMPLES or len(new) > len(value)
+
+
 def test_look_alikes_are_left_alone():
     clean = """Apache License, Version 2.0. On 2024-01-15 at 12:30:45, build 1.2.3.4.5 of
         std::vector cost 1,234,567.89 @ 999.1.1.1; see ISBN 9780306406158. May Day in New York.
@@ -138,7 +154,8 @@ def test_surrogates_stay_distinct_where_a_format_runs_out(spark):
     entities = table(spark, rows, kind=pa.string(), identity=pa.string())
     given_out = [row.surrogate for row in assign_surrogates(entities, SECRET).collect()]
     assert len(set(given_out) - set(real)) == len(given_out) == len(real)
-    assert 2000 < sum(not value.startswith("[") for value in given_out) < len(real)
+    assert 2000 < sum(shape(value) == "9.9.9.9" for value in given_out) < len(real)
+    assert all(found_in(value) == [("ipv4", value)] for value in given_out)
 
 
 def test_odd_rows(spark):
