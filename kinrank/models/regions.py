@@ -2,14 +2,16 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinrank.functions.geo import CELL, grid_cell
+from kinrank.models.kmeans import best_clustering
 from kinrank.operators.geography import located_sightings
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import numbered
@@ -28,7 +30,8 @@ def cluster_regions(
     """Assign every cell with enough ``sightings`` a ``region_no``, by k-means on its profile.
 
     A cell's profile is each family's share of its sightings. Of several seeded runs, the one
-    with the least squared distance is kept.
+    with the least squared distance is kept. Spark's k-means only seeds the runs, because each
+    of its passes would send the driver centres that grow with the number of families.
     """
     tallies = materialize(
         located_sightings(occurrences)
@@ -41,29 +44,37 @@ def cluster_regions(
     if not cells.size:
         return cells.rows.withColumn("region_no", F.lit(1))
     shares = lookup(tallies, cells, CELL, "inner").withColumn("share", F.expr("seen / sightings"))
-    profiles = materialize(_profiles(shares))
+    families = numbered(shares.select(FAMILY).distinct(), FAMILY, into="dimension")
+    families = LookupTable.of(families, dimensions=F.count("*"))
+    shares = lookup(shares, families, FAMILY, costly=True)
+    shares = materialize(shares.select(*CELL, "sightings", "dimension", "share"))
+    profiles = materialize(_profiles(shares, families.totals.dimensions))
     # Spark's k-means fails if it is asked for more clusters than there are different points.
     clusters = min(regions, profiles.select(F.xxhash64("profile")).distinct().count())
     if clusters == 1:
         return cells.rows.withColumn("region_no", F.lit(1))
 
     @inheritable_thread_target(occurrences.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, featuresCol="profile").fit(profiles)
+    def start(seed: int) -> np.ndarray:
+        seeds = KMeans(k=clusters, seed=seed, maxIter=0, featuresCol="profile").fit(profiles)
+        nearest = seeds.transform(profiles).select(*CELL, "prediction")
+        return np.array([cell.prediction for cell in sorted(nearest.collect())])
 
     with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).selectExpr(*CELL, "sightings", "prediction + 1 AS region_no")
+        starts = list(pool.map(start, range(restarts)))
+    points = LookupTable.of(numbered(cells.rows, CELL, into="point"))
+    entries = lookup(shares, points, CELL).selectExpr("point", "dimension", "share AS value")
+    labels = best_clustering(materialize(entries), starts)
+    numbers = occurrences.sparkSession.createDataFrame(
+        [(point, int(label) + 1) for point, label in enumerate(labels)], "point long, region_no int"
+    )
+    return points.rows.join(numbers, "point").drop("point")
 
 
-def _profiles(shares: DataFrame) -> DataFrame:
+def _profiles(shares: DataFrame, size: int) -> DataFrame:
     """One vector per cell, with a dimension per family. Seeded runs depend on the fixed order."""
-    families = numbered(shares.select(FAMILY).distinct(), FAMILY, into="dimension")
-    families = LookupTable.of(families, dimensions=F.count("*"))
-    size = families.totals.dimensions
     return (
-        lookup(shares, families, FAMILY, costly=True)
-        .groupBy(*CELL, "sightings")
+        shares.groupBy(*CELL, "sightings")
         .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS parts"))
         .withColumn("profile", _sparse_vector(size, "parts.dimension", "parts.share"))
         .drop("parts")

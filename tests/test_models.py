@@ -7,8 +7,10 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from kinrank.models import kmeans
 from kinrank.models.country_suggestions import BASE_SPILL, suggest_species
 from kinrank.models.missing_species import predict_missing_species
 from kinrank.models.ranges import (
@@ -188,6 +190,28 @@ def test_regions_are_as_tight_as_those_of_plain_k_means(occurrences, folder):
     assert distances[np.arange(len(labels)), labels].sum() <= 1.25 * best
 
 
+def test_regions_converge_without_centres_returning_to_the_driver(spark, monkeypatch):
+    passes, fit = [], KMeans.fit
+
+    def counting(estimator, profiles):
+        model = fit(estimator, profiles)
+        passes.append(model.summary.numIter)
+        return model
+
+    monkeypatch.setattr(KMeans, "fit", counting)
+    monkeypatch.setattr(kmeans, "ENTRIES_PER_BLOCK", 50)
+    counts = np.random.default_rng(0).integers(1, 9, (40, 6))
+    groups = (
+        (seen, f"K P C O F{family} G a", {"latitude": 0.5, "longitude": cell + 0.5})
+        for (cell, family), seen in np.ndenumerate(counts)
+    )
+    regions = cluster_regions(records(spark, *groups), regions=4, min_sightings=1, restarts=2)
+    labels = np.array([row.region_no - 1 for row in sorted(regions.collect())])
+    distances = squared_distances(counts / counts.sum(axis=1, keepdims=True), labels)
+    assert set(labels) == set(range(4)) and (distances.argmin(axis=1) == labels).all()
+    assert passes == [0, 0]
+
+
 def reported(folder, condition):
     counts = f"""
         WITH {sql.SIGHTINGS} SELECT country_code, species, count(*) FROM sighted
