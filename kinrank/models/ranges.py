@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import CELL, grid_cell, is_located
+from kinrank.functions.keys import digest
 from kinrank.models.split import HOLD_OUT_YEAR, published_before
-from kinrank.operators.joins import LookupTable, lookup
+from kinrank.operators.joins import LookupTable, lookup, shuffle_partitions
 from kinrank.operators.matches import RARE_BELOW, WELL_OBSERVED_FROM
-from kinrank.operators.ranking import first_per_group
 from kinrank.operators.relatives import Rule, top_relatives, with_path_ids
 from kinrank.operators.sightings import drop_incomplete
 from kinrank.sources.scratch import materialize, scratch_scope
@@ -31,6 +31,12 @@ SPREAD_DEGREES = 4
 # The panel of a path without donors. Its range is that of all sightings.
 EVERYONE = -1
 
+# The paths of a panel are weighed together, in shards that each get one copy of its range.
+SHARD = ["panel", "shard"]
+PATHS_PER_SHARD = 1000
+# A path has some hundred cells to weigh. For this many paths, a task sorts them in memory.
+PATHS_PER_TASK = 4000
+
 
 def predict_ranges(
     occurrences: DataFrame, cells: int = 20, donors: int = 3, borrowing: float | None = None
@@ -50,11 +56,13 @@ def predict_ranges(
     if borrowing is None:
         hits = hits_by_borrowing(occurrences, HOLD_OUT_YEAR - 1, cells, donors)
         borrowing = max(hits, key=hits.get)
-    paths, evidence = _evidence(_tallies(occurrences), cells, donors)
+    paths, seen = _paths_and_cells(_tallies(occurrences))
+    rare = paths.where(F.col("sightings") < RARE_BELOW)
     return (
-        evidence.withColumn("place", _place(borrowing))
+        _evidence(rare, paths, seen, cells, donors)
+        .withColumn("place", _place(borrowing))
         .where(f"place <= {cells}")
-        .join(paths, "path_id")
+        .join(rare, "path_id")
         .selectExpr(
             *PATH,
             "sightings",
@@ -72,18 +80,24 @@ def hits_by_borrowing(
 ) -> dict[float, int]:
     """For each weight, how many of a year's sightings lie in the cells predicted before it."""
     before = published_before(year)
-    paths, evidence = _evidence(_tallies(occurrences.where(before)), cells, donors)
+    paths, seen = _paths_and_cells(_tallies(occurrences.where(before)))
+    rare = paths.where(F.col("sightings") < RARE_BELOW)
     later = _tallies(occurrences.where(~before & published_before(year + 1)))
-    later = materialize(lookup(later, paths, PATH, "inner").select("path_id", *CELL, "seen"))
-    tested = evidence.join(later, "path_id", "left_semi").join(later, ["path_id", *CELL], "left")
-    places = tested.select("seen", F.array(*map(_place, BORROWING_WEIGHTS)).alias("places"))
+    later = materialize(lookup(later, rare, PATH, "inner").select("path_id", *CELL, "seen"))
+    tested = materialize(rare.join(later.select("path_id").distinct(), "path_id", "left_semi"))
+    places = (
+        _evidence(tested, paths, seen, cells, donors)
+        .select("path_id", *CELL, F.array(*map(_place, BORROWING_WEIGHTS)).alias("places"))
+        .where(f"array_min(places) <= {cells}")
+        .join(later, ["path_id", *CELL])
+    )
     hits = (f"sum(if(places[{n}] <= {cells}, seen, 0))" for n in range(len(BORROWING_WEIGHTS)))
     return dict(zip(BORROWING_WEIGHTS, (n or 0 for n in places.selectExpr(*hits).first())))
 
 
 def _place(borrowing: float) -> Column:
     weight = F.col("own") + borrowing * F.col("lent")
-    return F.row_number().over(Window.partitionBy("path_id").orderBy(weight.desc(), *CELL))
+    return F.row_number().over(Window.partitionBy(*SHARD, "path_id").orderBy(weight.desc(), *CELL))
 
 
 def _tallies(occurrences: DataFrame) -> DataFrame:
@@ -98,41 +112,74 @@ def _tallies(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(tallies: DataFrame, cells: int, donors: int) -> tuple[DataFrame, DataFrame]:
-    """All paths, and for each cell that could be among a rare one's best, ``own`` and ``lent``.
-
-    Away from a path's own sightings only its panel speaks, so no cells but the panel's best can
-    win there. A path thus has a bounded number of rows, however wide its donors' ranges are.
-    """
+def _paths_and_cells(tallies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All paths with their totals, and the located tallies by ``path_id``."""
     paths = with_path_ids(
         tallies.groupBy(PATH).agg(
             F.expr("sum(seen) AS sightings"),
             F.expr("sum(if(cell_latitude IS NULL, 0, seen)) AS located"),
         )
     )
-    seen = materialize(lookup(drop_incomplete(tallies, CELL), paths, PATH).drop(*PATH))
-    rare, lent = _panels(paths, seen, donors)
-    origins = seen.where(F.col("sightings") < RARE_BELOW).select(
-        "path_id", "seen", F.struct(*CELL).alias("origin")
+    key = digest(*PATH).alias("path")
+    located = drop_incomplete(tallies, CELL).select(key, *CELL, "seen")
+    totals = paths.select(key, "path_id", "sightings", "located")
+    return paths, materialize(lookup(located, totals, ["path"]).drop("path"))
+
+
+def _evidence(
+    rare: DataFrame, paths: DataFrame, seen: DataFrame, cells: int, donors: int
+) -> DataFrame:
+    """For each cell that could be among the best of a ``rare`` path, ``own`` and ``lent``.
+
+    Away from a path's own sightings only its panel speaks, so no cells but the panel's best can
+    win there. A path thus has a bounded number of rows, however wide its donors' ranges are.
+
+    These rows far outnumber the sightings, so they are made only once sightings and ranges have
+    been dealt out by ``SHARD``. Groups and windows within a shard then need no shuffle.
+    """
+    members, ranges = _panels(rare, paths, seen, donors)
+    shards = members.groupBy("panel").agg(
+        F.expr("count(*) AS paths"), F.expr(f"ceil(count(*) / {PATHS_PER_SHARD}) AS shards")
+    )
+    shards = LookupTable.of(shards, paths=F.expr("coalesce(sum(paths), 0)")).view("panel", "shards")
+    members = lookup(members, shards, ["panel"]).selectExpr(
+        "path_id", "panel", "pmod(xxhash64(path_id), shards) AS shard"
     )
-    around = lookup(origins, _surroundings(seen), ["origin"], "inner")
-    ranked = lent.rows.select("panel", F.struct(-F.col("lent"), *CELL).alias("cell"))
-    cores = first_per_group(ranked, ["panel"], "cell", cells, into="core")
-    afar = lookup(rare, cores, ["panel"], "inner").selectExpr("path_id", "inline(core)")
-    candidates = (
-        around.selectExpr("path_id", *CELL, "seen * share AS own")
-        .union(afar.selectExpr("path_id", *CELL, "0D AS own"))
-        .repartition("path_id")
-        .groupBy("path_id", *CELL)
-        .agg(F.expr("sum(own) AS own"))
-        .join(rare, "path_id")
+    origins = (
+        seen.where(F.col("sightings") < RARE_BELOW)
+        .join(members, "path_id")
+        .select(*SHARD, "path_id", "seen", F.struct(*CELL).alias("origin"))
+    )
+    cores = ranges.withColumn("cells", F.slice("cells", 1, cells))
+    afar = lookup(members, cores, ["panel"], "inner").withColumn("seen", F.lit(0))
+    lent = lookup(ranges, shards, ["panel"], "inner").selectExpr(
+        "panel", "explode(sequence(0, shards - 1)) AS shard", "cells", "1 AS seen"
+    )
+    sources = origins.unionByName(afar, allowMissingColumns=True).unionByName(
+        lent, allowMissingColumns=True
     )
-    return paths, lookup(candidates, lent, ["panel", *CELL], costly=True).fillna({"lent": 0.0})
 
+    tasks = max(shuffle_partitions(seen.sparkSession), shards.totals.paths // PATHS_PER_TASK)
+    surroundings = LookupTable.of(_surroundings(seen))
+    if surroundings.fits_broadcast:
+        dealt = lookup(sources.repartition(tasks, *SHARD), surroundings, ["origin"])
+    else:
+        dealt = lookup(sources, surroundings, ["origin"], costly=True).repartition(tasks, *SHARD)
+    # The rows without a path are the panel's range.
+    by_panel = F.expr("max(if(path_id IS NULL, own, 0))").over(Window.partitionBy(*CELL, *SHARD))
+    return (
+        dealt.selectExpr(*SHARD, "path_id", "seen", "inline(coalesce(around, cells))")
+        .groupBy(*SHARD, "path_id", *CELL)
+        .agg(F.expr("sum(seen * share) AS own"))
+        .withColumn("lent", by_panel)
+        .where("path_id IS NOT NULL")
+    )
 
-def _panels(paths: DataFrame, seen: DataFrame, donors: int) -> tuple[DataFrame, LookupTable]:
-    """Each rare path's ``panel``, and the share ``lent`` to each cell by each panel."""
-    rare = paths.where(F.col("sightings") < RARE_BELOW)
+
+def _panels(
+    rare: DataFrame, paths: DataFrame, seen: DataFrame, donors: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each rare path's ``panel``, and each panel's ``cells`` with their ``share``, best first."""
     lenders = paths.where(F.col("located") >= WELL_OBSERVED_FROM)
     chosen = materialize(
         top_relatives(lenders, donors, Rule(candidates="all"), seekers=rare)
@@ -149,18 +196,27 @@ def _panels(paths: DataFrame, seen: DataFrame, donors: int) -> tuple[DataFrame,
     seats = panels.rows.selectExpr("panel", all_say, "inline(donors)")
     blended = (
         lookup(seats, ranges, ["relative_id"])
+        .repartition("panel")
         .selectExpr("panel", "place", "all_say", "inline(cells)")
         .groupBy("panel", *CELL)
         .agg(F.expr("sum(share / place / all_say) AS lent"))
     )
     everyone = F.sum("seen") / F.lit(seen.agg(F.sum("seen")).first()[0])
-    overall = seen.groupBy(F.lit(EVERYONE).cast("long").alias("panel"), *CELL).agg(everyone)
+    overall = seen.groupBy(F.lit(EVERYONE).cast("long").alias("panel"), *CELL)
+    overall = overall.agg(everyone.alias("lent"))
     members = members.select("path_id", "panel").fillna({"panel": EVERYONE})
-    return materialize(members), LookupTable.of(blended.union(overall))
+    return materialize(members), materialize(_best_first(blended).union(_best_first(overall)))
+
+
+def _best_first(lent: DataFrame) -> DataFrame:
+    """One row per panel. The globe bounds the length of its array."""
+    ranked = "sort_array(collect_list(struct(-lent AS minus_lent, cell_latitude, cell_longitude)))"
+    cell = "struct(it.cell_latitude, it.cell_longitude, -it.minus_lent AS share)"
+    return lent.groupBy("panel").agg(F.expr(f"transform({ranked}, it -> {cell}) AS cells"))
 
 
 def _surroundings(seen: DataFrame) -> DataFrame:
-    """The ``share`` that each cell gets of a sighting in the cell ``origin``."""
+    """The cells ``around`` each ``origin`` with sightings, and their ``share`` of one there."""
     offsets = F.explode(F.sequence(F.lit(-REACH_DEGREES), F.lit(REACH_DEGREES)))
     origin = F.struct(
         F.expr("cell_latitude + north AS cell_latitude"),
@@ -175,7 +231,14 @@ def _surroundings(seen: DataFrame) -> DataFrame:
         .withColumn("north", offsets)
         .withColumn("east", offsets)
         .withColumn("origin", origin)
-        .select("origin", *CELL, (kept + passed_on).alias("share"))
+        .withColumn("share", kept + passed_on)
+        .groupBy("origin")
+        .agg(
+            F.collect_list(F.struct(*CELL, "share")).alias("around"),
+            F.expr("any(north = 0 AND east = 0) AS has_sightings"),
+        )
+        .where("has_sightings")
+        .drop("has_sightings")
     )
 
 

@@ -2,11 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 SQL_TYPES = {
     "VARCHAR": "string",
@@ -71,6 +73,21 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def with_shuffles(build: Callable[[], DataFrame]) -> tuple[DataFrame, list[set[str]]]:
+    """A result, and the columns of every shuffle planned for it and its intermediate tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        result = build()
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join([*plans, plan_of(result)]))
+    return result, [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query without shuffles, and return how many rows its only scan produced."""
     rows.collect()
