@@ -68,28 +68,26 @@ def nearest_relative_sighting(
     """For each located sighting, ``distance_km`` to the nearest sighting of its path's relative.
 
     The distance is null if it exceeds ``within_km``. Paths without a relative get no rows.
-    Sightings crowd on the same spots, so the search runs between distinct spots and its answers
-    are then joined back to the records. Space is first cut into cubes, and a spot takes part only
-    if its cube has a counterpart for it.
+    Sightings crowd on the same spots, so each searches its relative's distinct spots. Space is
+    first cut into cubes, and a spot takes part only if its cube has a counterpart for it.
+
+    Rows travel narrow: a digest stands in for the path's names, unit vectors are worked out where
+    they are compared, and a distance finds its way back to the record by one number.
     """
-    sightings = materialize(
-        lookup(
-            located_sightings(occurrences).select("record_id", *PATH, *POSITION),
-            _matched_paths(occurrences),
-            PATH,
-            "inner",
-        ).drop(*PATH)
-    )
-    spots = sightings.select("path_id", "relative_id", *POSITION).withColumns(unit_vector())
+    path = digest(*PATH).alias("path")
+    matched = _matched_paths(occurrences).rows.withColumn("path", path).drop(*PATH)
+    located = located_sightings(occurrences).select("record_id", path, *POSITION)
+    sightings = lookup(located, matched, ["path"], "inner").drop("path")
+    sightings = materialize(sightings.withColumn("sighting", F.monotonically_increasing_id()))
     reach = math.sqrt(squared_chord(within_km))
-    probes = materialize(_by_cube(spots, "relative_id", reach, margin=0).distinct())
-    points = _by_cube(spots, "path_id", reach, margin=reach).distinct()
+    probes = _by_cube(sightings, "relative_id", reach, margin=0)
+    points = _by_cube(sightings, "path_id", reach, margin=reach).drop("sighting").distinct()
     points = lookup(points, probes.select("group").distinct(), ["group"], "left_semi", costly=True)
     probes = probes.withColumn("best", F.lit(squared_chord(within_km)))
     distances = best_scores(probes, points, _nearest(), block_size).select(
-        "relative_id", *POSITION, great_circle_km(F.col("best")).alias("distance_km")
+        "sighting", great_circle_km(F.col("best")).alias("distance_km")
     )
-    return lookup(sightings, distances, ["relative_id", *POSITION]).select(
+    return sightings.join(distances, "sighting", "left").select(
         "record_id", "relative_species", "distance_km"
     )
 
@@ -137,11 +135,12 @@ def _matched_paths(occurrences: DataFrame) -> LookupTable:
 def _by_cube(spots: DataFrame, path: str, radius: float, margin: float) -> DataFrame:
     """Repeat each spot for every cube within ``margin``. A ``group`` is a path within a cube."""
     side = max(RADII_PER_CUBE * radius, 1e-6)
+    spots = spots.withColumns(unit_vector())
     for axis in "xyz":
         low, high = (F.floor((F.col(axis) + shift) / side) for shift in (-margin, margin))
         spots = spots.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
     group = F.xxhash64(path, "cube_x", "cube_y", "cube_z").alias("group")
-    return spots.select(group, path, *POSITION, *"xyz")
+    return spots.select(group, "sighting", *POSITION)
 
 
 def _bounding_box(axes: Sequence[str]) -> dict[str, tuple[str, str]]:
@@ -166,6 +165,8 @@ def _nearest() -> Criterion:
         summary=witness | _bounding_box(axes),
         reached=" + ".join(f"pow(at_{axis} - {axis}, 2)" for axis in axes),
         bound=" + ".join(f"pow({_gap(axis)}, 2)" for axis in axes),
+        witnesses=list(witness),
+        derived=unit_vector(),
     )
 
 
@@ -191,4 +192,5 @@ def _first_twin(tolerance: float) -> Criterion:
         summary=witnesses | _bounding_box(POSITION),
         reached=f"if({is_close}, {foreign('record_id')}, NULL)",
         bound=f"if({may_be_close}, {foreign('record_id')}, NULL)",
+        witnesses=list(witnesses),
     )

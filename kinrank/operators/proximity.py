@@ -7,10 +7,10 @@ block, and from there only to the blocks that could still hold its best point (b
 The answer is exact, and the number of joins grows with the logarithm of the largest group.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import hilbert_index
@@ -35,11 +35,17 @@ class Criterion:
         reached: A member's score for a probe, judged by one actual point in it; null if that
             point does not qualify.
         bound: A score that no point in the member can beat; null if none can qualify.
+        witnesses: The summary columns that ``reached`` reads, by default all. Only these are
+            stored for single points.
+        derived: Columns that follow from a probe's or a point's own. They are worked out where
+            the expressions need them, instead of travelling through every shuffle.
     """
 
     summary: dict[str, tuple[str, str]]
     reached: str
     bound: str
+    witnesses: list[str] | None = None
+    derived: dict[str, Column] = field(default_factory=dict)
 
 
 def best_scores(
@@ -74,17 +80,21 @@ def best_scores(
     for height in range(len(levels) - 1, 0, -1):
         visits = _descend(visits, levels[height], criterion).unionByName(starting_at(height - 1))
     return (
-        _members(visits, levels[0])
+        _members(visits.drop("probe"), levels[0], criterion)
         .where(f"{criterion.reached} <= best")
         .groupBy(probes.drop("best").columns)
         .agg(F.expr(f"min({criterion.reached}) AS best"))
     )
 
 
-def _members(visits: DataFrame, blocks: LookupTable) -> DataFrame:
+def _members(visits: DataFrame, blocks: LookupTable, criterion: Criterion) -> DataFrame:
     """Repeat each visit of a probe to a block for every member, whose number replaces ``block``."""
-    opened = lookup(visits, blocks, ["group", "block"], "inner", costly=True)
-    return opened.selectExpr(*visits.drop("block").columns, "inline(members)")
+    contents = blocks.view("group", "block", "members")
+    return (
+        lookup(visits, contents, ["group", "block"], "inner", costly=True)
+        .withColumns(criterion.derived)
+        .selectExpr(*visits.drop("block").columns, *criterion.derived, "inline(members)")
+    )
 
 
 def _descend(visits: DataFrame, blocks: LookupTable, criterion: Criterion) -> DataFrame:
@@ -97,12 +107,13 @@ def _descend(visits: DataFrame, blocks: LookupTable, criterion: Criterion) -> Da
         # One shuffle then serves both the grouping and the window.
         visits = visits.repartition("probe")
     tightened = (
-        _members(visits.withColumn("visited", F.col("block")), blocks)
+        _members(visits.withColumn("visited", F.col("block")), blocks, criterion)
         .groupBy(*visits.drop("best", "block").columns, F.col("visited").alias("block"))
         .agg(F.expr(f"min(least(best, {criterion.reached})) AS best"))
         .withColumn("best", F.min("best").over(Window.partitionBy("probe")))
     )
-    return _members(tightened, blocks).where(f"{criterion.bound} <= best").select(visits.columns)
+    members = _members(tightened, blocks, criterion)
+    return members.where(f"{criterion.bound} <= best").select(visits.columns)
 
 
 def _pack(points: DataFrame, criterion: Criterion, block_size: int) -> list[LookupTable]:
@@ -114,21 +125,27 @@ def _pack(points: DataFrame, criterion: Criterion, block_size: int) -> list[Look
     names = list(criterion.summary)
     of_point = [F.expr(f"{point} AS {name}") for name, (point, _) in criterion.summary.items()]
     of_block = [F.expr(f"{block} AS {name}") for name, (_, block) in criterion.summary.items()]
-    along_curve = SlicedWindow(["group"], ["curve", "tie_break"])
-    order = [hilbert_index().alias("curve"), F.xxhash64(*points.columns).alias("tie_break")]
-    sliced = along_curve.slice(points.select("group", *order, *of_point))
-    members = along_curve.with_running_sum(sliced, F.lit(1), "position").selectExpr(
-        "group", "position - 1 AS block", "1 AS points", *names
+    along_curve = SlicedWindow(["group"], ["curve", *points.drop("group").columns])
+    sliced = along_curve.slice(points.withColumn("curve", hilbert_index()))
+    members = (
+        along_curve.with_running_sum(sliced, F.lit(1), "position")
+        .withColumns(criterion.derived)
+        .select("group", F.expr("position - 1 AS block"), F.expr("1 AS points"), *of_point)
     )
     levels: list[LookupTable] = []
     while not levels or levels[-1].totals.below_top:
         capacity = block_size ** (len(levels) + 1)
+        stored = ["block", *names] if levels else criterion.witnesses or names
+        fields = ", ".join(f"member.{name}" for name in stored)
         blocks = (
             members.withColumn("member", F.struct("block", *names))
             .groupBy("group", F.expr(f"block DIV {block_size} AS block"))
             .agg(F.expr("collect_list(member) AS members"), F.expr("sum(points) AS points"))
             .withColumn("is_top", F.expr(f"block = 0 AND points < {capacity}"))
+            .withColumn("summary", F.when(~F.col("is_top"), F.struct(*of_block)))
+            .withColumn("members", F.expr(f"transform(members, member -> struct({fields}))"))
         )
         levels.append(LookupTable.of(blocks, below_top=F.expr("count_if(NOT is_top)")))
-        members = levels[-1].rows.where("NOT is_top").select("group", "block", "points", *of_block)
+        below_top = levels[-1].rows.where("NOT is_top")
+        members = below_top.select("group", "block", "points", "summary.*")
     return levels

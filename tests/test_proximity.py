@@ -12,8 +12,8 @@ from kinrank.operators.geography import duplicate_records, nearest_relative_sigh
 from kinrank.plans.answers import NEAREST_RELATIVE_SIGHTING_SQL
 from kinrank.plans.quality import DUPLICATE_RECORDS_SQL
 from kinrank.sources.tables import load_occurrences
-from tests.helpers import assert_matches_sql
-from tests.tables import path, write_tables
+from tests.helpers import assert_matches_sql, with_shuffles
+from tests.tables import frame, path, write_tables
 
 # Latitude, longitude and spread of sites: crowded, wide, on the date line, and at a pole.
 SITES = [(54, 10, 0.002), (54, 10, 0.002), (54, 10, 3), (-16, 180, 0.3), (90, 0, 0.3)]
@@ -52,6 +52,20 @@ def test_nearest_sightings(occurrences_and_block_size, crowded_dir):
     assert {row.distance_km is None for row in rows} == {True, False}
 
 
+def test_sightings_are_shuffled_without_names_or_vectors(spark_at_scale):
+    rows = (
+        {"record_id": n, **path(f"K P C O F G {name}"), "latitude": north, "longitude": 5.0}
+        for n, (name, north) in enumerate([("a", 1.0), ("a", 1.0), ("b", 1.1), ("b", 9.0)])
+    )
+    occurrences = frame(spark_at_scale, "occurrences", rows)
+    nearest, shuffles = with_shuffles(lambda: nearest_relative_sighting(occurrences))
+    apart = pytest.approx(6371 * math.radians(0.1))
+    expected = [(0, "b", apart), (1, "b", apart), (2, "a", apart), (3, "a", None)]
+    assert sorted(map(tuple, nearest.collect())) == expected
+    beside_positions = set().union(*(columns for columns in shuffles if "latitude" in columns))
+    assert beside_positions and not beside_positions & {"species", "relative_species", "x"}
+
+
 def test_first_twins(occurrences_and_block_size, crowded_dir):
     occurrences, block_size = occurrences_and_block_size
     duplicates = duplicate_records(occurrences, block_size=block_size)
