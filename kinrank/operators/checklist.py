@@ -7,9 +7,10 @@ end. A record counts only if that taxon exists and its chain of parents ends at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrank.functions.keys import digest
 from kinrank.functions.lineage import first_depth, lineage_of, rank_label
 from kinrank.operators.graphs import Chains, follow_links
-from kinrank.operators.joins import LookupTable, lookup
+from kinrank.operators.joins import LookupTable, lookup, rows_for
 from kinrank.operators.ranking import first_per_group
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import PATH, RANK_LABELS
@@ -126,8 +127,16 @@ def closest_relative_in_checklist(taxa: DataFrame, occurrences: DataFrame) -> Da
 
 
 def disagreements(taxa: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The records whose own ranks contradict the checklist, with the highest rank that does."""
-    in_use = accepted_names(taxa).join(_records_per_taxon(occurrences), "taxon_id", "left_semi")
+    """The records whose own ranks contradict the checklist, with the highest rank that does.
+
+    Records share few *claims*, combinations of a taxon and seven names. Each is judged once, and
+    the records look up the refuted ones by a digest, so no record takes its names into a shuffle.
+    """
+    records = occurrences.where("taxon_id IS NOT NULL")
+    claims = materialize(records.select("taxon_id", *PATH).distinct())
+    # A hash passes over nulls, so it is also told where they stand.
+    claim = digest("taxon_id", *PATH, *map(F.isnull, PATH)).alias("claim")
+    in_use = rows_for(accepted_names(taxa), claims, ["taxon_id"])
     in_use = materialize(in_use.selectExpr("taxon_id", "final_id AS accepted_taxon_id"))
     listed = (
         lineages(taxa)
@@ -137,18 +146,19 @@ def disagreements(taxa: DataFrame, occurrences: DataFrame) -> DataFrame:
     expected = lookup(in_use, listed, ["accepted_taxon_id"], "inner")
     differs = (F.expr(f"{rank} != listed[{index}]") for index, rank in enumerate(PATH))
     depth = F.col("depth")
-    return (
-        lookup(occurrences.select("record_id", "taxon_id", *PATH), expected, ["taxon_id"], "inner")
+    refuted = (
+        lookup(claims, expected, ["taxon_id"], "inner")
         .withColumn("depth", first_depth(differs))
         .where(depth.isNotNull())
         .select(
-            "record_id",
+            claim,
             "accepted_taxon_id",
             rank_label(depth).alias("differing_rank"),
             F.get(lineage_of(PATH), depth - 1).alias("recorded_name"),
             F.get("listed", depth - 1).alias("checklist_name"),
         )
     )
+    return lookup(records.select("record_id", claim), refuted, ["claim"], "inner").drop("claim")
 
 
 def _parent_chains(taxa: DataFrame, **inherited: str) -> Chains:
