@@ -1,6 +1,7 @@
 """Positions on the globe, from the columns ``latitude`` and ``longitude`` in degrees."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ CELL = ["cell_latitude", "cell_longitude"]
 
 # 26 bits tell positions less than a metre apart.
 CURVE_BITS = 26
+# Spark interprets every step of an ``aggregate``, so a step reads several bits at once.
+BITS_PER_STEP = 4
 
 # For each of the Hilbert curve's four orientations and each quadrant (south-west, north-west,
 # south-east, north-east): when the curve visits the quadrant, and its orientation inside it.
@@ -59,14 +62,27 @@ def great_circle_km(chord_squared: Column) -> Column:
 def hilbert_index() -> Column:
     """The position along a Hilbert curve over the globe, on which every stretch is compact.
 
-    Each step reads one more bit of both coordinates and appends the quadrant's place to the
-    index. The two lowest bits of the running value hold the curve's current orientation.
+    Each step reads the next bits of both coordinates, which name a square, and appends the
+    square's place to the index. The two lowest bits of the running value hold the curve's current
+    orientation.
     """
-
-    def bit(degrees: str) -> str:
-        return f"getbit(bigint(({degrees} + 180) * {2**CURVE_BITS / 361}D), step)"
-
-    moves = [4 * place + orientation for row in HILBERT_MOVES for place, orientation in row]
-    move = f"array{tuple(moves)}[4 * int(code % 4) + 2 * {bit('longitude')} + {bit('latitude')}]"
-    steps = f"sequence({CURVE_BITS - 1}, 0)"
-    return F.expr(f"aggregate({steps}, 0L, (code, step) -> code DIV 4 * 16 + {move}) DIV 4")
+    side = 2**BITS_PER_STEP
+
+    def digit(degrees: str) -> str:
+        return f"(shiftright(int(({degrees} + 180) * {2**CURVE_BITS / 361}D), step) & {side - 1})"
+
+    moves = tuple(_hilbert_move(*square) for square in product(range(4), range(side), range(side)))
+    square = f"(int(code % 4) * {side} + {digit('longitude')}) * {side} + {digit('latitude')}"
+    advance = f"code DIV 4 * {4 * side**2} + array{moves}[{square}]"
+    steps = tuple(reversed(range(0, CURVE_BITS, BITS_PER_STEP)))
+    return F.expr(f"aggregate(array{steps}, 0L, (code, step) -> {advance}) DIV 4")
+
+
+def _hilbert_move(orientation: int, east: int, north: int) -> int:
+    """Four times a square's place within one step, plus the curve's orientation inside it."""
+    place = 0
+    for bit in reversed(range(BITS_PER_STEP)):
+        quadrant = 2 * (east >> bit & 1) + (north >> bit & 1)
+        turn, orientation = HILBERT_MOVES[orientation][quadrant]
+        place = 4 * place + turn
+    return 4 * place + orientation

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrank.functions.geo import (
@@ -75,10 +75,13 @@ def nearest_relative_sighting(
     they are compared, and a distance finds its way back to the record by one number.
     """
     path = digest(*PATH).alias("path")
-    matched = _matched_paths(occurrences).rows.withColumn("path", path).drop(*PATH)
+    matched = _matched_paths(occurrences, keep=[path, "sightings"])
     located = located_sightings(occurrences).select("record_id", path, *POSITION)
-    sightings = lookup(located, matched, ["path"], "inner").drop("path")
-    sightings = materialize(sightings.withColumn("sighting", F.monotonically_increasing_id()))
+    sightings = materialize(
+        lookup(located, matched, ["path"], "inner", counted_in="sightings")
+        .drop("path", "sightings")
+        .withColumn("sighting", F.monotonically_increasing_id())
+    )
     reach = math.sqrt(squared_chord(within_km))
     probes = _by_cube(sightings, "relative_id", reach, margin=0)
     points = _by_cube(sightings, "path_id", reach, margin=reach).drop("sighting").distinct()
@@ -125,11 +128,11 @@ def duplicate_records(
     )
 
 
-def _matched_paths(occurrences: DataFrame) -> LookupTable:
+def _matched_paths(occurrences: DataFrame, keep: Sequence[Column | str] = PATH) -> LookupTable:
     """The paths that have a relative. Every path that is someone's relative is among them."""
     answers = closest_relative(with_path_ids(species_counts(occurrences)))
     matched = answers.where("relative_id IS NOT NULL")
-    return LookupTable.of(matched.select(*PATH, "path_id", "relative_id", "relative_species"))
+    return LookupTable.of(matched.select(*keep, "path_id", "relative_id", "relative_species"))
 
 
 def _by_cube(spots: DataFrame, path: str, radius: float, margin: float) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinrank.functions.geo import hilbert_index
 from kinrank.operators.joins import LookupTable, lookup
 from kinrank.operators.ranking import SlicedWindow
-from kinrank.sources.scratch import materialize
+from kinrank.sources.scratch import materialize_by
 
 # Scanning this many members costs about as much as shuffling one row.
 BLOCK_SIZE = 64
@@ -71,7 +71,7 @@ def best_scores(
         ),
     )
     starts = lookup(probes, tops, ["group"], "inner", costly=True)
-    starts = materialize(starts.withColumn("probe", F.monotonically_increasing_id()))
+    starts = materialize_by(starts.withColumn("probe", F.monotonically_increasing_id()), "height")
 
     def starting_at(height: int) -> DataFrame:
         return starts.where(f"height = {height}").drop("height")

@@ -73,6 +73,24 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def written_plans(run: Callable[[], object]) -> str:
+    """The plans of all tables and text files that are written during a call."""
+    plans = []
+
+    def recording(write):
+        def recorded(writer, path):
+            plans.append(plan_of(writer._df))
+            write(writer, path)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, kind, recording(getattr(DataFrameWriter, kind)))
+        run()
+    return "".join(plans)
+
+
 def with_shuffles(build: Callable[[], DataFrame]) -> tuple[DataFrame, list[set[str]]]:
     """A result, and the columns of every shuffle planned for it and its intermediate tables."""
     plans, write = [], DataFrameWriter.parquet

@@ -2,17 +2,18 @@
 
 import math
 import random
+import re
 from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
-from kinrank.functions.geo import hilbert_index
+from kinrank.functions.geo import CURVE_BITS, HILBERT_MOVES, hilbert_index
 from kinrank.operators.geography import duplicate_records, nearest_relative_sighting
 from kinrank.plans.answers import NEAREST_RELATIVE_SIGHTING_SQL
 from kinrank.plans.quality import DUPLICATE_RECORDS_SQL
 from kinrank.sources.tables import load_occurrences
-from tests.helpers import assert_matches_sql, with_shuffles
+from tests.helpers import assert_matches_sql, assert_same_rows, with_shuffles, written_plans
 from tests.tables import frame, path, write_tables
 
 # Latitude, longitude and spread of sites: crowded, wide, on the date line, and at a pole.
@@ -66,12 +67,48 @@ def test_sightings_are_shuffled_without_names_or_vectors(spark_at_scale):
     assert beside_positions and not beside_positions & {"species", "relative_species", "x"}
 
 
+def test_a_large_search_reads_the_records_twice_and_each_probe_once(spark_at_scale, crowded_dir):
+    occurrences = load_occurrences(spark_at_scale, crowded_dir)
+    plans = written_plans(lambda: nearest_relative_sighting(occurrences))
+    assert plans.count("occurrences.parquet") == 2
+    assert sorted(re.findall(r"PartitionFilters: .*height#\d+ = (\d)", plans)) == ["0", "1"]
+
+
+def test_repeated_and_missing_ids_each_keep_their_sighting(spark_at_scale):
+    sighted = [(1, "a", 1.0), (1, "a", 1.0), (1, "b", 9.0), (None, "b", 1.0)]
+    left_out = [(2, "b", None), (3, "-", 1.0)]
+    rows = (
+        {"record_id": n, **path(f"K P C O F G {name}"), "latitude": north, "longitude": 5.0}
+        for n, name, north in sighted + left_out
+    )
+    nearest = nearest_relative_sighting(frame(spark_at_scale, "occurrences", rows))
+    expected = [(1, "b", 0.0), (1, "b", 0.0), (1, "a", None), (None, "a", 0.0)]
+    assert_same_rows(nearest.collect(), expected)
+
+
 def test_first_twins(occurrences_and_block_size, crowded_dir):
     occurrences, block_size = occurrences_and_block_size
     duplicates = duplicate_records(occurrences, block_size=block_size)
     assert len(assert_matches_sql(duplicates, DUPLICATE_RECORDS_SQL, crowded_dir)) > 200
 
 
+def test_the_curve_equals_one_walked_bit_by_bit(spark):
+    def walked(latitude, longitude):
+        north, east = (int((at + 180) * (2**CURVE_BITS / 361)) for at in (latitude, longitude))
+        index = orientation = 0
+        for bit in reversed(range(CURVE_BITS)):
+            quadrant = 2 * (east >> bit & 1) + (north >> bit & 1)
+            place, orientation = HILBERT_MOVES[orientation][quadrant]
+            index = 4 * index + place
+        return index
+
+    positions = spark.range(1001).selectExpr(
+        "id * 0.18D - 90 AS latitude", "id * 97 % 1001 * 0.36D - 180 AS longitude"
+    )
+    for latitude, longitude, index in positions.withColumn("index", hilbert_index()).collect():
+        assert index == walked(latitude, longitude)
+
+
 def test_the_curve_only_ever_steps_to_a_neighbouring_square(spark):
     side = 361 / 32
     squares = spark.range(32 * 32).selectExpr(

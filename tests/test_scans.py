@@ -7,9 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from kinrank.operators.results import parse_results
 from kinrank.plans.catalog import QUERIES
+from kinrank.sources.scratch import materialize_by
 from kinrank.sources.textfiles import read_lines, read_relatives, restore_files
 from kinrank.taxonomy import PATH
-from tests.helpers import data_dir, plan_of
+from tests.helpers import data_dir, plan_of, rows_scanned
 
 
 def test_counting_reads_seven_columns_and_pushes_the_null_checks(spark):
@@ -34,6 +35,16 @@ def test_a_search_scans_the_records_once(spark, monkeypatch, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", steps)
 
 
+def test_a_table_kept_by_value_reads_only_the_wanted_rows(spark):
+    settings = spark.conf.getAll
+    rows = spark.range(300).selectExpr("int(id % 3) AS part", "id")
+    table = materialize_by(rows, "part")
+    assert table.dtypes == rows.dtypes
+    assert rows_scanned(table.where("part = 1")) == 100
+    assert materialize_by(rows.limit(0), "part").isEmpty()
+    assert spark.conf.getAll == settings
+
+
 def test_stray_files_beside_results_are_not_opened(spark, odd_dir, tmp_path):
     restore_files(spark.read.parquet(f"{odd_dir}/archive_lines.parquet"), f"{tmp_path}/run")
     plan = plan_of(parse_results(read_lines(spark, f"{tmp_path}/run")))

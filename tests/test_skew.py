@@ -35,6 +35,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark_at_scale):
     assert largest_share(lookup(rows, table, ["key"])) < 0.45
 
 
+def test_known_counts_spread_a_hot_key_without_a_second_read(spark_at_scale):
+    rows = skewed(spark_at_scale)
+    table = rows.groupBy("key").count()
+    joined = lookup(rows, table, ["key"], counted_in="count")
+    assert plan_of(joined).count(") Range") == 1
+    assert largest_share(joined) < 0.45
+    assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
+
+
 def test_keys_that_would_hash_differently_are_refused(spark_at_scale):
     table = spark_at_scale.range(7).selectExpr("int(id) AS key")
     with pytest.raises(TypeError, match="same types"):
