@@ -3,16 +3,18 @@
 Unless stated otherwise, ``counts`` has one row per path with its ``sightings``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrank.functions.lineage import rank_depth
-from kinrank.operators.joins import lookup
+from kinrank.operators.joins import keep_together, lookup
 from kinrank.operators.relatives import ANSWER, Rule, closest_relative, with_path_ids
 from kinrank.operators.sightings import is_complete, species_counts
 from kinrank.sources.scratch import materialize
 from kinrank.taxonomy import NO_RANK, PATH, RANKS, TAXONOMY, Hierarchy
 
+FAMILY = RANKS[:-1]
+
 RARE_BELOW = 5
 WELL_OBSERVED_FROM = 30
 
@@ -98,34 +100,88 @@ def with_relative(occurrences: DataFrame) -> DataFrame:
 def relative_history(occurrences: DataFrame) -> DataFrame:
     """Replay the search on each year's cumulative snapshot, keeping the answers that changed.
 
-    The records are counted once. Each path's yearly counts are then accumulated within its own
-    row, and all snapshots are searched together with the year as the scope.
+    The records are counted once. A family's counts then meet in one task, which accumulates them
+    and settles every path that has a sibling, so that few snapshots are ever shuffled. The other
+    paths are searched together, with the year as the scope. A family that is too large for one
+    task is dealt out by genus, and such a genus by path.
     """
     dated = occurrences.withColumn("year", F.year("published_at"))
-    yearly = materialize(species_counts(dated, scope=["year"]))
+    # In this order neighbouring rows share most of their names, which then compress well.
+    yearly = materialize(species_counts(dated, scope=["year"]).sortWithinPartitions(PATH))
     years = F.lit(yearly.agg(F.collect_set("year")).first()[0]).cast("array<int>")
     cumulative = F.expr(
         "aggregate(yearly, 0L, (total, y) -> total + if(y.year <= snapshot_year, y.sightings, 0))"
     )
     snapshots = (
-        yearly.groupBy(PATH)
+        keep_together(yearly, PATH, depth=len(FAMILY))
+        .groupBy("part", "part_depth", *PATH)
         .agg(
             F.expr("collect_list(struct(year, sightings)) AS yearly"), F.expr("min(year) AS debut")
         )
         .withColumn("snapshot_year", F.explode(years))
         .where("snapshot_year >= debut")
-        .select(*PATH, "snapshot_year", cumulative.alias("sightings"))
+        .select("part", "part_depth", *PATH, "snapshot_year", cumulative.alias("sightings"))
+    )
+    judged = materialize(
+        _settle_within_genera(snapshots)
+        .withColumn("is_change", _is_change("part"))
+        .where("is_change OR is_contender OR relative_species IS NULL")
+        .drop("part")
+    )
+    counted = [*PATH, "snapshot_year", "sightings"]
+    searched = closest_relative(
+        judged.where("is_contender").select(counted),
+        Rule(scope=("snapshot_year",)),
+        seekers=judged.where("relative_species IS NULL").select(counted),
     )
-    answer = F.struct("relative_species", "shared_rank")
-    year_before = F.lag(answer).over(Window.partitionBy(PATH).orderBy("snapshot_year"))
     return (
-        closest_relative(snapshots, Rule(scope=("snapshot_year",)))
-        .withColumn("is_unchanged", answer.eqNullSafe(year_before))
-        .where("NOT is_unchanged")
+        judged.where("relative_species IS NOT NULL")
+        .drop("is_contender")
+        .unionByName(searched.withColumn("is_change", _is_change()))
+        .where("is_change")
         .select(*PATH, "snapshot_year", *ANSWER)
     )
 
 
+def _settle_within_genera(snapshots: DataFrame) -> DataFrame:
+    """Answer the paths that have a sibling, and mark with ``is_contender`` what the rest may need.
+
+    ``relative_species`` stays null for a path that is alone in its genus, or whose genus is split
+    over several parts. A genus offers its two leaders, unless the family has another whose two
+    both beat them: one of those would be the better relative for any name.
+    """
+    family = ["part", "snapshot_year", *FAMILY]
+    in_genus = (
+        Window.partitionBy(*family, "genus")
+        .orderBy(F.desc("sightings"), "species")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # The count is negated so that the best entry is the smallest.
+    entry = F.expr("struct(-sightings AS minus_sightings, species AS name)")
+    leader, runner_up = F.col("leader"), F.col("runner_up")
+    best_runner_up = F.min(runner_up).over(Window.partitionBy(family))
+    is_split = F.col("part_depth") > len(RANKS)
+    sibling = F.when(~is_split, F.when(entry == leader, runner_up).otherwise(leader))
+    return snapshots.withColumns(
+        {"leader": F.first(entry).over(in_genus), "runner_up": F.nth_value(entry, 2).over(in_genus)}
+    ).select(
+        *snapshots.drop("part_depth").columns,
+        sibling["name"].alias("relative_species"),
+        F.lit("genus").alias("shared_rank"),
+        F.col("genus").alias("shared_taxon"),
+        (-sibling["minus_sightings"]).alias("relative_sightings"),
+        (is_split | ((entry <= runner_up) & (leader <= best_runner_up))).alias("is_contender"),
+    )
+
+
+def _is_change(*partitioning: str) -> Column:
+    """Whether a path is new, or has another relative or shared rank than the year before."""
+    answer = F.struct("relative_species", "shared_rank")
+    # With the species first, the sort tells two paths apart sooner.
+    by_year = Window.partitionBy(*partitioning, *reversed(PATH)).orderBy("snapshot_year")
+    return ~answer.eqNullSafe(F.lag(answer).over(by_year))
+
+
 def rule_differences(counts: DataFrame) -> DataFrame:
     """The paths whose answer depends on whether species alone in their genus may be chosen.
 
