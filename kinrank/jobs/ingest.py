Read the snapshot once per release in publish_releases

Symptom: publish_releases went over each release twice, once for the records to set aside and once for the lines, and first copied an updated release to a scratch table.
Evidence: On 1.8 million records it read 12,906,575 rows. The two set-aside passes read 3,655,032 of them to find 736 records, and the scratch copy cost 1,855,032 more.
Fix: One write routes plain lines to their final files and the awkward records to a side folder, without a sort. Only those are read again to be set aside, so the scratch copy is gone and incomplete records drop out before the join with the changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 552 -> 462 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2391 -> 1910 s, shuffle 13.49 -> 12.40 GB, spill 0.00 -> 0.00 GB, read 35.92 -> 27.18 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 203 -> 201 MB; with hot keys, at 1 GB of input CPU 481 -> 472 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.33 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,5 +1,7 @@
 """Bring sightings in: from a Parquet snapshot to text files, or from text files to a table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,23 +55,27 @@ def publish_release(
 ) -> None:
     """Replace the sightings at ``output`` with those of a snapshot, one line each.
 
-    Records that a line cannot carry go to ``<output>.set_aside`` as Parquet.
+    Records that a line cannot carry go to ``<output>.set_aside`` as Parquet. One pass over the
+    snapshot serves both outputs.
 
     Args:
         changes: A Parquet feed of changes to apply to the snapshot first.
     """
     records = scan_occurrences(spark, source)
     if changes:
-        records = materialize(apply_changes(records, spark.read.parquet(changes)))
-    set_aside_out = f"{output.rstrip('/')}.set_aside"
-    write_sightings(_set_aside_unwritable(drop_incomplete(records), set_aside_out), output)
+        records = apply_changes(records, spark.read.parquet(changes))
+    set_aside = partial(_set_aside_unwritable, output=f"{output.rstrip('/')}.set_aside")
+    write_sightings(_id_and_ranks(drop_incomplete(records)), output, sift=set_aside)
+
+
+def _id_and_ranks(sightings: DataFrame) -> DataFrame:
+    return sightings.select([name for name in ["record_id", *PATH] if name in sightings.columns])
 
 
 def _set_aside_unwritable(sightings: DataFrame, output: str) -> DataFrame:
     """Publish the id and ranks of the records that don't fit a line, and return the others."""
-    columns = [name for name in ["record_id", *PATH] if name in sightings.columns]
     with publishing(sightings.sparkSession, output) as folder:
-        sightings.where(~fits_one_line()).select(columns).write.parquet(folder)
+        _id_and_ranks(sightings.where(~fits_one_line())).write.parquet(folder)
     return sightings.where(fits_one_line())
 
 

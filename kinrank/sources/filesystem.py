@@ -47,6 +47,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path, since Spark's readers expect a pattern."""
+    return "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in path)
+
+
 def matches_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """Yield the paths under ``folder`` that match a glob pattern, greatest first."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

@@ -4,13 +4,17 @@ Readers take a U+FEFF at the start of a file for a byte-order mark, and drop it.
 record really begins with that character is therefore written with a mark before it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrank.functions.lines import FIELD_SEPARATOR, sighting_record
+from kinrank.functions.lines import FIELD_SEPARATOR, fits_one_line, sighting_record
 from kinrank.operators import results
 from kinrank.operators.deliveries import parse_sightings
+from kinrank.sources import filesystem
 from kinrank.sources.publishing import publishing
+from kinrank.sources.routing import routing_writer
 from kinrank.taxonomy import PATH_SCHEMA
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -43,15 +47,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return name_lines(spark.read.text(path))
 
 
-def write_lines(records: DataFrame, folder: str) -> None:
-    """Write the only column of ``records`` into a new folder, in files of bounded length."""
+def write_lines(records: DataFrame, folder: str, by: str | None = None) -> None:
+    """Write the first column of ``records`` into a new folder, in files of bounded length.
+
+    Args:
+        by: A column whose few values each get a subfolder. Which record starts a file is then
+            unknown, so none may begin like a byte-order mark.
+    """
+    route = [by] if by else []
     # Without the explode, Spark would number a local table's rows before dealing them to tasks.
-    numbered = records.select(F.explode(F.array(records[0])).alias("record"))
+    numbered = records.select(F.explode(F.array(records[0])).alias("record"), *route)
     numbered = numbered.withColumn("row_in_task", F.monotonically_increasing_id() % 2**33)
     record, is_first = F.col("record"), F.col("row_in_task") % RECORDS_PER_FILE == 0
     marked = F.concat(F.lit(BYTE_ORDER_MARK), record)
     line = F.when(is_first & record.startswith(BYTE_ORDER_MARK), marked).otherwise(record)
-    numbered.select(line).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    lines = numbered.select(line.alias("line"), *route)
+    writer = routing_writer(lines, by) if by else lines.write
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def restore_files(
@@ -84,13 +96,50 @@ def read_sightings(spark: SparkSession, path: str) -> DataFrame:
     return parse_sightings(read_lines(spark, path))
 
 
-def write_sightings(sightings: DataFrame, path: str) -> None:
+def write_sightings(
+    sightings: DataFrame, path: str, sift: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Publish the paths as tab-separated records, quoting only the values that need it.
 
     A rerun replaces the earlier output (see :mod:`kinrank.sources.publishing`).
+
+    Args:
+        sift: Is handed the awkward sightings, which don't fit one line or begin like a byte-order
+            mark, and returns those to publish all the same. ``sightings`` is still read only once.
     """
-    with publishing(sightings.sparkSession, path) as folder:
+    spark = sightings.sparkSession
+    with publishing(spark, path) as folder:
+        plain_files = []
+        if sift:
+            plain_files, awkward = _route_sightings(sightings, f"{folder}-routed")
+            sightings = sift(awkward)
         write_lines(sightings.select(sighting_record().alias("record")), folder)
+        for file in plain_files:
+            filesystem.rename(spark, file, f"{folder}/{file.rpartition('/')[2]}")
+
+
+def _route_sightings(sightings: DataFrame, folder: str) -> tuple[list[str], DataFrame]:
+    """Split sightings in one pass into finished files of plain records, and the awkward rows.
+
+    One write has one format, so the awkward rows pass through as lines of JSON. Their text goes as
+    bytes, since JSON would alter what is not valid UTF-8.
+    """
+    spark = sightings.sparkSession
+    carried = ", ".join(
+        f"`{name}` {'binary' if kind == 'string' else kind}" for name, kind in sightings.dtypes
+    )
+    as_json = F.to_json(F.struct(*sightings.columns).cast(f"struct<{carried}>"))
+    is_plain = fits_one_line() & ~F.col("kingdom").startswith(BYTE_ORDER_MARK)
+    line = F.when(F.col("is_plain"), sighting_record()).otherwise(as_json)
+    routed = sightings.withColumn("is_plain", is_plain.eqNullSafe(True))
+    write_lines(routed.select(line.alias("record"), "is_plain"), folder, by="is_plain")
+
+    plain, awkward = (
+        list(filesystem.matches_descending(spark, folder, pattern))
+        for pattern in ("is_plain=true/part-*", "is_plain=false")
+    )
+    rows = spark.read.json(list(map(filesystem.as_pattern, awkward)), carried, mode="FAILFAST")
+    return plain, rows.select([rows[name].cast(kind) for name, kind in sightings.dtypes])
 
 
 def read_quoted_sightings(spark: SparkSession, path: str) -> DataFrame:
